@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from streamfold.functions.scalars import times64, utc_day
 from streamfold.operators.asof import asof_join, latest_per_time, snapshot_at, version_ranges
+from streamfold.operators.changelog import current_row_changelog
+from streamfold.operators.window_join import window_number
 from streamfold.operators.stats import approx_percentiles
 from streamfold.session import scratch_path, use_utc
 from streamfold.sources.topics import ARRIVAL, distinct_messages, read_topic, split_not_null
@@ -388,3 +390,139 @@ DAILY_BACKFILL_ORDERS_AT_RATE_SQL = f"""
 SELECT order_time, o_amount, o_currency, o_proctime, update_time, r_currency, r_rate,
        r_proctime, CAST(timezone('UTC', o_proctime) AS DATE) AS day
 FROM ({_MATCHED})"""
+
+
+# The week the topic logs cover, used as the default span of minute series.
+SERIES_START = dt.datetime(2026, 3, 2)
+SERIES_END = dt.datetime(2026, 3, 9)
+
+
+def rate_series_per_minute(
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.datetime = SERIES_START,
+    end: dt.datetime = SERIES_END,
+) -> DataFrame:
+    """Rate in force per currency at the end of every minute in ``[start, end)``.
+
+    For minute ``m`` the row is the version with the greatest proctime before
+    ``m + 1 minute``.  Each version covers the minutes from the one holding
+    its proctime up to the minute before the one holding the next version's
+    proctime; ``version_ranges`` gives those bounds and ``sequence`` expands
+    them, so the output is generated from one row per version (a version
+    covers at most the span's minutes) and never from a grid join.
+    """
+    use_utc(spark)
+    rates = read_topic(spark, data_dir, RATES)
+    ranges = version_ranges(rates, key="currency", time="proctime", order=list(ARRIVAL))
+    lo, hi = _instant(start), _instant(end)
+    last_minute = F.timestamp_seconds(F.unix_seconds(hi) - 60)
+    first = F.greatest(F.date_trunc("minute", "valid_from"), lo)
+    stop = F.least(
+        F.coalesce(F.date_trunc("minute", "valid_to") - F.expr("INTERVAL 1 MINUTE"), last_minute), last_minute
+    )
+    return (
+        ranges.where(first <= stop)
+        .select(
+            "currency",
+            F.explode(F.sequence(first, stop, F.expr("INTERVAL 1 MINUTE"))).alias("minute"),
+            "rate",
+            F.col("valid_from").alias("proctime"),
+        )
+    )
+
+
+def rate_update_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per currency: distinct version times, first and last, longest gap (s)."""
+    use_utc(spark)
+    rates = read_topic(spark, data_dir, RATES)
+    ranges = version_ranges(rates, key="currency", time="proctime", order=list(ARRIVAL))
+    gap = (F.unix_micros("valid_to") - F.unix_micros("valid_from")) / F.lit(1e6)
+    return ranges.groupBy("currency").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.min("valid_from").alias("first_time"),
+        F.max("valid_from").alias("last_time"),
+        F.max(gap).alias("max_gap_s"),
+    )
+
+
+def rate_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current rate per currency as a change stream with retractions."""
+    use_utc(spark)
+    rates = distinct_messages(read_topic(spark, data_dir, RATES))
+    return current_row_changelog(
+        rates,
+        key="currency",
+        time="proctime",
+        value="rate",
+        id_col="msg_id",
+        order=list(ARRIVAL),
+        bucket=window_number("ingest_time", 3600),
+    ).select("msg_id", "op", "currency", "rate", "proctime")
+
+
+def converted_total_per_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched orders and converted total per currency (batch form of the
+    streaming running total)."""
+    orders, rates = _inputs(spark, data_dir)
+    return (
+        orders_with_rate(orders, rates)
+        .groupBy(F.col("o_currency").alias("currency"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum(times64("o_amount", "r_rate")).alias("converted_total"))
+    )
+
+
+ORDER_LOG_COLUMNS = ["msg_id", "ingest_time", "order_time", "amount", "currency", "proctime"]
+
+
+def merge_new_messages(spark: SparkSession, batch: DataFrame, target: str, key: str = "msg_id") -> DataFrame:
+    """Append to the table at ``target`` the messages of ``batch`` it lacks.
+
+    Messages already stored (same ``key``) are skipped with an anti join, so
+    rerunning a batch or loading overlapping batches leaves the table as it
+    is.  The write is one Spark job: it commits all its files or none.
+    """
+    fresh = distinct_messages(batch, key)
+    try:
+        stored = spark.read.parquet(target).select(key)
+    except Exception:  # no table yet: the first batch creates it
+        stored = None
+    if stored is not None:
+        fresh = fresh.join(stored, key, "left_anti")
+    fresh.write.mode("append").parquet(target)
+    return spark.read.parquet(target)
+
+
+def order_log_dedup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Clean order table: each broker record once, merged in by msg_id."""
+    use_utc(spark)
+    orders = read_topic(spark, data_dir, ORDERS).select(*ORDER_LOG_COLUMNS)
+    target = target or scratch_path(spark, "order-log")
+    return merge_new_messages(spark, orders, target).select(*ORDER_LOG_COLUMNS)
+
+
+RATE_SERIES_PER_MINUTE_SQL = f"""
+WITH grid AS (
+  SELECT currency, m AS minute
+  FROM (SELECT DISTINCT currency FROM ({_RATE_VERSIONS})),
+       generate_series(TIMESTAMPTZ '2026-03-02 00:00:00+00', TIMESTAMPTZ '2026-03-08 23:59:00+00',
+                       INTERVAL 1 MINUTE) s(m))
+SELECT g.currency, g.minute, r.rate, r.proctime
+FROM grid g ASOF JOIN ({_RATE_VERSIONS}) r
+  ON g.currency = r.currency AND g.minute + INTERVAL 1 MINUTE > r.proctime"""
+
+RATE_UPDATE_GAPS_SQL = f"""
+WITH v AS (SELECT currency, proctime,
+                  lead(proctime) OVER (PARTITION BY currency ORDER BY proctime) AS nxt
+           FROM ({_RATE_VERSIONS}))
+SELECT currency, count(*) AS versions, min(proctime) AS first_time, max(proctime) AS last_time,
+       max(epoch_us(nxt) - epoch_us(proctime)) / 1e6 AS max_gap_s
+FROM v GROUP BY 1"""
+
+CONVERTED_TOTAL_PER_CURRENCY_SQL = f"""
+SELECT o_currency AS currency, count(*) AS orders,
+       CAST(sum(CAST(o_amount AS BIGINT) * r_rate) AS BIGINT) AS converted_total
+FROM ({_MATCHED}) GROUP BY 1"""
+
+ORDER_LOG_DEDUP_SQL = f"""
+SELECT msg_id, ingest_time, order_time, amount, currency, proctime FROM ({_ORDERS_ONCE})"""
