@@ -32,15 +32,15 @@ def latest_per_key(
     payload = [c for c in df.columns if c not in keys]
     d = df
     if deleted is not None:
-        d = d.withColumn("_deleted", F.col(deleted) if isinstance(deleted, str) else deleted)
-        payload = payload + ["_deleted"]
+        d = d.withColumn("_del_flag", F.col(deleted) if isinstance(deleted, str) else deleted)
+        payload = [c for c in payload if c != "_del_flag"] + ["_del_flag"]
     latest = d.groupBy(*keys).agg(
         F.max(
             F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *[F.col(c) for c in payload])
         ).alias("_r")
     )
     if deleted is not None:
-        latest = latest.where(~F.coalesce(F.col("_r._deleted"), F.lit(False)))
+        latest = latest.where(~F.coalesce(F.col("_r._del_flag"), F.lit(False)))
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in df.columns if c not in keys])
 
 
