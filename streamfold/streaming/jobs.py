@@ -61,3 +61,36 @@ def run_batches(df: DataFrame, checkpoint: str, handler, *, trigger: dict | None
     if (trigger or {"availableNow": True}).get("availableNow"):
         q.awaitTermination()
     return q
+
+
+def run_updates(df: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    """Run an update-mode aggregation until caught up, one folder per batch.
+
+    Batch ``n`` writes its changed rows to ``root/batch=n`` (overwritten if
+    Spark re-runs the batch), so the table is the full update stream and
+    ``latest_updates`` gives the current value per key.
+    """
+    from pyspark.sql import functions as F
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+
+    q = (
+        df.writeStream.outputMode("update")
+        .foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    return q
+
+
+def latest_updates(spark, root: str, keys: list[str]) -> DataFrame:
+    """The last update per key of a table written by ``run_updates``."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    updates = spark.read.parquet(root)
+    w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
+    return updates.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n", "_batch", "batch")
