@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streamfold.functions.scalars import bucket_of
+from streamfold.operators.prefix import auto_bucket_width
 
 DEFAULT_BUCKET_SECONDS = 6 * 3600
 DEFAULT_BUCKET_MILLIS = DEFAULT_BUCKET_SECONDS * 1000
@@ -80,7 +81,8 @@ def asof_join(
     (usually the arrival order ``ingest_time, msg_id``; the last wins).
     ``probe_id`` names a probe column identifying a message; re-delivered
     copies (same id, same values) are emitted once.  ``bucket_width`` is in
-    seconds for timestamp times and in the column's unit for integer times.
+    seconds for timestamp times and in the column's unit for integer times;
+    by default it is sized from the busiest key (``auto_bucket_width``).
     ``how="left"`` keeps unmatched probes with null version columns.
     """
     if how not in ("inner", "left"):
@@ -90,7 +92,11 @@ def asof_join(
     if clash:
         raise ValueError(f"rename columns present on both sides: {sorted(clash)}")
     ttype = vschema[version_time].dataType
-    bucket_width = bucket_width or default_bucket_width(ttype)
+    if bucket_width is None:
+        bucket_width = auto_bucket_width(
+            [(versions, [version_key], version_time), (probe, [probe_key], probe_time)],
+            unit_per_second=1 if ttype.typeName().startswith("timestamp") else 1000,
+        )
 
     vstruct_type = StructType(list(vschema.fields))
     pstruct_type = StructType(list(pschema.fields))

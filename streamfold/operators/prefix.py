@@ -86,3 +86,48 @@ def running_totals(
         *[F.lag(f"_p_{n}").over(w).alias(n) for n in previous],
     )
     return out.where(F.col("_carry") == 0).select(*cols, *sums, *maxes, *previous)
+
+
+# Rows one (key, bucket) chunk should hold at most: one task's worth.
+TARGET_CHUNK_ROWS = 1_000_000
+
+
+def auto_bucket_width(
+    parts: Sequence[tuple[DataFrame, Sequence[str], str]],
+    *,
+    unit_per_second: int = 1,
+    target_rows: int = TARGET_CHUNK_ROWS,
+    min_width: int = 1,
+) -> int:
+    """Bucket width (in the time column's unit) sized from the data.
+
+    ``parts`` lists (frame, key columns, time column); their rows are counted
+    per key with partial aggregation, and the busiest key's rows and time
+    span decide the width: the busiest key is cut into chunks of about
+    ``target_rows`` rows.  A small aggregate is brought to the driver (one
+    row), never the data.  A key that holds a third of a 100 TB log then
+    still gives tasks of ``target_rows`` rows, while a small log gets one
+    bucket per key and the least work.
+    """
+    frames = []
+    for df, keys, time in parts:
+        k = F.concat_ws("\u0001", *[F.col(c).cast("string") for c in keys]) if keys else F.lit("")
+        frames.append(df.select(k.alias("_k"), F.col(time).alias("_t")))
+    rows = frames[0]
+    for f in frames[1:]:
+        rows = rows.unionByName(f)
+    t = rows.schema["_t"].dataType
+    clock = F.unix_micros(F.col("_t")) if t.typeName().startswith("timestamp") else F.col("_t").cast("long")
+    per_key = (
+        rows.where(F.col("_t").isNotNull())
+        .groupBy("_k")
+        .agg(F.count(F.lit(1)).alias("n"), (F.max(clock) - F.min(clock)).alias("span"))
+    )
+    top = per_key.agg(F.max(F.struct("n", "span")).alias("top")).collect()[0]["top"]
+    if top is None or top["n"] <= target_rows:
+        return 10 ** 12  # one bucket per key
+    span = top["span"]
+    if t.typeName().startswith("timestamp"):
+        span = span / 1_000_000 * unit_per_second
+    width = int(span * target_rows / top["n"])
+    return max(width, min_width)
