@@ -96,7 +96,7 @@ def auto_bucket_width(
     parts: Sequence[tuple[DataFrame, Sequence[str], str]],
     *,
     unit_per_second: int = 1,
-    target_rows: int = TARGET_CHUNK_ROWS,
+    target_rows: int | None = None,
     min_width: int = 1,
 ) -> int:
     """Bucket width (in the time column's unit) sized from the data.
@@ -109,6 +109,7 @@ def auto_bucket_width(
     still gives tasks of ``target_rows`` rows, while a small log gets one
     bucket per key and the least work.
     """
+    target_rows = target_rows or TARGET_CHUNK_ROWS
     frames = []
     for df, keys, time in parts:
         k = F.concat_ws("\u0001", *[F.col(c).cast("string") for c in keys]) if keys else F.lit("")
@@ -131,3 +132,14 @@ def auto_bucket_width(
         span = span / 1_000_000 * unit_per_second
     width = int(span * target_rows / top["n"])
     return max(width, min_width)
+
+
+def auto_time_bucket(df: DataFrame, keys: Sequence[str], time: str, *, target_rows: int | None = None) -> Column:
+    """Bucket expression over ``time`` sized so no (key, bucket) chunk exceeds
+    about ``target_rows`` rows (see ``auto_bucket_width``)."""
+    from streamfold.functions.scalars import bucket_of
+
+    dtype = df.schema[time].dataType
+    unit = 1 if dtype.typeName().startswith("timestamp") else 1000
+    width = auto_bucket_width([(df, list(keys), time)], unit_per_second=unit, target_rows=target_rows)
+    return bucket_of(time, dtype, width)

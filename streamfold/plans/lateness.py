@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamfold.operators.prefix import running_totals
+from streamfold.operators.prefix import auto_time_bucket, running_totals
 from streamfold.operators.stats import exact_percentiles
-from streamfold.operators.window_join import window_number
 from streamfold.session import use_utc
 from streamfold.sources.topics import ARRIVAL, distinct_messages, read_topic
 
@@ -101,7 +100,7 @@ def watermark_marks(spark: SparkSession, data_dir: str, delays_ms: dict[str, int
         log,
         partition_by=["table_name"],
         order_by=list(ARRIVAL),
-        bucket=window_number("ingest_time", 3600),
+        bucket=auto_time_bucket(log, ["table_name"], "ingest_time"),
         maxes={"_seen": F.col("event_ms")},
         include_current=False,
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from streamfold.functions.scalars import utc_text
 from streamfold.operators.asof import asof_join, version_ranges
-from streamfold.operators.prefix import running_totals
+from streamfold.operators.prefix import auto_time_bucket, running_totals
 from streamfold.operators.window_join import window_fanout, window_join, window_number
 from streamfold.session import use_utc
 from streamfold.sources.topics import ARRIVAL, distinct_messages, read_topic
@@ -279,7 +279,7 @@ def payload_time_rows(
         both,
         partition_by=[],
         order_by=list(ARRIVAL),
-        bucket=window_number("ingest_time", 3600),
+        bucket=auto_time_bucket(both, [], "ingest_time"),
         maxes={
             "_max_p": F.when(is_p, F.col("event_time")),
             "_max_t": F.when(~is_p, F.col("event_time")),

@@ -20,15 +20,13 @@ from pyspark.sql import functions as F
 from streamfold.functions.scalars import strict_int
 from streamfold.operators.changelog import running_sum_changelog, upsert_group_changes
 from streamfold.operators.upsert import latest_per_key
-from streamfold.operators.window_join import window_number
+from streamfold.operators.prefix import auto_time_bucket
 from streamfold.session import use_utc
 from streamfold.sources.topics import ARRIVAL, distinct_messages, read_topic
 
 PURCHASES = "purchase_updates"
 # Columns of the purchase table by position, as the reference job names them.
 POSITIONAL_NAMES = ("id", "item_type", "quantity", "price_per_unit")
-# Arrival-time bucket (seconds) splitting running totals of hot groups.
-ARRIVAL_BUCKET_SECONDS = 3600
 
 
 def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +100,7 @@ def running_sum_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         value=strict_int("quantity"),
         id_col="msg_id",
         order=list(ARRIVAL),
-        bucket=window_number("ingest_time", ARRIVAL_BUCKET_SECONDS),
+        bucket=auto_time_bucket(taking_part, ["item_type"], "ingest_time"),
     )
 
 
@@ -117,7 +115,7 @@ def keyed_quantity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         deleted=F.col("tombstone"),
         id_col="msg_id",
         order=list(ARRIVAL),
-        bucket=window_number("ingest_time", ARRIVAL_BUCKET_SECONDS),
+        bucket=auto_time_bucket(purchases, ["item_type"], "ingest_time"),
     )
 
 
