@@ -37,18 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streamfold.functions.scalars import bucket_of
-from streamfold.operators.prefix import auto_bucket_width
-
-DEFAULT_BUCKET_SECONDS = 6 * 3600
-DEFAULT_BUCKET_MILLIS = DEFAULT_BUCKET_SECONDS * 1000
-
-
-def default_bucket_width(dtype) -> int:
-    """Six hours: seconds for timestamp clocks, milliseconds for epoch-ms clocks."""
-    if dtype.typeName().startswith("timestamp"):
-        return DEFAULT_BUCKET_SECONDS
-    return DEFAULT_BUCKET_MILLIS
-
+from streamfold.operators.prefix import ONE_BUCKET, auto_bucket_width
 
 def _null_of(dtype) -> Column:
     return F.lit(None).cast(dtype)
@@ -150,12 +139,15 @@ def asof_join(
         )
     )
 
+    if bucket_width >= ONE_BUCKET:
+        # Every key fits one task: no buckets, nothing to carry in.
+        main = v.unionByName(p)
+    else:
+        main = v.unionByName(carry).unionByName(p)
     w = Window.partitionBy("_k", "_b").orderBy("_t", "_side", "_o", "_pid")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     joined = (
-        v.unionByName(carry)
-        .unionByName(p)
-        .withColumn("_m", F.last("_v", ignorenulls=True).over(running))
+        main.withColumn("_m", F.last("_v", ignorenulls=True).over(running))
         .withColumn("_prev", F.lag("_pid").over(w))
         .where(F.col("_side") == 1)
     )
@@ -219,17 +211,24 @@ def version_ranges(
     one task.
     """
     ttype = versions.schema[time].dataType
-    bucket_width = bucket_width or default_bucket_width(ttype)
-    latest = latest_per_time(versions, key, time, order).withColumn(
-        "_b", bucket_of(time, ttype, bucket_width)
-    )
+    latest = latest_per_time(versions, key, time, order)
+    if bucket_width is None:
+        bucket_width = auto_bucket_width(
+            [(latest, [key], time)], unit_per_second=1 if ttype.typeName().startswith("timestamp") else 1000
+        )
+    payload = [c for c in latest.columns if c not in (key, time)]
+    if bucket_width >= ONE_BUCKET:
+        w1 = Window.partitionBy(key).orderBy(time)
+        return latest.select(
+            key, F.col(time).alias("valid_from"), F.lead(time).over(w1).alias("valid_to"), *payload
+        )
+    latest = latest.withColumn("_b", bucket_of(time, ttype, bucket_width))
     firsts = latest.groupBy(key, "_b").agg(F.min(time).alias("_first"))
     following = Window.partitionBy(key).orderBy("_b").rowsBetween(1, 1)
     nexts = firsts.withColumn("_next_first", F.first("_first").over(following)).select(
         key, "_b", "_next_first"
     )
     w = Window.partitionBy(key, "_b").orderBy(time)
-    payload = [c for c in latest.columns if c not in (key, time, "_b")]
     return (
         latest.join(nexts, [key, "_b"])
         .withColumn("valid_to", F.coalesce(F.lead(time).over(w), F.col("_next_first")))

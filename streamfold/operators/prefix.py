@@ -29,7 +29,7 @@ def running_totals(
     *,
     partition_by: Sequence[str],
     order_by: Sequence[str | Column],
-    bucket: Column,
+    bucket: Column | None,
     sums: Mapping[str, Column] | None = None,
     maxes: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
@@ -43,13 +43,19 @@ def running_totals(
     none).  ``previous`` maps output names to expressions whose value on the
     previous row (null for the first) is wanted.  ``bucket`` must be
     non-decreasing along ``order_by`` within a partition; ``order_by`` must be
-    a total order for ties to be deterministic.
+    a total order for ties to be deterministic.  ``bucket=None`` means the
+    busiest key fits one task: a single window per key, no carry-in.
     """
     sums, maxes, previous = dict(sums or {}), dict(maxes or {}), dict(previous or {})
     keys = list(partition_by)
     cols = df.columns
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
 
+    if bucket is None:
+        bucket = F.lit(0)
+        single = True
+    else:
+        single = False
     d = df.select(
         *[F.col(c) for c in cols],
         bucket.alias("_bk"),
@@ -60,6 +66,16 @@ def running_totals(
         F.struct(*order_cols).alias("_ord"),
     )
 
+    if single:
+        w1 = Window.partitionBy(*keys).orderBy("_ord")
+        frame1 = w1.rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
+        return d.select(
+            *[F.col(c) for c in cols],
+            *[F.sum(f"_s_{n}").over(frame1).alias(n) for n in sums],
+            *[F.max(f"_m_{n}").over(frame1).alias(n) for n in maxes],
+            *[F.lag(f"_p_{n}").over(w1).alias(n) for n in previous],
+        )
+
     per_bucket = d.groupBy(*keys, "_bk").agg(
         F.lit(0).alias("_dummy"),
         *[F.sum(f"_s_{n}").alias(f"_s_{n}") for n in sums],
@@ -90,6 +106,8 @@ def running_totals(
 
 # Rows one (key, bucket) chunk should hold at most: one task's worth.
 TARGET_CHUNK_ROWS = 1_000_000
+# Width meaning "no bucketing needed": the busiest key fits one task.
+ONE_BUCKET = 10**12
 
 
 def auto_bucket_width(
@@ -126,7 +144,7 @@ def auto_bucket_width(
     )
     top = per_key.agg(F.max(F.struct("n", "span")).alias("top")).collect()[0]["top"]
     if top is None or top["n"] <= target_rows:
-        return 10 ** 12  # one bucket per key
+        return ONE_BUCKET
     span = top["span"]
     if t.typeName().startswith("timestamp"):
         span = span / 1_000_000 * unit_per_second
@@ -134,12 +152,17 @@ def auto_bucket_width(
     return max(width, min_width)
 
 
-def auto_time_bucket(df: DataFrame, keys: Sequence[str], time: str, *, target_rows: int | None = None) -> Column:
+def auto_time_bucket(
+    df: DataFrame, keys: Sequence[str], time: str, *, target_rows: int | None = None
+) -> Column | None:
     """Bucket expression over ``time`` sized so no (key, bucket) chunk exceeds
-    about ``target_rows`` rows (see ``auto_bucket_width``)."""
+    about ``target_rows`` rows (see ``auto_bucket_width``); ``None`` when the
+    busiest key fits one chunk."""
     from streamfold.functions.scalars import bucket_of
 
     dtype = df.schema[time].dataType
     unit = 1 if dtype.typeName().startswith("timestamp") else 1000
     width = auto_bucket_width([(df, list(keys), time)], unit_per_second=unit, target_rows=target_rows)
+    if width >= ONE_BUCKET:
+        return None
     return bucket_of(time, dtype, width)
