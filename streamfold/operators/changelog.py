@@ -25,7 +25,7 @@ def running_sum_changelog(
     value: Column,
     id_col: str,
     order: Sequence[str],
-    bucket: Column,
+    bucket: Column | None,
 ) -> DataFrame:
     """Changelog of the running sum of ``value`` per ``key``.
 
@@ -65,7 +65,7 @@ def current_row_changelog(
     value: str,
     id_col: str,
     order: Sequence[str],
-    bucket: Column,
+    bucket: Column | None,
 ) -> DataFrame:
     """Changelog of the current ``value`` per ``key``, current = newest ``time``.
 
@@ -112,7 +112,7 @@ def upsert_group_changes(
     deleted: Column,
     id_col: str,
     order: Sequence[str],
-    bucket: Column,
+    bucket: Column | None,
 ) -> DataFrame:
     """Change stream of per-group aggregates over an upsert table.
 
@@ -132,13 +132,14 @@ def upsert_group_changes(
         F.col(row_key),
         *[F.col(c) for c in order if c not in (id_col, row_key)],
         F.struct(F.col(group).alias("g"), value.cast("long").alias("x"), deleted.alias("del")).alias("_row"),
-        bucket.alias("_bucket"),
+        (bucket if bucket is not None else F.lit(0)).alias("_bucket"),
     )
+    chunks = F.col("_bucket") if bucket is not None else None
     with_prev = running_totals(
         d,
         partition_by=[row_key],
         order_by=list(order),
-        bucket=F.col("_bucket"),
+        bucket=chunks,
         previous={"_prev": F.col("_row")},
     )
     old_live = F.col("_prev").isNotNull() & ~F.col("_prev.del")
@@ -177,7 +178,7 @@ def upsert_group_changes(
         exploded,
         partition_by=[group],
         order_by=list(order),
-        bucket=F.col("_bucket"),
+        bucket=chunks,
         sums={"current_rows": F.col("_dr"), "_sx": F.col("_dx"), "_sc": F.col("_dc")},
     )
     total_after = F.when(F.col("_sc") > 0, F.col("_sx"))

@@ -13,9 +13,9 @@ whose cumulative count reaches it.  No group is ever sorted in one task.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamfold.operators.prefix import running_totals
@@ -57,36 +57,55 @@ def exact_percentiles(
     quantiles: Mapping[str, float],
     *,
     count_as: str | None = None,
-    value_bucket_width: int = 1000,
+    extra: Mapping[str, Callable[[Column, Column], Column]] | None = None,
+    value_bucket_width: int | None = 1000,
 ) -> DataFrame:
     """Nearest-rank percentiles: the smallest value with at least a share ``q``
     of the group's values at or below it.  ``value`` must be integral.
 
-    ``value_bucket_width`` groups distinct values for the prefix sum; it only
-    affects how the work is split, not the result.
+    Values are first counted per (group, value), combined map-side; the
+    cumulative count runs over those distinct values in buckets of
+    ``value_bucket_width`` values with carry-in (``operators.prefix``), so a
+    group with many distinct values is never one task (``None``: one window
+    per group, for a known small value domain).  ``extra`` maps output names
+    to aggregates of (value, count) columns computed in the same pass, e.g.
+    a maximum or a count above a threshold.
     """
     names = list(quantiles)
+    extra = dict(extra or {})
+    group = list(group)
     counted = (
         df.where(F.col(value).isNotNull())
         .groupBy(*group, value)
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    totals = counted.groupBy(*group).agg(F.sum("_c").alias("_n"))
-    cum = running_totals(
-        counted,
-        partition_by=list(group),
-        order_by=[value],
-        bucket=F.floor(F.col(value) / F.lit(value_bucket_width)),
-        sums={"_cum": F.col("_c")},
-    )
-    ranked = cum.join(totals, list(group) if group else [], "inner") if group else cum.crossJoin(totals)
+    width = value_bucket_width
+    if width is None:
+        ordered = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+        whole = Window.partitionBy(*group)
+        ranked = counted.select(
+            "*", F.sum("_c").over(ordered).alias("_cum"), F.sum("_c").over(whole).alias("_n")
+        )
+    else:
+        totals = counted.groupBy(*group).agg(F.sum("_c").alias("_n"))
+        cum = running_totals(
+            counted,
+            partition_by=group,
+            order_by=[value],
+            bucket=F.floor(F.col(value) / F.lit(width)),
+            sums={"_cum": F.col("_c")},
+        )
+        ranked = cum.join(totals, group, "inner") if group else cum.crossJoin(totals)
     picks = []
     for n in names:
         target = F.greatest(F.ceil(F.col("_n") * F.lit(float(quantiles[n]))), F.lit(1))
         hit = (F.col("_cum") >= target) & (F.col("_cum") - F.col("_c") < target)
         picks.append(F.min(F.when(hit, F.col(value))).alias(n))
-    out = ranked.groupBy(*group).agg(F.first("_n").alias("_n"), *picks)
-    return out.select(*group, *([F.col("_n").cast("long").alias(count_as)] if count_as else []), *names)
+    more = [fn(F.col(value), F.col("_c")).alias(n) for n, fn in extra.items()]
+    out = ranked.groupBy(*group).agg(F.first("_n").alias("_n"), *picks, *more)
+    return out.select(
+        *group, *([F.col("_n").cast("long").alias(count_as)] if count_as else []), *names, *extra
+    )
 
 
 def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:

@@ -68,13 +68,19 @@ def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     lags = log.where(F.col("event_ms").isNotNull()).select(
         "table_name", (_ms("ingest_time") - F.col("event_ms")).alias("lag")
     )
-    ranks = exact_percentiles(lags, ["table_name"], "lag", {"p50": 0.5, "p90": 0.9, "p99": 0.99}, count_as="messages")
-    tails = lags.groupBy("table_name").agg(
-        F.max("lag").alias("max_lag"),
-        F.sum(F.when(F.col("lag") > 5_000, 1).otherwise(0)).cast("long").alias("over_5s"),
-        F.sum(F.when(F.col("lag") > 20_000, 1).otherwise(0)).cast("long").alias("over_20s"),
+    ranks = exact_percentiles(
+        lags,
+        ["table_name"],
+        "lag",
+        {"p50": 0.5, "p90": 0.9, "p99": 0.99},
+        count_as="messages",
+        extra={
+            "max_lag": lambda v, c: F.max(v),
+            "over_5s": lambda v, c: F.sum(F.when(v > 5_000, c).otherwise(0)).cast("long"),
+            "over_20s": lambda v, c: F.sum(F.when(v > 20_000, c).otherwise(0)).cast("long"),
+        },
     )
-    return ranks.join(tails, "table_name").select(
+    return ranks.select(
         "table_name",
         "messages",
         F.col("p50").cast("long").alias("p50"),
