@@ -30,7 +30,7 @@ from streamfold.sources.topics import ARRIVAL, distinct_messages, read_topic, sp
 RATES = "currency_rates"
 ORDERS = "currency_orders"
 
-# Watermark delays the reference jobs declare: orders 5 s, rates 10 s.
+# Watermark delays of the rate-in-force job: orders 5 s, rates 10 s.
 ORDER_DELAY = "5 seconds"
 RATE_DELAY = "10 seconds"
 
@@ -449,7 +449,8 @@ def rate_update_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current rate per currency as a change stream with retractions."""
     use_utc(spark)
-    rates = distinct_messages(read_topic(spark, data_dir, RATES))
+    log = read_topic(spark, data_dir, RATES)
+    rates = distinct_messages(log)
     return current_row_changelog(
         rates,
         key="currency",
@@ -457,7 +458,7 @@ def rate_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
         value="rate",
         id_col="msg_id",
         order=list(ARRIVAL),
-        bucket=auto_time_bucket(rates, ["currency"], "ingest_time"),
+        bucket=auto_time_bucket(log, ["currency"], "ingest_time"),
     ).select("msg_id", "op", "currency", "rate", "proctime")
 
 

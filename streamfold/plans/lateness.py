@@ -41,11 +41,15 @@ ASOF_DELAYS_MS = {
 }
 
 
-def _event_log(spark: SparkSession, data_dir: str, tables) -> DataFrame:
-    """All listed topics' messages (once) as (table_name, arrival, event ms)."""
+def _event_log(spark: SparkSession, data_dir: str, tables, once: bool = True) -> DataFrame:
+    """All listed topics' messages as (table_name, arrival, event ms).
+
+    ``once``: one row per message (copies dropped); else every stored row.
+    """
     parts = []
     for name in tables:
-        df = distinct_messages(read_topic(spark, data_dir, name))
+        df = read_topic(spark, data_dir, name)
+        df = distinct_messages(df) if once else df
         parts.append(
             df.select(
                 F.lit(name).alias("table_name"),
@@ -101,12 +105,13 @@ def watermark_marks(spark: SparkSession, data_dir: str, delays_ms: dict[str, int
     """
     use_utc(spark)
     log = _event_log(spark, data_dir, delays_ms)
+    stored = _event_log(spark, data_dir, delays_ms, once=False)
     delay = F.create_map(*[x for k, v in delays_ms.items() for x in (F.lit(k), F.lit(v))])
     marked = running_totals(
         log,
         partition_by=["table_name"],
         order_by=list(ARRIVAL),
-        bucket=auto_time_bucket(log, ["table_name"], "ingest_time"),
+        bucket=auto_time_bucket(stored, ["table_name"], "ingest_time"),
         maxes={"_seen": F.col("event_ms")},
         include_current=False,
     )

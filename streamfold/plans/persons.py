@@ -25,7 +25,8 @@ from streamfold.sources.topics import ARRIVAL, distinct_messages, read_topic
 PROFILES = "person_profiles"
 TRANSACTIONS = "person_transactions"
 
-# Window sizes and watermark delay of the reference jobs.
+# Window sizes (seconds) of the window joins and their watermark delay;
+# the as-of job's watermark delay on both topics.
 BROKER_WINDOW_SECONDS = 20
 PROJECTED_WINDOW_SECONDS = 5
 ARRIVAL_WINDOW_SECONDS = 2
@@ -274,12 +275,13 @@ def payload_time_rows(
         "transactionType",
     )
     both = p.unionByName(t)
+    arrivals = profiles.select("ingest_time").unionByName(transactions.select("ingest_time"))
     is_p = F.col("topic") == PROFILES
     marked = running_totals(
         both,
         partition_by=[],
         order_by=list(ARRIVAL),
-        bucket=auto_time_bucket(both, [], "ingest_time"),
+        bucket=auto_time_bucket(arrivals, [], "ingest_time"),
         maxes={
             "_max_p": F.when(is_p, F.col("event_time")),
             "_max_t": F.when(~is_p, F.col("event_time")),

@@ -25,7 +25,7 @@ from streamfold.session import use_utc
 from streamfold.sources.topics import ARRIVAL, distinct_messages, read_topic
 
 PURCHASES = "purchase_updates"
-# Columns of the purchase table by position, as the reference job names them.
+# Column names of the purchase table, by position.
 POSITIONAL_NAMES = ("id", "item_type", "quantity", "price_per_unit")
 
 
@@ -69,7 +69,7 @@ def upsert_item_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def quantity_per_item_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole job, batch form: total quantity per item type over the plain log.
 
-    The reference job names the columns by position; ``toDF`` does the same.
+    The job names the columns by position, with ``toDF``.
     Every non-tombstone message counts once; the final totals equal the last
     update per item type of the streaming form.
     """
@@ -90,8 +90,8 @@ def running_sum_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     Messages take part when not a tombstone, with an item type and a
     counting quantity; the plain log is used (no replacement by id).
     """
-    purchases = distinct_messages(_purchases(spark, data_dir))
-    taking_part = purchases.where(
+    log = _purchases(spark, data_dir)
+    taking_part = distinct_messages(log).where(
         ~F.col("tombstone") & F.col("item_type").isNotNull() & strict_int("quantity").isNotNull()
     )
     return running_sum_changelog(
@@ -100,13 +100,14 @@ def running_sum_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         value=strict_int("quantity"),
         id_col="msg_id",
         order=list(ARRIVAL),
-        bucket=auto_time_bucket(taking_part, ["item_type"], "ingest_time"),
+        bucket=auto_time_bucket(log, ["item_type"], "ingest_time"),
     )
 
 
 def keyed_quantity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emitted changes of (current_rows, total) per item type over the upsert table."""
-    purchases = distinct_messages(_purchases(spark, data_dir))
+    log = _purchases(spark, data_dir)
+    purchases = distinct_messages(log)
     return upsert_group_changes(
         purchases,
         row_key="id",
@@ -115,7 +116,7 @@ def keyed_quantity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         deleted=F.col("tombstone"),
         id_col="msg_id",
         order=list(ARRIVAL),
-        bucket=auto_time_bucket(purchases, ["item_type"], "ingest_time"),
+        bucket=auto_time_bucket(log, ["item_type"], "ingest_time"),
     )
 
 
