@@ -108,6 +108,18 @@ def running_totals(
 TARGET_CHUNK_ROWS = 1_000_000
 # Width meaning "no bucketing needed": the busiest key fits one task.
 ONE_BUCKET = 10**12
+# Inputs Spark's optimizer estimates below this size fit one task whatever
+# their key skew, so no statistics job is run for them.
+SMALL_INPUT_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Spark's own size estimate of a plan (from file sizes), without a job."""
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return int(size if isinstance(size, int) else size.toString())
+    except Exception:  # an estimate is optional; None means "unknown"
+        return None
 
 
 def auto_bucket_width(
@@ -119,10 +131,11 @@ def auto_bucket_width(
 ) -> int:
     """Bucket width (in the time column's unit) sized from the data.
 
-    ``parts`` lists (frame, key columns, time column); their rows are counted
-    per key with partial aggregation, and the busiest key's rows and time
-    span decide the width: the busiest key is cut into chunks of about
-    ``target_rows`` rows.  A small aggregate is brought to the driver (one
+    Inputs whose estimated size (Spark's plan statistics, no job) is below
+    ``SMALL_INPUT_BYTES`` need no buckets.  Otherwise the rows of ``parts``
+    (frame, key columns, time column) are counted per key with partial
+    aggregation, and the busiest key's rows and time span decide the width:
+    the busiest key is cut into chunks of about ``target_rows`` rows.  A small aggregate is brought to the driver (one
     row), never the data.  A key that holds a third of a 100 TB log then
     still gives tasks of ``target_rows`` rows, while a small log gets one
     bucket per key and the least work.
@@ -135,6 +148,9 @@ def auto_bucket_width(
     rows = frames[0]
     for f in frames[1:]:
         rows = rows.unionByName(f)
+    size = estimated_bytes(rows)
+    if size is not None and size <= SMALL_INPUT_BYTES:
+        return ONE_BUCKET
     t = rows.schema["_t"].dataType
     clock = F.unix_micros(F.col("_t")) if t.typeName().startswith("timestamp") else F.col("_t").cast("long")
     per_key = (

@@ -29,6 +29,7 @@ CASES = [
 @pytest.fixture
 def small_chunks(monkeypatch):
     monkeypatch.setattr(prefix, "TARGET_CHUNK_ROWS", 40)
+    monkeypatch.setattr(prefix, "SMALL_INPUT_BYTES", 0)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
