@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from streamfold.operators.prefix import auto_time_bucket, running_totals
 from streamfold.operators.stats import exact_percentiles
 from streamfold.session import use_utc
-from streamfold.sources.topics import ARRIVAL, distinct_messages, read_topic
+from streamfold.sources.topics import ARRIVAL, read_topic
 
 
 def _ms(c: str) -> Column:
@@ -44,12 +44,12 @@ ASOF_DELAYS_MS = {
 def _event_log(spark: SparkSession, data_dir: str, tables, once: bool = True) -> DataFrame:
     """All listed topics' messages as (table_name, arrival, event ms).
 
-    ``once``: one row per message (copies dropped); else every stored row.
+    ``once``: one row per message (copies dropped, in one shuffle over the
+    union of all topics); else every stored row.
     """
     parts = []
     for name in tables:
         df = read_topic(spark, data_dir, name)
-        df = distinct_messages(df) if once else df
         parts.append(
             df.select(
                 F.lit(name).alias("table_name"),
@@ -61,7 +61,7 @@ def _event_log(spark: SparkSession, data_dir: str, tables, once: bool = True) ->
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.dropDuplicates(["table_name", "msg_id"]) if once else out
 
 
 def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:

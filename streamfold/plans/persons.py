@@ -250,7 +250,7 @@ def payload_time_rows(
     maxima follow the global arrival order, computed in arrival-hour
     buckets with carry-in (``operators.prefix``), never in one task.
     """
-    p = distinct_messages(profiles).select(
+    p = profiles.select(
         F.lit(PROFILES).alias("topic"),
         "msg_id",
         "ingest_time",
@@ -262,7 +262,7 @@ def payload_time_rows(
         F.lit(None).cast("double").alias("amount"),
         F.lit(None).cast("string").alias("transactionType"),
     )
-    t = distinct_messages(transactions).select(
+    t = transactions.select(
         F.lit(TRANSACTIONS).alias("topic"),
         "msg_id",
         "ingest_time",
@@ -274,7 +274,7 @@ def payload_time_rows(
         "amount",
         "transactionType",
     )
-    both = p.unionByName(t)
+    both = p.unionByName(t).dropDuplicates(["topic", "msg_id"])
     arrivals = profiles.select("ingest_time").unionByName(transactions.select("ingest_time"))
     is_p = F.col("topic") == PROFILES
     marked = running_totals(

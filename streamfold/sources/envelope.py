@@ -96,9 +96,13 @@ def decode_records(df: DataFrame, fields: Sequence[tuple[str, str]], value: str
     """
     names = [n for n, _ in fields]
     raw_schema = ", ".join(f"`{n}` STRING" for n in names)
-    keys = F.json_object_keys(F.col(value))
-    parsed = F.from_json(F.col(value), raw_schema)
-    d = df.withColumn("_keys", keys).withColumn("_raw", parsed)
+    parsed = F.struct(
+        F.json_object_keys(F.col(value)).alias("_keys"), F.from_json(F.col(value), raw_schema).alias("_raw")
+    )
+    # Parse each value once: the parse feeds a generator, and Catalyst does
+    # not copy a generator's input into the filters and projections above
+    # it (it would, for a plain projection, once per field a filter uses).
+    d = df.select("*", F.inline(F.array(parsed)))
     present = {n: F.array_contains(F.col("_keys"), n) for n in names}
     typed = {}
     for n, t in fields:
