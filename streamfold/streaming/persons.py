@@ -108,3 +108,40 @@ def window_join_stream(
         "transactionType",
         utc_text("pProctime", TEXT_TIME).alias("proctime"),
     )
+
+
+def projected_window_join_stream(
+    profiles: DataFrame, transactions: DataFrame, *, size_seconds: int = 5, delay_seconds: int = WINDOW_DELAY_SECONDS
+) -> DataFrame:
+    """Transaction fields once per matching profile, in broker-time windows.
+
+    A stream join cannot feed an aggregation in the same query, so the
+    running totals per name run as a second query over this one's output
+    table (``streaming.jobs.run_updates``).
+    """
+    size, delay = f"{size_seconds} seconds", f"{delay_seconds} seconds"
+    p = (
+        profiles.withWatermark("ingest_time", delay)
+        .dropDuplicatesWithinWatermark(["msg_id"])
+        .where(F.col("name").isNotNull())
+        .select(F.col("name").alias("p_name"), F.window("ingest_time", size).alias("p_window"))
+    )
+    t = (
+        transactions.withWatermark("ingest_time", delay)
+        .dropDuplicatesWithinWatermark(["msg_id"])
+        .where(F.col("name").isNotNull())
+        .select(
+            F.col("name").alias("t_name"),
+            "accountName",
+            "amount",
+            "transactionType",
+            F.window("ingest_time", size).alias("t_window"),
+        )
+    )
+    pairs = p.join(t, (F.col("p_name") == F.col("t_name")) & (F.col("p_window") == F.col("t_window")))
+    return pairs.select(F.col("t_name").alias("name"), "accountName", "amount", "transactionType")
+
+
+def amount_per_name_updates(projected: DataFrame) -> DataFrame:
+    """Running total amount per name over a stream of projected join rows."""
+    return projected.groupBy("name").agg(F.sum("amount").alias("total"))

@@ -173,3 +173,54 @@ def dedup_handler(root: str, key: str = "msg_id"):
         append_new(batch.sparkSession, root, batch, batch_id, key=key)
 
     return handle
+
+
+def users_profile_handler(table_root: str, quarantine_root: str):
+    """foreachBatch handler: user messages merged by userid, null ids quarantined."""
+    from streamfold.sources.topics import split_not_null
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        ok, bad = split_not_null(batch, ["userid"])
+        append_new(spark, quarantine_root, bad, batch_id)
+        rows = ok.select("userid", "registertime", "regionid", "gender", "ingest_time", "msg_id")
+        merge_by_key(spark, table_root, rows, batch_id, keys=["userid"], order=["ingest_time", "msg_id"])
+
+    return handle
+
+
+def product_catalog_handler(table_root: str):
+    """foreachBatch handler: product messages of raw batches merged into the catalog by id.
+
+    Undecodable messages are skipped, so the stored state of their id stays;
+    null values delete the id.
+    """
+    from streamfold.plans.messages import PRODUCT_TOPIC
+    from streamfold.sources.envelope import PRODUCT_FIELDS, decode_records, topics as select_topics
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        msgs = select_topics(batch, [PRODUCT_TOPIC]).withColumn("_key", F.col("record_key").try_cast("bigint"))
+        dec = decode_records(msgs.where(F.col("_key").isNotNull()), PRODUCT_FIELDS)
+        rows = dec.where(F.col("_status").isin("ok", "null_value")).select(
+            F.col("_key").alias("id"),
+            "name",
+            "price",
+            "record_time",
+            "msg_id",
+            (F.col("_status") == "null_value").alias("deleted"),
+        )
+        merge_by_key(
+            batch.sparkSession, table_root, rows, batch_id, keys=["id"], order=["record_time", "msg_id"], deleted="deleted"
+        )
+
+    return handle
+
+
+def offsets_read(raw: DataFrame, topic: str) -> DataFrame:
+    """Records of one topic from a raw-log stream, each (partition, offset) once."""
+    return (
+        raw.where(F.col("topic") == topic)
+        .withWatermark("record_time", "1 day")
+        .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"])
+        .select("kafka_partition", "kafka_offset", "record_key", "value")
+    )
