@@ -111,6 +111,12 @@ def quarantined_rows(orders: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
+def rate_job_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine table of the main job: messages breaking ``currency NOT NULL``."""
+    orders, rates = _inputs(spark, data_dir)
+    return quarantined_rows(orders, rates)
+
+
 def orders_at_rate_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole main job, batch form, from the earliest record of both topics."""
     orders, rates = _inputs(spark, data_dir)
@@ -527,3 +533,9 @@ FROM ({_MATCHED}) GROUP BY 1"""
 
 ORDER_LOG_DEDUP_SQL = f"""
 SELECT msg_id, ingest_time, order_time, amount, currency, proctime FROM ({_ORDERS_ONCE})"""
+
+RATE_JOB_QUARANTINE_SQL = """
+SELECT DISTINCT 'currency_orders' AS topic, msg_id, ingest_time, 'currency' AS violated
+FROM currency_orders WHERE currency IS NULL
+UNION ALL
+SELECT DISTINCT 'currency_rates', msg_id, ingest_time, 'currency' FROM currency_rates WHERE currency IS NULL"""

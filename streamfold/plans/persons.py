@@ -331,7 +331,8 @@ def payload_time_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_time_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Side table of the payload-time window join: late rows with msg_id."""
+    """Side table of the payload-time window join: late rows with msg_id,
+    topic, name and the watermark they met on arrival."""
     profiles, transactions = _inputs(spark, data_dir)
     return payload_time_rows(profiles, transactions).where(F.col("late")).select(
         "topic", "msg_id", "name", "watermark"
@@ -339,7 +340,8 @@ def payload_time_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_time_late_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count of late rows per input of the payload-time window join."""
+    """Per input of the payload-time window join: rows with an event time and
+    how many of them were late."""
     profiles, transactions = _inputs(spark, data_dir)
     return (
         payload_time_rows(profiles, transactions)
@@ -419,24 +421,38 @@ FROM p JOIN t USING (name, w)"""
 ARRIVAL_TIME_WINDOW_JOIN_SQL = f"""
 SELECT name, jobTitle, accountName, amount FROM ({_pairs_sql(2_000_000)})"""
 
-PAYLOAD_TIME_WINDOW_JOIN_SQL = f"""
-WITH rows AS (
-  SELECT 'p' AS side, msg_id, ingest_time, name, pProctime AS et, jobTitle, pProctime,
+_PAYLOAD_MARKED = f"""
+rows AS (
+  SELECT 'person_profiles' AS topic, msg_id, ingest_time, name, pProctime AS et, jobTitle, pProctime,
          NULL AS accountName, NULL::DOUBLE AS amount, NULL AS transactionType
   FROM ({_PROFILES_ONCE})
   UNION ALL
-  SELECT 't', msg_id, ingest_time, name, piProctime, NULL, NULL, accountName, amount, transactionType
+  SELECT 'person_transactions', msg_id, ingest_time, name, piProctime, NULL, NULL, accountName, amount,
+         transactionType
   FROM ({_TX_ONCE})),
 marked AS (
   SELECT *,
-    max(CASE WHEN side = 'p' THEN epoch_us(et) END) OVER w AS mp,
-    max(CASE WHEN side = 't' THEN epoch_us(et) END) OVER w AS mt
+    max(CASE WHEN topic = 'person_profiles' THEN epoch_us(et) END) OVER w AS mp,
+    max(CASE WHEN topic = 'person_transactions' THEN epoch_us(et) END) OVER w AS mt
   FROM rows
   WINDOW w AS (ORDER BY ingest_time, msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
-kept AS (
-  SELECT *, epoch_us(et) // 20000000 AS win FROM marked
-  WHERE et IS NOT NULL
-    AND NOT coalesce((epoch_us(et) // 20000000 + 1) * 20000000 <= least(mp, mt) - 20000000, false))
+judged AS (
+  SELECT *, epoch_us(et) // 20000000 AS win, least(mp, mt) - 20000000 AS wm,
+         coalesce((epoch_us(et) // 20000000 + 1) * 20000000 <= least(mp, mt) - 20000000, false) AS late
+  FROM marked WHERE et IS NOT NULL)"""
+
+PAYLOAD_TIME_WINDOW_JOIN_SQL = f"""
+WITH {_PAYLOAD_MARKED}
 SELECT p.name, p.jobTitle, t.accountName, t.amount, t.transactionType,
        strftime(timezone('UTC', p.pProctime), '%Y-%m-%d %H:%M:%S.%g') AS proctime
-FROM kept p JOIN kept t ON p.side = 'p' AND t.side = 't' AND p.name = t.name AND p.win = t.win"""
+FROM judged p JOIN judged t
+  ON p.topic = 'person_profiles' AND t.topic = 'person_transactions' AND NOT p.late AND NOT t.late
+ AND p.name = t.name AND p.win = t.win"""
+
+PAYLOAD_TIME_LATE_ROWS_SQL = f"""
+WITH {_PAYLOAD_MARKED}
+SELECT topic, msg_id, name, make_timestamp(wm) AS watermark FROM judged WHERE late"""
+
+PAYLOAD_TIME_LATE_COUNTS_SQL = f"""
+WITH {_PAYLOAD_MARKED}
+SELECT topic, count(*) AS rows, count(*) FILTER (WHERE late) AS late_rows FROM judged GROUP BY 1"""

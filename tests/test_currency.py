@@ -19,6 +19,7 @@ CASES = [
     (cur.rates_in_force_at, cur.RATES_IN_FORCE_AT_SQL),
     (cur.orders_revalued_at, cur.ORDERS_REVALUED_AT_SQL),
     (cur.daily_backfill_orders_at_rate, cur.DAILY_BACKFILL_ORDERS_AT_RATE_SQL),
+    (cur.rate_job_quarantine, cur.RATE_JOB_QUARANTINE_SQL),
 ]
 
 

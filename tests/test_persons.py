@@ -19,6 +19,8 @@ CASES = [
     (per.window_join_fanout, per.WINDOW_JOIN_FANOUT_SQL),
     (per.arrival_time_window_join, per.ARRIVAL_TIME_WINDOW_JOIN_SQL),
     (per.payload_time_window_join, per.PAYLOAD_TIME_WINDOW_JOIN_SQL),
+    (per.payload_time_late_rows, per.PAYLOAD_TIME_LATE_ROWS_SQL),
+    (per.payload_time_late_counts, per.PAYLOAD_TIME_LATE_COUNTS_SQL),
 ]
 
 
