@@ -18,7 +18,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamfold.operators.prefix import running_totals
+from streamfold.operators import prefix
+from streamfold.operators.prefix import estimated_bytes, running_totals
 
 DEFAULT_ACCURACY = 10_000
 
@@ -58,7 +59,7 @@ def exact_percentiles(
     *,
     count_as: str | None = None,
     extra: Mapping[str, Callable[[Column, Column], Column]] | None = None,
-    value_bucket_width: int | None = 1000,
+    value_bucket_width: int | None | str = "auto",
 ) -> DataFrame:
     """Nearest-rank percentiles: the smallest value with at least a share ``q``
     of the group's values at or below it.  ``value`` must be integral.
@@ -67,7 +68,9 @@ def exact_percentiles(
     cumulative count runs over those distinct values in buckets of
     ``value_bucket_width`` values with carry-in (``operators.prefix``), so a
     group with many distinct values is never one task (``None``: one window
-    per group, for a known small value domain).  ``extra`` maps output names
+    per group, for a known small value domain; ``"auto"``: one window when
+    Spark estimates the input under ``SMALL_INPUT_BYTES``, else buckets of
+    1000 values).  ``extra`` maps output names
     to aggregates of (value, count) columns computed in the same pass, e.g.
     a maximum or a count above a threshold.
     """
@@ -80,6 +83,9 @@ def exact_percentiles(
         .agg(F.count(F.lit(1)).alias("_c"))
     )
     width = value_bucket_width
+    if width == "auto":
+        size = estimated_bytes(counted)
+        width = None if size is not None and size <= prefix.SMALL_INPUT_BYTES else 1000
     if width is None:
         ordered = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
         whole = Window.partitionBy(*group)
