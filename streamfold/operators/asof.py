@@ -260,3 +260,44 @@ def snapshot_at(
         )
         .select(key, F.col("_r._t").alias(time), *[F.col(f"_r.{c}").alias(c) for c in rest])
     )
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def register_snapshot_function(
+    spark,
+    name: str,
+    versions: DataFrame,
+    *,
+    key: str,
+    time: str,
+    order: Sequence[str],
+    columns: Sequence[str],
+) -> None:
+    """Register ``name(t)``, a SQL table function: the versioned table as of ``t``.
+
+    ``SELECT * FROM name(TIMESTAMP '...')`` returns, per key, the version in
+    force at ``t`` (columns ``key`` then ``columns``), like ``snapshot_at``.
+    The versions are registered as the temporary view ``<name>_versions``.
+    """
+    view = f"{name}_versions"
+    versions.createOrReplaceTempView(view)
+    types = {f.name: f.dataType.simpleString() for f in versions.schema.fields}
+    out_cols = [key, *columns]
+    returns = ", ".join(f"{_quoted(c)} {types[c]}" for c in out_cols)
+    fields = [("_t", time), *[(f"_o{i}", c) for i, c in enumerate(order)], *[(c, c) for c in columns]]
+    ranked = ", ".join("'" + alias.replace("'", "\\'") + f"', {_quoted(c)}" for alias, c in fields)
+    picked = ", ".join(f"_r.{_quoted(c)} AS {_quoted(c)}" for c in columns)
+    spark.sql(
+        f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {_quoted(name)}(t TIMESTAMP)
+        RETURNS TABLE ({returns})
+        RETURN SELECT {_quoted(key)}, {picked} FROM (
+          SELECT {_quoted(key)}, max(named_struct({ranked})) AS _r
+          FROM {_quoted(view)}
+          WHERE {_quoted(time)} <= t AND {_quoted(key)} IS NOT NULL AND {_quoted(time)} IS NOT NULL
+          GROUP BY {_quoted(key)})
+        """
+    )

@@ -134,7 +134,10 @@ def person_version_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profile_side(profiles: DataFrame, time: str) -> DataFrame:
-    return distinct_messages(profiles).select(
+    # Rows that can never pair are dropped before the de-duplication shuffle
+    # (copies of a message share their values, so the order does not matter).
+    usable = profiles.where(F.col("name").isNotNull() & F.col(time).isNotNull())
+    return distinct_messages(usable).select(
         F.col("name").alias("p_name"),
         "jobTitle",
         "pProctime",
@@ -143,7 +146,8 @@ def _profile_side(profiles: DataFrame, time: str) -> DataFrame:
 
 
 def _transaction_side(transactions: DataFrame, time: str) -> DataFrame:
-    return distinct_messages(transactions).select(
+    usable = transactions.where(F.col("name").isNotNull() & F.col(time).isNotNull())
+    return distinct_messages(usable).select(
         F.col("name").alias("t_name"),
         "accountName",
         "amount",

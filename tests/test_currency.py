@@ -28,3 +28,18 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, data_dir), sql, data_dir)
+
+
+def test_snapshot_table_function(spark, sf001):
+    from collections import Counter
+
+    from streamfold.operators.asof import register_snapshot_function
+
+    rates = spark.read.parquet(f"{sf001}/currency_rates.parquet")
+    register_snapshot_function(
+        spark, "rates_at", rates, key="currency", time="proctime",
+        order=["ingest_time", "msg_id"], columns=["rate", "proctime", "update_time"],
+    )
+    got = spark.sql("SELECT * FROM rates_at(TIMESTAMP '2026-03-05 12:00:00')")
+    want = cur.rates_in_force_at(spark, sf001)
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
