@@ -86,29 +86,54 @@ _DELTA_SCHEMA = StructType(
 
 
 def _latest_row_deltas(key, batches, state):
-    """Keyed state per id: the current row; emit signed group changes."""
-    current = pickle.loads(state.get[0]) if state.exists else None
-    out = []
-    for pdf in batches:
-        pdf = pdf.sort_values(["ingest_time", "msg_id"])
-        for order, item, qty, dead in zip(
-            zip(pdf["ingest_time"].tolist(), pdf["msg_id"].tolist()),
-            pdf["item_type"].tolist(),
-            pdf["q"].tolist(),
-            pdf["tombstone"].tolist(),
-        ):
-            if current is not None and order <= current[0]:
-                continue
-            qty = None if qty is None or qty != qty else int(qty)
-            if current is not None and not current[3]:
-                out.append((current[1], -1, -(current[2] or 0), -(current[2] is not None)))
-            if not dead:
-                out.append((item, 1, qty or 0, int(qty is not None)))
-            current = (order, item, qty, bool(dead))
-    if current is not None:
-        state.update((pickle.dumps(current),))
-    if out:
-        yield pd.DataFrame(out, columns=["item_type", "d_rows", "d_sum", "d_counted"])
+    """Keyed state per id: its current row.  Each newer message withdraws the
+    previous row from its group and adds its own (unless a tombstone), as
+    signed changes of rows, quantity sum and counted quantities."""
+    frames = [pdf for pdf in batches if len(pdf)]
+    if not frames:
+        return
+    rows = pd.concat(frames, ignore_index=True).sort_values(["ingest_time", "msg_id"], ignore_index=True)
+    if state.exists:
+        last_order, last_item, last_q, last_dead = pickle.loads(state.get[0])
+        newer = (rows["ingest_time"] > last_order[0]) | (
+            (rows["ingest_time"] == last_order[0]) & (rows["msg_id"] > last_order[1])
+        )
+        rows = rows[newer].reset_index(drop=True)
+        prev = pd.DataFrame({"item_type": [last_item], "q": [last_q], "tombstone": [last_dead]})
+    else:
+        prev = pd.DataFrame({"item_type": [None], "q": [None], "tombstone": [True]})
+    if not len(rows):
+        return
+    before = pd.concat([prev, rows[["item_type", "q", "tombstone"]]], ignore_index=True).iloc[:-1]
+    before = before.reset_index(drop=True)
+    q_old = pd.to_numeric(before["q"], errors="coerce")
+    q_new = pd.to_numeric(rows["q"], errors="coerce")
+    old_live = ~before["tombstone"].astype(bool)
+    new_live = ~rows["tombstone"].astype(bool)
+    withdraw = pd.DataFrame(
+        {
+            "item_type": before["item_type"],
+            "d_rows": -1,
+            "d_sum": -q_old.fillna(0).astype("int64"),
+            "d_counted": -q_old.notna().astype("int64"),
+        }
+    )[old_live.to_numpy()]
+    add = pd.DataFrame(
+        {
+            "item_type": rows["item_type"],
+            "d_rows": 1,
+            "d_sum": q_new.fillna(0).astype("int64"),
+            "d_counted": q_new.notna().astype("int64"),
+        }
+    )[new_live.to_numpy()]
+    last = rows.iloc[-1]
+    last_q = None if pd.isna(last["q"]) else int(last["q"])
+    state.update(
+        (pickle.dumps(((last["ingest_time"], int(last["msg_id"])), last["item_type"], last_q, bool(last["tombstone"]))),)
+    )
+    out = pd.concat([withdraw, add], ignore_index=True)
+    if len(out):
+        yield out
 
 
 def keyed_quantity_deltas(purchases: DataFrame) -> DataFrame:
