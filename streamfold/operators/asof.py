@@ -115,35 +115,11 @@ def asof_join(
         F.struct(*[F.col(c) for c in probe.columns]).alias("_p"),
     )
 
-    # Newest version per (key, bucket), and the buckets that hold probes.
-    newest = v.groupBy("_k", "_b").agg(
-        F.max(F.struct("_t", "_o", "_v")).alias("_last"), F.lit(False).alias("_need")
-    )
-    need = p.select("_k", "_b").distinct().select(
-        "_k", "_b", _null_of(newest.schema["_last"].dataType).alias("_last"), F.lit(True).alias("_need")
-    )
-    earlier = Window.partitionBy("_k").orderBy("_b").rangeBetween(Window.unboundedPreceding, -1)
-    carry = (
-        newest.unionByName(need)
-        .withColumn("_in", F.last("_last", ignorenulls=True).over(earlier))
-        .where(F.col("_need") & F.col("_in").isNotNull())
-        .select(
-            "_k",
-            "_b",
-            F.col("_in._t").alias("_t"),
-            F.lit(0).alias("_side"),
-            F.col("_in._o").alias("_o"),
-            F.lit(None).cast(pid_type).alias("_pid"),
-            F.col("_in._v").alias("_v"),
-            _null_of(pstruct_type).alias("_p"),
-        )
-    )
-
     if bucket_width >= ONE_BUCKET:
         # Every key fits one task: no buckets, nothing to carry in.
         main = v.unionByName(p)
     else:
-        main = v.unionByName(carry).unionByName(p)
+        main = v.unionByName(_carried_in(v, p, pid_type, pstruct_type)).unionByName(p)
     w = Window.partitionBy("_k", "_b").orderBy("_t", "_side", "_o", "_pid")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     joined = (
@@ -172,6 +148,33 @@ def asof_join(
     return out
 
 
+def _carried_in(v: DataFrame, p: DataFrame, pid_type, pstruct_type) -> DataFrame:
+    """For each (key, bucket) holding probes, the newest version of all
+    earlier buckets, as a version row (its time sorts before the bucket)."""
+    newest = v.groupBy("_k", "_b").agg(
+        F.max(F.struct("_t", "_o", "_v")).alias("_last"), F.lit(False).alias("_need")
+    )
+    need = p.select("_k", "_b").distinct().select(
+        "_k", "_b", _null_of(newest.schema["_last"].dataType).alias("_last"), F.lit(True).alias("_need")
+    )
+    earlier = Window.partitionBy("_k").orderBy("_b").rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        newest.unionByName(need)
+        .withColumn("_in", F.last("_last", ignorenulls=True).over(earlier))
+        .where(F.col("_need") & F.col("_in").isNotNull())
+        .select(
+            "_k",
+            "_b",
+            F.col("_in._t").alias("_t"),
+            F.lit(0).alias("_side"),
+            F.col("_in._o").alias("_o"),
+            F.lit(None).cast(pid_type).alias("_pid"),
+            F.col("_in._v").alias("_v"),
+            _null_of(pstruct_type).alias("_p"),
+        )
+    )
+
+
 def latest_per_time(
     versions: DataFrame, key: str, time: str, order: Sequence[str]
 ) -> DataFrame:
