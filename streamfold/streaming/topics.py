@@ -40,9 +40,13 @@ from streamfold.streaming.tables import append_new, merge_by_key
 
 
 def blogs_with_posts_stream(blogs: DataFrame, posts: DataFrame) -> DataFrame:
-    """Every blog message with every post message of the same blog, over all history."""
-    b = blogs.select("blogId", "url", F.col("msg_id").alias("b_msg_id"))
-    p = posts.select(
+    """Every blog message with every post message of the same blog, over all history.
+
+    Each side keeps its messages once (``dropDuplicates`` on msg_id, whose
+    state grows with the topics, like the join's own state: nothing expires).
+    """
+    b = blogs.dropDuplicates(["msg_id"]).select("blogId", "url", F.col("msg_id").alias("b_msg_id"))
+    p = posts.dropDuplicates(["msg_id"]).select(
         "postId", "title", "content", F.col("blogId").alias("p_blogId"), F.col("msg_id").alias("p_msg_id")
     )
     return b.join(p, F.col("blogId") == F.col("p_blogId")).select(
@@ -51,9 +55,11 @@ def blogs_with_posts_stream(blogs: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def pageviews_with_every_user_stream(views: DataFrame, users: DataFrame, salts: int = 64) -> DataFrame:
-    """Every view message with every user message, as a salted equi-join."""
-    v = views.select("viewtime", "userid", "pageid", F.col("msg_id").alias("v_msg_id"))
-    u = users.select(
+    """Every view message with every user message, as a salted equi-join.
+
+    Messages are kept once per side (unbounded state, as the product is)."""
+    v = views.dropDuplicates(["msg_id"]).select("viewtime", "userid", "pageid", F.col("msg_id").alias("v_msg_id"))
+    u = users.dropDuplicates(["msg_id"]).select(
         F.col("userid").alias("userid0"), "registertime", "regionid", "gender", F.col("msg_id").alias("u_msg_id")
     )
     return salted_cross_join(v, u, salts)
