@@ -13,6 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(df: DataFrame) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed with the
+    query) instead of the JVM heap, unless the session already chose a
+    provider.  Joins and keyed state without expiry grow with their topics,
+    so heap-held state would not survive them at scale.  The provider is
+    fixed in a query's checkpoint at its first run."""
+    spark = df.sparkSession
+    if not spark.conf.get(STATE_STORE_KEY, None):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
+
 
 def start(
     df: DataFrame,
@@ -25,6 +39,7 @@ def start(
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Start writing a stream to ``target`` with its checkpoint at ``checkpoint``."""
+    use_rocksdb_state(df)
     writer = df.writeStream.format(fmt).outputMode(output_mode).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
@@ -52,6 +67,7 @@ def run_batches(df: DataFrame, checkpoint: str, handler, *, trigger: dict | None
     Handlers must be idempotent per ``batch_id``: after a failure Spark runs
     the same batch id again with the same rows.
     """
+    use_rocksdb_state(df)
     q = (
         df.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
@@ -75,6 +91,7 @@ def run_updates(df: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
+    use_rocksdb_state(df)
     q = (
         df.writeStream.outputMode("update")
         .foreachBatch(write)
