@@ -42,11 +42,15 @@ def window_join(
 
     The two sides must have disjoint column names.  Null keys and null times
     never pair.  The output holds both sides' columns and ``_window``, the
-    window number (``window_start`` turns it into an instant).
+    window number (``window_start`` turns it into an instant).  On streams
+    (each side with a watermark on its time) the join runs on Spark's window
+    struct so state per window expires.
     """
     clash = set(left.columns) & set(right.columns)
     if clash:
         raise ValueError(f"rename columns present on both sides: {sorted(clash)}")
+    if left.isStreaming or right.isStreaming:
+        return _window_join_stream(left, right, left_key, right_key, left_time, right_time, size_seconds)
     lw = left.where(F.col(left_key).isNotNull() & F.col(left_time).isNotNull()).withColumn(
         "_window", window_number(left_time, size_seconds)
     )
@@ -57,6 +61,35 @@ def window_join(
     return lw.join(rw, cond, "inner").drop("_rwindow")
 
 
+def _window_join_stream(left, right, left_key, right_key, left_time, right_time, size_seconds):
+    """Streams: join on Spark's window struct, which carries the inputs'
+    watermarks, so each window's state is dropped once the watermark passes
+    its end and rows arriving for a closed window are dropped as late.  Both
+    inputs must have a watermark on their time column."""
+    size = f"{int(size_seconds * 1_000_000)} microseconds"
+
+    def side(df, key, time, win):
+        # One event-time column per join input: the window struct.  The time
+        # itself travels as microseconds and is restored after the join.
+        return (
+            df.where(F.col(key).isNotNull())
+            .withColumn(win, F.window(time, size))
+            .withColumn(time, F.unix_micros(F.col(time)))
+        )
+
+    lw = side(left, left_key, left_time, "_lwin")
+    rw = side(right, right_key, right_time, "_rwin")
+    cond = (F.col(left_key) == F.col(right_key)) & (F.col("_lwin") == F.col("_rwin"))
+    joined = lw.join(rw, cond, "inner")
+    number = F.floor(F.unix_micros(F.col("_lwin.start")) / F.lit(int(size_seconds * 1_000_000)))
+    return (
+        joined.withColumn("_window", number)
+        .withColumn(left_time, F.timestamp_micros(F.col(left_time)))
+        .withColumn(right_time, F.timestamp_micros(F.col(right_time)))
+        .drop("_lwin", "_rwin")
+    )
+
+
 def window_fanout(
     left: DataFrame,
     right: DataFrame,
