@@ -42,23 +42,3 @@ def latest_per_key(
     if deleted is not None:
         latest = latest.where(~F.coalesce(F.col("_r._del_flag"), F.lit(False)))
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in df.columns if c not in keys])
-
-
-def merge_latest(
-    stored: DataFrame,
-    changes: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    *,
-    deleted: str | None = None,
-) -> DataFrame:
-    """Merge a batch of changes into a stored upsert table.
-
-    The stored table keeps its order columns, so re-applying a batch that
-    was already merged, or merging overlapping batches, gives the same
-    table (last writer by ``order`` wins, deletes included).
-    """
-    cols = changes.columns
-    if deleted is not None and deleted not in stored.columns:
-        stored = stored.withColumn(deleted, F.lit(False))
-    return latest_per_key(stored.select(*cols).unionByName(changes), keys, order, deleted=deleted)

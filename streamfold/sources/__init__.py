@@ -2,7 +2,6 @@
 
 from streamfold.sources.topics import (
     ARRIVAL,
-    arrival_order,
     distinct_messages,
     read_topic,
     split_not_null,
@@ -11,7 +10,6 @@ from streamfold.sources.topics import (
 
 __all__ = [
     "ARRIVAL",
-    "arrival_order",
     "distinct_messages",
     "read_topic",
     "split_not_null",

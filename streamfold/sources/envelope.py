@@ -14,8 +14,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ENVELOPE = ("msg_id", "topic", "kafka_partition", "kafka_offset", "record_time", "record_key", "value")
-
 # Record schemas of the JSON topics: (field, Spark type) in declaration order.
 PURCHASE_FIELDS = (("userId", "bigint"), ("productId", "bigint"), ("amount", "double"))
 PRODUCT_FIELDS = (("id", "bigint"), ("name", "string"), ("price", "int"))
