@@ -118,7 +118,8 @@ def rate_job_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_at_rate_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole main job, batch form, from the earliest record of both topics."""
+    """Each order priced at the currency rate in force at its event time, as an
+    insert-only changelog (``op`` is ``+I``), read from the earliest record."""
     orders, rates = _inputs(spark, data_dir)
     return orders_at_rate_in_force_batch(orders, rates)
 
