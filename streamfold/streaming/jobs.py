@@ -28,6 +28,30 @@ def use_rocksdb_state(df: DataFrame) -> None:
         spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
 
 
+class state_partitions:
+    """Context: the number of state partitions a new streaming query gets.
+
+    A stateful query's partition count is fixed in its checkpoint when it
+    first starts, from ``spark.sql.shuffle.partitions``; this sets that
+    value only while queries start and restores the session after.
+    ``None`` leaves the session's setting.
+    """
+
+    def __init__(self, spark, count: int | None):
+        self.spark, self.count, self.saved = spark, count, None
+
+    def __enter__(self):
+        if self.count:
+            self.saved = self.spark.conf.get("spark.sql.shuffle.partitions")
+            self.spark.conf.set("spark.sql.shuffle.partitions", str(self.count))
+        return self
+
+    def __exit__(self, *exc):
+        if self.count:
+            self.spark.conf.set("spark.sql.shuffle.partitions", self.saved)
+        return False
+
+
 def start(
     df: DataFrame,
     target: str,
@@ -37,14 +61,19 @@ def start(
     fmt: str = "parquet",
     trigger: dict | None = None,
     query_name: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start writing a stream to ``target`` with its checkpoint at ``checkpoint``."""
+    """Start writing a stream to ``target`` with its checkpoint at ``checkpoint``.
+
+    ``partitions`` sets the state partitions of a new query (see
+    ``state_partitions``)."""
     use_rocksdb_state(df)
     writer = df.writeStream.format(fmt).outputMode(output_mode).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(**(trigger or {"processingTime": "1 second"}))
-    return writer.start(target)
+    with state_partitions(df.sparkSession, partitions):
+        return writer.start(target)
 
 
 def run_available(
@@ -54,9 +83,12 @@ def run_available(
     *,
     output_mode: str = "append",
     fmt: str = "parquet",
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Process all input available now, then stop (blocking)."""
-    q = start(df, target, checkpoint, output_mode=output_mode, fmt=fmt, trigger={"availableNow": True})
+    q = start(
+        df, target, checkpoint, output_mode=output_mode, fmt=fmt, trigger={"availableNow": True}, partitions=partitions
+    )
     q.awaitTermination()
     return q
 
