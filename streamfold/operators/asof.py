@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streamfold.functions.scalars import bucket_of
-from streamfold.operators.prefix import ONE_BUCKET, auto_bucket_width
+from streamfold.operators.prefix import ONE_BUCKET, auto_bucket_width, collapse_copies
 
 def _null_of(dtype) -> Column:
     return F.lit(None).cast(dtype)
@@ -73,6 +73,8 @@ def asof_join(
     seconds for timestamp times and in the column's unit for integer times;
     by default it is sized from the busiest key (``auto_bucket_width``).
     ``how="left"`` keeps unmatched probes with null version columns.
+    Large inputs with many copies of one message are de-duplicated first
+    (``collapse_copies``), so no copy group crowds one task.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
@@ -81,6 +83,10 @@ def asof_join(
     if clash:
         raise ValueError(f"rename columns present on both sides: {sorted(clash)}")
     ttype = vschema[version_time].dataType
+    if probe_id:
+        probe = collapse_copies(probe, [probe_id])
+    if version_order:
+        versions = collapse_copies(versions, [version_key, version_time, *version_order])
     if bucket_width is None:
         bucket_width = auto_bucket_width(
             [(versions, [version_key], version_time), (probe, [probe_key], probe_time)],

@@ -182,3 +182,26 @@ def auto_time_bucket(
     if width >= ONE_BUCKET:
         return None
     return bucket_of(time, dtype, width)
+
+
+def collapse_copies(df: DataFrame, id_cols: Sequence[str], *, target_rows: int | None = None) -> DataFrame:
+    """Drop re-delivered copies up front when they could crowd one task.
+
+    Copies of one message share every value, so they land in the same
+    partition of any later window or join and cannot be split by time.
+    When the input is larger than ``SMALL_INPUT_BYTES``, one statistics job
+    (a row count and a HyperLogLog count of distinct ids, both combined
+    map-side) measures the copies; if they exceed ``target_rows``, the
+    frame is de-duplicated with ``dropDuplicates``, whose map-side combine
+    collapses a copy group before any shuffle.  Otherwise the frame is
+    returned as it is and copies are dropped later in the sorted window.
+    """
+    target_rows = target_rows or TARGET_CHUNK_ROWS
+    size = estimated_bytes(df)
+    if size is not None and size <= SMALL_INPUT_BYTES:
+        return df
+    ids = F.struct(*[F.col(c) for c in id_cols])
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct(ids, 0.01).alias("d")).first()
+    if stats["n"] - stats["d"] * 1.03 > target_rows:
+        return df.dropDuplicates(list(id_cols))
+    return df

@@ -55,3 +55,21 @@ def test_rate_changelog_with_small_chunks(spark, odd, small_chunks):
             return odd
 
     test_rate_changelog_matches_replay(spark, _Req(), "odd")
+
+
+def test_heavy_copies_are_collapsed(spark, small_chunks):
+    """One message sent many times is de-duplicated before the window."""
+    import datetime as dt
+
+    from streamfold.operators.asof import asof_join
+
+    t = dt.datetime(2026, 3, 2)
+    # Made-up rows: one probe message delivered 300 times, one version.
+    probes = spark.createDataFrame([(1, "USD", t)] * 300 + [(2, "EUR", t)], "id long, cur string, time timestamp")
+    versions = spark.createDataFrame([("USD", t, 5, 0), ("EUR", t, 7, 1)] * 50,
+                                     "r_cur string, r_time timestamp, r_rate int, r_seq long")
+    got = asof_join(probes, versions, probe_key="cur", version_key="r_cur", probe_time="time", version_time="r_time",
+                    version_order=["r_seq"], probe_id="id")
+    assert sorted((r["id"], r["r_rate"]) for r in got.collect()) == [(1, 5), (2, 7)]
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan  # the copies were collapsed by an aggregate
