@@ -135,10 +135,13 @@ def auto_bucket_width(
     ``SMALL_INPUT_BYTES`` need no buckets.  Otherwise the rows of ``parts``
     (frame, key columns, time column) are counted per key with partial
     aggregation, and the busiest key's rows and time span decide the width:
-    the busiest key is cut into chunks of about ``target_rows`` rows.  A small aggregate is brought to the driver (one
-    row), never the data.  A key that holds a third of a 100 TB log then
-    still gives tasks of ``target_rows`` rows, while a small log gets one
-    bucket per key and the least work.
+    the busiest key is cut into chunks of about ``target_rows`` rows; a
+    histogram at that width then narrows it where rows come in bursts.  Only
+    small aggregates reach the driver (one row per job), never the data.  A
+    key that holds a third of a 100 TB log then still gives tasks of about
+    ``target_rows`` rows, while a small log gets one bucket per key and the
+    least work.  Rows sharing one instant of one key cannot be split by
+    time; they stay one chunk.
     """
     target_rows = target_rows or TARGET_CHUNK_ROWS
     frames = []
@@ -164,8 +167,25 @@ def auto_bucket_width(
     span = top["span"]
     if t.typeName().startswith("timestamp"):
         span = span / 1_000_000 * unit_per_second
-    width = int(span * target_rows / top["n"])
-    return max(width, min_width)
+    width = max(int(span * target_rows / top["n"]), min_width)
+    # Bursts: rows need not be spread evenly in time.  Measure the fullest
+    # (key, bucket) at this width and narrow it, a few rounds at most.
+    from streamfold.functions.scalars import bucket_of
+
+    for _ in range(3):
+        fullest = (
+            rows.where(F.col("_t").isNotNull())
+            .groupBy("_k", bucket_of(F.col("_t"), t, width).alias("_b"))
+            .agg(F.count(F.lit(1)).alias("n"), (F.max(clock) - F.min(clock)).alias("span"))
+            .agg(F.max(F.struct("n", "span")).alias("top"))
+            .first()["top"]
+        )
+        if fullest is None or fullest["n"] <= 2 * target_rows or width <= min_width:
+            break
+        # Spread the fullest bucket's rows over its own span, not the key's.
+        burst = fullest["span"] / 1_000_000 * unit_per_second if t.typeName().startswith("timestamp") else fullest["span"]
+        width = max(int(min(width, burst) * target_rows / fullest["n"]), min_width)
+    return width
 
 
 def auto_time_bucket(

@@ -73,3 +73,25 @@ def test_heavy_copies_are_collapsed(spark, small_chunks):
     assert sorted((r["id"], r["r_rate"]) for r in got.collect()) == [(1, 5), (2, 7)]
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" in plan  # the copies were collapsed by an aggregate
+
+
+def test_bursts_narrow_the_buckets(spark):
+    """Rows crowded into one minute of a week get narrower buckets."""
+    import datetime as dt
+
+    from streamfold.functions.scalars import bucket_of
+
+    base = dt.datetime(2026, 3, 2)
+    # Made-up rows: 20 spread over a week, 400 inside one minute.
+    spread = [("k", base + dt.timedelta(hours=8 * i)) for i in range(20)]
+    burst = [("k", base + dt.timedelta(days=3, milliseconds=150 * i)) for i in range(400)]
+    df = spark.createDataFrame(spread + burst, "k string, t timestamp")
+    prefix_small = {"TARGET_CHUNK_ROWS": prefix.TARGET_CHUNK_ROWS, "SMALL_INPUT_BYTES": prefix.SMALL_INPUT_BYTES}
+    try:
+        prefix.TARGET_CHUNK_ROWS, prefix.SMALL_INPUT_BYTES = 50, 0
+        width = prefix.auto_bucket_width([(df, ["k"], "t")])
+    finally:
+        prefix.TARGET_CHUNK_ROWS = prefix_small["TARGET_CHUNK_ROWS"]
+        prefix.SMALL_INPUT_BYTES = prefix_small["SMALL_INPUT_BYTES"]
+    fullest = df.groupBy(bucket_of("t", df.schema["t"].dataType, width)).count().agg({"count": "max"}).first()[0]
+    assert fullest <= 100
