@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streamfold.functions.scalars import bucket_of
+from streamfold.operators import prefix
 from streamfold.operators.prefix import ONE_BUCKET, auto_bucket_width, collapse_copies
 
 def _null_of(dtype) -> Column:
@@ -78,6 +79,12 @@ def asof_join(
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
+    if prefix.heaviest_instant(probe, [probe_key], probe_time) > prefix.TARGET_CHUNK_ROWS:
+        return _asof_by_instants(
+            probe, versions, probe_key=probe_key, version_key=version_key, probe_time=probe_time,
+            version_time=version_time, version_order=version_order, probe_id=probe_id,
+            bucket_width=bucket_width, how=how,
+        )
     pschema, vschema = probe.schema, versions.schema
     clash = set(probe.columns) & set(versions.columns)
     if clash:
@@ -154,6 +161,28 @@ def asof_join(
     return out
 
 
+def _asof_by_instants(probe, versions, *, probe_key, version_key, probe_time, version_time,
+                      version_order, probe_id, bucket_width, how):
+    """As-of join when one (key, instant) holds more probes than a task should.
+
+    Probes at the same key and instant share their version, so the as-of
+    join runs on the distinct (key, instant) pairs (a map-side combined
+    aggregate collapses the crowded instant to one row) and the probes get
+    their version back by an equi-join on (key, instant), which adaptive
+    execution broadcasts or splits when skewed.
+    """
+    instants = probe.select(
+        F.col(probe_key).alias("_ik"), F.col(probe_time).alias("_it")
+    ).where(F.col("_ik").isNotNull() & F.col("_it").isNotNull()).distinct()
+    matched = asof_join(
+        instants, versions, probe_key="_ik", version_key=version_key, probe_time="_it",
+        version_time=version_time, version_order=version_order, bucket_width=bucket_width,
+    )
+    once = probe.dropDuplicates([probe_id]) if probe_id else probe
+    cond = (F.col(probe_key) == F.col("_ik")) & (F.col(probe_time) == F.col("_it"))
+    return once.join(matched, cond, "left" if how == "left" else "inner").drop("_ik", "_it")
+
+
 def _carried_in(v: DataFrame, p: DataFrame, pid_type, pstruct_type) -> DataFrame:
     """For each (key, bucket) holding probes, the newest version of all
     earlier buckets, as a version row (its time sorts before the bucket)."""

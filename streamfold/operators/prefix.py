@@ -225,3 +225,23 @@ def collapse_copies(df: DataFrame, id_cols: Sequence[str], *, target_rows: int |
     if stats["n"] - stats["d"] * 1.03 > target_rows:
         return df.dropDuplicates(list(id_cols))
     return df
+
+
+def heaviest_instant(df: DataFrame, keys: Sequence[str], time: str) -> int:
+    """Rows of the busiest (key, instant) of a large input; 0 for small inputs.
+
+    One grouped count, combined map-side.  Rows sharing a key and an
+    instant cannot be cut by time buckets, so callers switch plans above
+    ``TARGET_CHUNK_ROWS``.
+    """
+    size = estimated_bytes(df)
+    if size is not None and size <= SMALL_INPUT_BYTES:
+        return 0
+    top = (
+        df.where(F.col(time).isNotNull())
+        .groupBy(*keys, time)
+        .count()
+        .agg(F.max("count"))
+        .first()[0]
+    )
+    return int(top or 0)

@@ -95,3 +95,29 @@ def test_bursts_narrow_the_buckets(spark):
         prefix.SMALL_INPUT_BYTES = prefix_small["SMALL_INPUT_BYTES"]
     fullest = df.groupBy(bucket_of("t", df.schema["t"].dataType, width)).count().agg({"count": "max"}).first()[0]
     assert fullest <= 100
+
+
+def test_crowded_instant_uses_distinct_instants(spark, odd, small_chunks):
+    """One instant with many orders: same rows through the instants plan."""
+    import datetime as dt
+
+    from streamfold.operators.asof import asof_join
+
+    t = dt.datetime(2026, 3, 4, 12)
+    # Made-up rows: 200 orders of one currency at one instant, plus a few others.
+    probes = spark.createDataFrame(
+        [(i, "USD", t, i % 7) for i in range(200)] + [(1000, "EUR", t, 1), (1001, "USD", None, 2), (1002, None, t, 3)],
+        "id long, cur string, time timestamp, amount int",
+    )
+    versions = spark.createDataFrame(
+        [("USD", t - dt.timedelta(hours=1), 5, 0), ("USD", t, 6, 1), ("USD", t, 7, 2), ("EUR", t, 9, 3)],
+        "r_cur string, r_time timestamp, r_rate int, r_seq long",
+    )
+    for how in ("inner", "left"):
+        got = asof_join(probes, versions, probe_key="cur", version_key="r_cur", probe_time="time",
+                        version_time="r_time", version_order=["r_seq"], probe_id="id", how=how)
+        rows = {r["id"]: r["r_rate"] for r in got.collect()}
+        want = {i: 7 for i in range(200)} | {1000: 9}
+        if how == "left":
+            want |= {1001: None, 1002: None}
+        assert rows == want
