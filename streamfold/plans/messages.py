@@ -184,9 +184,14 @@ def upper_case_lines(lines: DataFrame, view: str | None = None) -> DataFrame:
     Spark's ``upper`` applies the Unicode full case mapping of the root
     locale (ß becomes SS, ﬁ becomes FI), whatever the JVM's default locale.
     """
+    made = view is None
     view = view or f"stream1_{uuid.uuid4().hex[:8]}"
     lines.createOrReplaceTempView(view)
-    return lines.sparkSession.sql(UPPER_CASE_SQL.format(view=view))
+    upper = lines.sparkSession.sql(UPPER_CASE_SQL.format(view=view))
+    if made and not lines.isStreaming:
+        # The result holds its analysed plan; the view this call made can go.
+        lines.sparkSession.catalog.dropTempView(view)
+    return upper
 
 
 def upper_case_text_stream(spark: SparkSession, data_dir: str) -> DataFrame:
