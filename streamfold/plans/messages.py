@@ -160,10 +160,10 @@ def two_topics_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both topics decoded in one job, as one table with the other topic's fields null.
 
     The streaming form writes the two record kinds to separate tables
-    (``streaming.jobs.two_topics_split_stream``); this batch form returns
+    (``streaming.topics.split_topics_handler``); this batch form returns
     them together, one row per message.
     """
-    raw = distinct_messages(_raw(spark, data_dir))
+    raw = distinct_messages(topics(_raw(spark, data_dir), [PURCHASE_TOPIC, PRODUCT_TOPIC]))
     purchases, products, _ = split_topics(raw)
     return purchases.unionByName(products, allowMissingColumns=True).select(
         "topic", "msg_id", "userId", "productId", "amount", "id", "name", "price"
@@ -196,7 +196,7 @@ def upper_case_lines(lines: DataFrame, view: str | None = None) -> DataFrame:
 
 def upper_case_text_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole job, batch form: every line of the text topic upper-cased by SQL."""
-    raw = distinct_messages(_raw(spark, data_dir))
+    raw = distinct_messages(topics(_raw(spark, data_dir), [TEXT_TOPIC]))
     return upper_case_lines(text_lines(raw))
 
 
