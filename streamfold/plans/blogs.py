@@ -49,8 +49,11 @@ def blogs_with_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     partitions of the few blogs that are announced again and again.
     """
     blogs, posts = _inputs(spark, data_dir)
-    b = distinct_messages(blogs).select("blogId", "url")
-    p = distinct_messages(posts).select("postId", "title", "content", F.col("blogId").alias("p_blogId"))
+    # Copies share their values, so rows that cannot join go before the shuffle.
+    b = distinct_messages(blogs.where(F.col("blogId").isNotNull())).select("blogId", "url")
+    p = distinct_messages(posts.where(F.col("blogId").isNotNull())).select(
+        "postId", "title", "content", F.col("blogId").alias("p_blogId")
+    )
     return b.join(p, F.col("blogId") == F.col("p_blogId")).select(
         "blogId", "url", "postId", "title", "content", F.lit("+I").alias("op")
     )

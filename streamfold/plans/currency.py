@@ -246,7 +246,7 @@ def orders_revalued_at(
     skew splitting of a hot currency.
     """
     use_utc(spark)
-    orders = distinct_messages(read_topic(spark, data_dir, ORDERS))
+    orders = distinct_messages(read_topic(spark, data_dir, ORDERS).where(F.col("currency").isNotNull()))
     rates = read_topic(spark, data_dir, RATES)
     snap = snapshot_at(rates, key="currency", time="proctime", order=list(ARRIVAL), at=_instant(at)).select(
         "currency", "rate"
@@ -267,8 +267,8 @@ def rate_age_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_order_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, p90 and p99 of order amount per currency."""
     use_utc(spark)
-    orders = distinct_messages(read_topic(spark, data_dir, ORDERS).select("msg_id", "currency", "amount"))
-    values = orders.where(F.col("currency").isNotNull() & F.col("amount").isNotNull())
+    usable = read_topic(spark, data_dir, ORDERS).where(F.col("currency").isNotNull() & F.col("amount").isNotNull())
+    values = distinct_messages(usable.select("msg_id", "currency", "amount"))
     return approx_percentiles(values, ["currency"], "amount", {"p50": 0.5, "p90": 0.9, "p99": 0.99}, count_as="n")
 
 

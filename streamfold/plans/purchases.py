@@ -46,8 +46,8 @@ def current_rows(purchases: DataFrame) -> DataFrame:
 
 def quantity_text_to_int(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each non-tombstone message's quantity text and its strict integer value."""
-    purchases = distinct_messages(_purchases(spark, data_dir))
-    return purchases.where(~F.col("tombstone")).select(
+    purchases = distinct_messages(_purchases(spark, data_dir).where(~F.col("tombstone")))
+    return purchases.select(
         "msg_id", "quantity", strict_int("quantity").alias("quantity_int")
     )
 
@@ -73,8 +73,8 @@ def quantity_per_item_type(spark: SparkSession, data_dir: str) -> DataFrame:
     Every non-tombstone message counts once; the final totals equal the last
     update per item type of the streaming form.
     """
-    purchases = distinct_messages(_purchases(spark, data_dir))
-    named = purchases.where(~F.col("tombstone")).select(*POSITIONAL_NAMES).toDF(*POSITIONAL_NAMES)
+    purchases = distinct_messages(_purchases(spark, data_dir).where(~F.col("tombstone")))
+    named = purchases.select(*POSITIONAL_NAMES).toDF(*POSITIONAL_NAMES)
     return named.groupBy("item_type").agg(F.sum(strict_int("quantity").cast("long")).alias("total"))
 
 
@@ -91,8 +91,8 @@ def running_sum_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     counting quantity; the plain log is used (no replacement by id).
     """
     log = _purchases(spark, data_dir)
-    taking_part = distinct_messages(log).where(
-        ~F.col("tombstone") & F.col("item_type").isNotNull() & strict_int("quantity").isNotNull()
+    taking_part = distinct_messages(
+        log.where(~F.col("tombstone") & F.col("item_type").isNotNull() & strict_int("quantity").isNotNull())
     )
     return running_sum_changelog(
         taking_part,
