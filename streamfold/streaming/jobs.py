@@ -93,25 +93,28 @@ def run_available(
     return q
 
 
-def run_batches(df: DataFrame, checkpoint: str, handler, *, trigger: dict | None = None) -> StreamingQuery:
+def run_batches(
+    df: DataFrame, checkpoint: str, handler, *, trigger: dict | None = None, partitions: int | None = None
+) -> StreamingQuery:
     """Run ``handler(batch_df, batch_id)`` per micro-batch (``foreachBatch``).
 
     Handlers must be idempotent per ``batch_id``: after a failure Spark runs
     the same batch id again with the same rows.
     """
     use_rocksdb_state(df)
-    q = (
-        df.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    with state_partitions(df.sparkSession, partitions):
+        q = (
+            df.writeStream.foreachBatch(handler)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True}))
+            .start()
+        )
     if (trigger or {"availableNow": True}).get("availableNow"):
         q.awaitTermination()
     return q
 
 
-def run_updates(df: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+def run_updates(df: DataFrame, root: str, checkpoint: str, *, partitions: int | None = None) -> StreamingQuery:
     """Run an update-mode aggregation until caught up, one folder per batch.
 
     Batch ``n`` writes its changed rows to ``root/batch=n`` (overwritten if
@@ -124,13 +127,14 @@ def run_updates(df: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
         batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
     use_rocksdb_state(df)
-    q = (
-        df.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(df.sparkSession, partitions):
+        q = (
+            df.writeStream.outputMode("update")
+            .foreachBatch(write)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
     q.awaitTermination()
     return q
 
