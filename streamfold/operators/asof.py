@@ -60,6 +60,7 @@ def asof_join(
     probe_id: str | None = None,
     bucket_width: int | None = None,
     how: str = "inner",
+    _inputs_checked: bool = False,
 ) -> DataFrame:
     """Join each probe row to the version in force at its time.
 
@@ -79,7 +80,7 @@ def asof_join(
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    if prefix.heaviest_instant(probe, [probe_key], probe_time) > prefix.TARGET_CHUNK_ROWS:
+    if not _inputs_checked and prefix.heaviest_instant(probe, [probe_key], probe_time) > prefix.TARGET_CHUNK_ROWS:
         return _asof_by_instants(
             probe, versions, probe_key=probe_key, version_key=version_key, probe_time=probe_time,
             version_time=version_time, version_order=version_order, probe_id=probe_id,
@@ -90,9 +91,9 @@ def asof_join(
     if clash:
         raise ValueError(f"rename columns present on both sides: {sorted(clash)}")
     ttype = vschema[version_time].dataType
-    if probe_id:
+    if probe_id and not _inputs_checked:
         probe = collapse_copies(probe, [probe_id])
-    if version_order:
+    if version_order and not _inputs_checked:
         versions = collapse_copies(versions, [version_key, version_time, *version_order])
     if bucket_width is None:
         bucket_width = auto_bucket_width(
@@ -174,9 +175,12 @@ def _asof_by_instants(probe, versions, *, probe_key, version_key, probe_time, ve
     instants = probe.select(
         F.col(probe_key).alias("_ik"), F.col(probe_time).alias("_it")
     ).where(F.col("_ik").isNotNull() & F.col("_it").isNotNull()).distinct()
+    if version_order:
+        versions = collapse_copies(versions, [version_key, version_time, *version_order])
     matched = asof_join(
         instants, versions, probe_key="_ik", version_key=version_key, probe_time="_it",
         version_time=version_time, version_order=version_order, bucket_width=bucket_width,
+        _inputs_checked=True,
     )
     once = probe.dropDuplicates([probe_id]) if probe_id else probe
     cond = (F.col(probe_key) == F.col("_ik")) & (F.col(probe_time) == F.col("_it"))
