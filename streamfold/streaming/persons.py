@@ -3,9 +3,10 @@
 * ``transactions_with_job_title_stream``: the streaming as-of join of
   transactions against profile versions (5 s watermarks on both payload
   times), emitted once per transaction as ``+I``.
-* ``window_join_stream``: Spark's own stream-stream join on name and the
-  tumbling window of broker time; the window column is the join key, so
-  Spark drops each window's state once the watermark passes its end.
+* ``window_join_stream``: the window join of ``operators.window_join`` on
+  streams: Spark's stream-stream join on name and the tumbling window of
+  broker time, whose state per window is dropped once the watermark passes
+  its end.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from streamfold.plans.persons import (
     WINDOW_DELAY_SECONDS,
     profile_versions,
 )
+from streamfold.operators.window_join import window_join
 from streamfold.streaming.asof import asof_join_stream
 
 
@@ -63,43 +65,45 @@ def transactions_with_job_title_stream(profiles: DataFrame, transactions: DataFr
     )
 
 
-def window_join_stream(
-    profiles: DataFrame,
-    transactions: DataFrame,
-    *,
-    size_seconds: int = BROKER_WINDOW_SECONDS,
-    delay_seconds: int = WINDOW_DELAY_SECONDS,
-) -> DataFrame:
-    """Profiles and transactions of the same name in the same broker-time window.
+def _broker_time_pairs(profiles: DataFrame, transactions: DataFrame, size_seconds: int, delay_seconds: int):
+    """Stream pairs of profile and transaction messages of the same name in
+    the same broker-time window (``operators.window_join`` on streams).
 
-    Re-delivered copies are dropped per side with ``dropDuplicatesWithinWatermark``
-    before the join.
+    Re-delivered copies are dropped per side with
+    ``dropDuplicatesWithinWatermark`` before the join.
     """
-    size, delay = f"{size_seconds} seconds", f"{delay_seconds} seconds"
+    delay = f"{delay_seconds} seconds"
     p = (
         profiles.withWatermark("ingest_time", delay)
         .dropDuplicatesWithinWatermark(["msg_id"])
-        .where(F.col("name").isNotNull())
-        .select(
-            F.col("name").alias("p_name"),
-            "jobTitle",
-            "pProctime",
-            F.window("ingest_time", size).alias("p_window"),
-        )
+        .select(F.col("name").alias("p_name"), "jobTitle", "pProctime", F.col("ingest_time").alias("p_time"))
     )
     t = (
         transactions.withWatermark("ingest_time", delay)
         .dropDuplicatesWithinWatermark(["msg_id"])
-        .where(F.col("name").isNotNull())
         .select(
             F.col("name").alias("t_name"),
             "accountName",
             "amount",
             "transactionType",
-            F.window("ingest_time", size).alias("t_window"),
+            F.col("ingest_time").alias("t_time"),
         )
     )
-    pairs = p.join(t, (F.col("p_name") == F.col("t_name")) & (F.col("p_window") == F.col("t_window")))
+    return window_join(
+        p, t, left_key="p_name", right_key="t_name", left_time="p_time", right_time="t_time",
+        size_seconds=size_seconds,
+    )
+
+
+def window_join_stream(
+    profiles: DataFrame,
+    transactions: DataFrame,
+    *,
+    size_seconds: int = BROKER_WINDOW_SECONDS,
+    delay_seconds: int = WINDOW_DELAY_SECONDS,
+) -> DataFrame:
+    """Profiles and transactions of the same name in the same broker-time window."""
+    pairs = _broker_time_pairs(profiles, transactions, size_seconds, delay_seconds)
     return pairs.select(
         F.col("p_name").alias("name"),
         "jobTitle",
@@ -119,26 +123,7 @@ def projected_window_join_stream(
     running totals per name run as a second query over this one's output
     table (``streaming.jobs.run_updates``).
     """
-    size, delay = f"{size_seconds} seconds", f"{delay_seconds} seconds"
-    p = (
-        profiles.withWatermark("ingest_time", delay)
-        .dropDuplicatesWithinWatermark(["msg_id"])
-        .where(F.col("name").isNotNull())
-        .select(F.col("name").alias("p_name"), F.window("ingest_time", size).alias("p_window"))
-    )
-    t = (
-        transactions.withWatermark("ingest_time", delay)
-        .dropDuplicatesWithinWatermark(["msg_id"])
-        .where(F.col("name").isNotNull())
-        .select(
-            F.col("name").alias("t_name"),
-            "accountName",
-            "amount",
-            "transactionType",
-            F.window("ingest_time", size).alias("t_window"),
-        )
-    )
-    pairs = p.join(t, (F.col("p_name") == F.col("t_name")) & (F.col("p_window") == F.col("t_window")))
+    pairs = _broker_time_pairs(profiles, transactions, size_seconds, delay_seconds)
     return pairs.select(F.col("t_name").alias("name"), "accountName", "amount", "transactionType")
 
 
