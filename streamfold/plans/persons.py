@@ -42,14 +42,15 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def profile_versions(profiles: DataFrame) -> DataFrame:
-    """Profile log as versions: personName, jobTitle, pProctime (+ arrival)."""
-    return profiles.select(
-        F.col("name").alias("personName"),
-        "jobTitle",
-        "pProctime",
-        F.col("ingest_time").alias("p_ingest_time"),
-        F.col("msg_id").alias("p_msg_id"),
+    """Profile log as versions: personName, jobTitle, pProctime (+ arrival).
+
+    The name column is renamed to ``personName`` so the joined rows keep
+    both the transaction's and the profile's name.
+    """
+    renamed = profiles.withColumnsRenamed(
+        {"name": "personName", "ingest_time": "p_ingest_time", "msg_id": "p_msg_id"}
     )
+    return renamed.select("personName", "jobTitle", "pProctime", "p_ingest_time", "p_msg_id")
 
 
 def transaction_probes(transactions: DataFrame) -> DataFrame:
