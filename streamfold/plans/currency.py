@@ -321,7 +321,8 @@ def daily_backfill_orders_at_rate(
     else:
         for day in days:
             write_day_partitions(backfill_day(orders, rates, day), target)
-    return spark.read.parquet(target).select(*ASOF_COLUMNS, "day")
+    # Partition values come back typed by inference; state the type.
+    return spark.read.parquet(target).select(*ASOF_COLUMNS, F.col("day").cast("date").alias("day"))
 
 
 # DuckDB statements stating what the jobs above return, over the topic
