@@ -43,3 +43,19 @@ def test_snapshot_table_function(spark, sf001):
     got = spark.sql("SELECT * FROM rates_at(TIMESTAMP '2026-03-05 12:00:00')")
     want = cur.rates_in_force_at(spark, sf001)
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_backfill_replaces_only_its_day(spark, sf001, tmp_path):
+    from collections import Counter
+
+    target = str(tmp_path / "by_day")
+    days = ["2026-03-02", "2026-03-03", "2026-03-04", "2026-03-05", "2026-03-06", "2026-03-07", "2026-03-08"]
+    cur.daily_backfill_orders_at_rate(spark, sf001, days=days, target=target)
+    first = Counter(map(tuple, spark.read.parquet(target).collect()))
+    # Rerunning one day leaves the table as it was.
+    table = cur.daily_backfill_orders_at_rate(spark, sf001, days=["2026-03-04"], target=target)
+    assert Counter(map(tuple, spark.read.parquet(target).collect())) == first
+    # The union of all days is the main job without op.
+    want = Counter(tuple(r)[:-1] for r in cur.orders_at_rate_in_force(spark, sf001).collect())
+    got = Counter(tuple(r)[:-1] for r in table.collect())
+    assert got == want
