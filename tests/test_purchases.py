@@ -26,6 +26,7 @@ def test_matches_sql(spark, request, which, job, sql):
 
 
 def test_strict_int_cases(spark):
+    # Quantity texts made up for the test, one per rule.
     texts = ["  7", "7 ", "+4", "-2", "007", "3.0", "1e3", "12,5", "abc", "", None,
              "０７", "99999999999", "2147483647", "-2147483648", "2147483648", "7\n", "\t7"]
     want = [7, 7, 4, -2, 7, None, None, None, None, None, None,
