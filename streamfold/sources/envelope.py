@@ -129,3 +129,38 @@ def decode_records(df: DataFrame, fields: Sequence[tuple[str, str]], value: str
 def decoded(status: Column) -> Column:
     """Messages that decode to a record (possibly with null fields)."""
     return status.isin("ok", "missing_field", "bad_field")
+
+
+def declare_table(
+    df: DataFrame,
+    fields: Sequence[tuple[str, str]],
+    *,
+    not_null: Sequence[str] = (),
+    value: str = "value",
+    on_error: str = "quarantine",
+) -> tuple[DataFrame, DataFrame]:
+    """A JSON topic as a declared table: typed fields and NOT NULL columns.
+
+    Returns (rows, rejects).  A message is rejected when it does not decode
+    to a complete record (``not_object``, ``missing_field``, ``bad_field``)
+    or a NOT NULL field is null (``null_<field>``); null values (tombstones)
+    are neither.  ``on_error="fail"`` instead stops the job at the first
+    rejected message, with its reason in the error.
+    """
+    dec = decode_records(df, fields, value).where(F.col("_status") != "null_value")
+    reason = F.when(F.col("_status") != "ok", F.col("_status"))
+    for c in not_null:
+        reason = F.coalesce(reason, F.when(F.col(c).isNull(), F.lit(f"null_{c}")))
+    checked = dec.withColumn("_reason", reason)
+    if on_error == "fail":
+        failing = F.when(
+            F.col("_reason").isNotNull(), F.raise_error(F.concat(F.lit("rejected message: "), F.col("_reason")))
+        )
+        rows = checked.withColumn("_check", failing).where(F.col("_check").isNull())
+        return rows.drop("_status", "_reason", "_check"), checked.where(F.lit(False))
+    if on_error != "quarantine":
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
+    return (
+        checked.where(F.col("_reason").isNull()).drop("_status", "_reason"),
+        checked.where(F.col("_reason").isNotNull()).drop("_status").withColumnRenamed("_reason", "reason"),
+    )

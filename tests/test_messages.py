@@ -147,3 +147,28 @@ def test_two_topics_split(spark, sf001):
         sf001,
     )
     assert by_topic == dict(rows)
+
+
+def test_declared_table(spark):
+    import pytest as _pytest
+
+    from streamfold.sources.envelope import declare_table
+
+    # Values made up for the test.
+    values = [
+        '{"id": 1, "name": "a", "price": 3}',
+        '{"id": 2, "name": null, "price": 4}',
+        '{"id": 3, "name": "c"}',
+        "not json",
+        None,
+    ]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "msg_id long, value string")
+    fields = (("id", "bigint"), ("name", "string"), ("price", "int"))
+    rows, rejects = declare_table(df, fields, not_null=["name"])
+    assert [(r["id"], r["name"], r["price"]) for r in rows.collect()] == [(1, "a", 3)]
+    assert sorted((r["msg_id"], r["reason"]) for r in rejects.collect()) == [
+        (1, "null_name"), (2, "missing_field"), (3, "not_object")
+    ]
+    strict, _ = declare_table(df, fields, not_null=["name"], on_error="fail")
+    with _pytest.raises(Exception, match="rejected message"):
+        strict.collect()
