@@ -100,8 +100,9 @@ def watermark_marks(spark: SparkSession, data_dir: str, delays_ms: dict[str, int
     """Each message with event time, the watermark it met on arrival, and ``late``.
 
     The watermark is per topic: the greatest event time among the topic's
-    earlier arrivals minus its delay.  The running maximum is bucketed by
-    arrival hour (``operators.prefix``), not one task per topic.
+    earlier arrivals minus its delay.  The running maximum runs in arrival-
+    time buckets sized from the data (``operators.prefix``), so a large
+    topic is not one task.
     """
     use_utc(spark)
     log = _event_log(spark, data_dir, delays_ms)

@@ -252,8 +252,9 @@ def payload_time_rows(
     topics, of the greatest event time among that topic's earlier arrivals,
     minus the delay (none until both topics have an earlier row).  A row is
     late when its window ends at or before that watermark.  The running
-    maxima follow the global arrival order, computed in arrival-hour
-    buckets with carry-in (``operators.prefix``), never in one task.
+    maxima follow the global arrival order, computed in arrival-time
+    buckets with carry-in (``operators.prefix``); one window over all rows
+    only when Spark estimates the input small enough for one task.
     """
     p = profiles.select(
         F.lit(PROFILES).alias("topic"),
