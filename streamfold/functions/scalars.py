@@ -67,3 +67,34 @@ def bucket_of(c: Column | str, dtype: DataType, width: int) -> Column:
     if isinstance(dtype, (TimestampType, TimestampNTZType)):
         return F.floor(time_units(c, dtype) / F.lit(int(width) * 1_000_000))
     return F.floor(_col(c).cast("long") / F.lit(int(width)))
+
+
+# Text forms of an instant accepted from producers (UTC, optional millis).
+TIME_TEXT_FORMATS = (
+    "yyyy-MM-dd HH:mm:ss.SSSX",
+    "yyyy-MM-dd'T'HH:mm:ss.SSSX",
+    "yyyy-MM-dd HH:mm:ssX",
+    "yyyy-MM-dd'T'HH:mm:ssX",
+)
+
+
+def time_from_text(text: Column | str, *, epoch_unit: str | None = None) -> Column:
+    """Instant from producer text: ``2026-03-02 10:00:01.123Z`` or the ISO form
+    with ``T``; null for anything else (never fails).
+
+    A bare number is an instant only with an explicit ``epoch_unit``
+    (``"ms"`` or ``"s"``); without one it gives null, since a number alone
+    does not say its unit.
+    """
+    t = F.btrim(_col(text))
+    parsed = F.coalesce(*[F.try_to_timestamp(t, F.lit(fmt)) for fmt in TIME_TEXT_FORMATS])
+    if epoch_unit is None:
+        return parsed
+    number = F.when(t.rlike(r"\A[0-9]{1,15}\z"), t.try_cast("long"))
+    if epoch_unit == "ms":
+        epoch = F.timestamp_millis(number)
+    elif epoch_unit == "s":
+        epoch = F.timestamp_seconds(number)
+    else:
+        raise ValueError("epoch_unit must be 'ms' or 's'")
+    return F.coalesce(parsed, epoch)

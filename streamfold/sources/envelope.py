@@ -14,6 +14,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamfold.functions.scalars import time_from_text
+
 # Record schemas of the JSON topics: (field, Spark type) in declaration order.
 PURCHASE_FIELDS = (("userId", "bigint"), ("productId", "bigint"), ("amount", "double"))
 PRODUCT_FIELDS = (("id", "bigint"), ("name", "string"), ("price", "int"))
@@ -86,6 +88,10 @@ def decode_records(df: DataFrame, fields: Sequence[tuple[str, str]], value: str
     fields are ignored; a number sent as numeric text converts.  A missing
     field, JSON null or text that does not convert gives null.
 
+    Time fields: ``timestamp`` takes the text forms of
+    ``functions.scalars.time_from_text``; ``timestamp_ms`` / ``timestamp_s``
+    also take a bare epoch number in that unit.
+
     ``_status``: ``null_value`` (a tombstone), ``not_object``,
     ``missing_field``, ``bad_field`` (present but not convertible) or
     ``ok``, the first that applies.  Fields are first read as raw JSON text
@@ -105,7 +111,14 @@ def decode_records(df: DataFrame, fields: Sequence[tuple[str, str]], value: str
     typed = {}
     for n, t in fields:
         text = F.col(f"_raw.`{n}`")
-        typed[n] = text if t == "string" else text.try_cast(t)
+        if t == "string":
+            typed[n] = text
+        elif t == "timestamp":
+            typed[n] = time_from_text(text)
+        elif t in ("timestamp_ms", "timestamp_s"):
+            typed[n] = time_from_text(text, epoch_unit=t.split("_")[1])
+        else:
+            typed[n] = text.try_cast(t)
     missing = F.lit(False)
     bad = F.lit(False)
     for n in names:

@@ -172,3 +172,20 @@ def test_declared_table(spark):
     strict, _ = declare_table(df, fields, not_null=["name"], on_error="fail")
     with _pytest.raises(Exception, match="rejected message"):
         strict.collect()
+
+
+def test_decode_time_fields(spark):
+    import datetime as dt
+
+    # Values made up for the test.
+    values = [
+        '{"at": "2026-03-02 10:00:01.123Z", "ms": 1772445601123}',
+        '{"at": "2026-03-02T10:00:01.123Z", "ms": "1772445601123"}',
+        '{"at": 1772445601123, "ms": "soon"}',
+    ]
+    df = spark.createDataFrame([(v,) for v in values], "value string")
+    got = decode_records(df, (("at", "timestamp"), ("ms", "timestamp_ms"))).collect()
+    at = dt.datetime(2026, 3, 2, 10, 0, 1, 123000)
+    assert [(r["_status"], r["at"], r["ms"]) for r in got] == [
+        ("ok", at, at), ("ok", at, at), ("bad_field", None, None),
+    ]

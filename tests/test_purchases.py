@@ -74,3 +74,19 @@ def test_keyed_changes_match_replay(spark, request, which):
     want = sorted(_replay_keyed_changes(rows), key=repr)
     got = sorted((tuple(r) for r in pu.keyed_quantity_changes(spark, data_dir).collect()), key=repr)
     assert got == want
+
+
+def test_time_from_text(spark):
+    import datetime as dt
+
+    from streamfold.functions.scalars import time_from_text
+
+    # Producer time texts made up for the test.
+    texts = ["2026-03-02 10:00:01.123Z", "2026-03-02T10:00:01.123Z", "2026-03-02 10:00:01Z", "1772445601123", "", None,
+             "yesterday"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    plain = [r[0] for r in df.select(time_from_text("t")).collect()]
+    with_ms = [r[0] for r in df.select(time_from_text("t", epoch_unit="ms")).collect()]
+    at = dt.datetime(2026, 3, 2, 10, 0, 1, 123000)
+    assert plain == [at, at, at.replace(microsecond=0), None, None, None, None]
+    assert with_ms[3] == dt.datetime(2026, 3, 2, 10, 0, 1, 123000)
