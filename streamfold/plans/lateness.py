@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamfold.functions.scalars import time_from_text
 from streamfold.operators.prefix import auto_time_bucket, running_totals
 from streamfold.operators.stats import exact_percentiles
 from streamfold.session import use_utc
@@ -177,3 +178,39 @@ m AS (SELECT *, max(event_ms) OVER (PARTITION BY table_name ORDER BY ingest_time
       FROM e)
 SELECT table_name, count(*) AS messages, count(*) FILTER (WHERE event_ms < wm) AS late_rows
 FROM m WHERE event_ms IS NOT NULL GROUP BY 1"""
+
+
+# Topics whose producer writes its own clock as text, and that text's column.
+PRODUCER_TIME_TEXT = {"currency_rates": "update_time", "currency_orders": "order_time"}
+
+
+def producer_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How usable the producers' own clock text is, per topic.
+
+    Per topic (messages once each): ``messages``; ``text_form`` (parsed as
+    ``yyyy-MM-dd HH:mm:ss[.SSS]Z`` or its ISO form), ``epoch_form`` (a bare
+    epoch-millisecond number), ``unusable`` (empty, null or other text); and,
+    over the parsed ones, ``max_skew_ms``: the largest distance between the
+    producer clock and the event time ``proctime``.
+    """
+    use_utc(spark)
+    parts = []
+    for name, column in PRODUCER_TIME_TEXT.items():
+        df = read_topic(spark, data_dir, name).select(
+            F.lit(name).alias("table_name"), "msg_id", F.col(column).alias("text"), "proctime"
+        )
+        parts.append(df)
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    rows = rows.dropDuplicates(["table_name", "msg_id"])
+    as_text = time_from_text("text")
+    as_any = time_from_text("text", epoch_unit="ms")
+    skew = F.abs(F.unix_millis(as_any) - F.unix_millis("proctime"))
+    return rows.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(as_text).alias("text_form"),
+        (F.count(as_any) - F.count(as_text)).alias("epoch_form"),
+        (F.count(F.lit(1)) - F.count(as_any)).alias("unusable"),
+        F.max(skew).alias("max_skew_ms"),
+    )

@@ -66,3 +66,40 @@ def test_dedup_merge_is_idempotent(spark, sf001, tmp_path):
     cur.merge_new_messages(spark, second, target)
     table = cur.merge_new_messages(spark, orders, target)
     assert_same_rows(table.select(*cur.ORDER_LOG_COLUMNS), cur.ORDER_LOG_DEDUP_SQL, sf001)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_producer_time_report(spark, request, which):
+    import datetime as dt
+
+    data_dir = request.getfixturevalue(which)
+
+    def parse(text):
+        if text is None:
+            return None, None
+        t = text.strip()
+        for fmt in ("%Y-%m-%d %H:%M:%S.%fZ", "%Y-%m-%dT%H:%M:%S.%fZ", "%Y-%m-%d %H:%M:%SZ", "%Y-%m-%dT%H:%M:%SZ"):
+            try:
+                return dt.datetime.strptime(t, fmt), "text"
+            except ValueError:
+                pass
+        if t.isdigit() and t.isascii() and len(t) <= 15:
+            return dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=int(t)), "epoch"
+        return None, None
+
+    got = {r["table_name"]: r.asDict() for r in lat.producer_time_report(spark, data_dir).collect()}
+    for table, column in lat.PRODUCER_TIME_TEXT.items():
+        rows = duck_rows(
+            f"SELECT DISTINCT msg_id, {column}, proctime FROM {table}", data_dir
+        )
+        kinds = {"text": 0, "epoch": 0, None: 0}
+        skews = []
+        for _, text, proctime in rows:
+            at, kind = parse(text)
+            kinds[kind] += 1
+            if at is not None and proctime is not None:
+                skews.append(abs((at - proctime).total_seconds() * 1000))
+        row = got[table]
+        assert (row["messages"], row["text_form"], row["epoch_form"], row["unusable"]) == (
+            len(rows), kinds["text"], kinds["epoch"], kinds[None])
+        assert row["max_skew_ms"] == (round(max(skews)) if skews else None)
