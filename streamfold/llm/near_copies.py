@@ -204,7 +204,8 @@ def near_copies(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     shares = met.groupBy("hub").agg(F.ceil(F.count("*") / HUB_TEXTS).cast("int").alias("shares"))
     members = met.join(shares, "hub").select("hub", F.pmod(F.xxhash64("doc_id"), "shares").cast("int").alias("share"), "doc_id", F.lit(1).alias("place"))
     leads = shares.select("hub", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.col("hub").alias("doc_id"), F.lit(0).alias("place"))
-    sent = known.join(members.union(leads), "doc_id").repartition("hub", "share").sortWithinPartitions("hub", "share", "place", "doc_id")
+    # The texts are shuffled at every size: whether the few that meet would fit a broadcast depends on the corpus.
+    sent = known.join(members.union(leads).hint("merge"), "doc_id").repartition("hub", "share").sortWithinPartitions("hub", "share", "place", "doc_id")
     links = sent.select("hub", "share", "doc_id", "text").mapInArrow(_compare(weights, threshold), "a long, b long")
     classes = components(links, "copies-links").withColumnRenamed("id", "first")
 
