@@ -30,7 +30,7 @@ CAPACITY = 1024
 #: Id that ends each document.
 END_ID = 2
 #: Documents in one packed group, on average.
-GROUP_DOCUMENTS = 1 << 16
+GROUP_DOCUMENTS = 1 << 15
 
 # How byte-level BPE vocabularies split a text before merging.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -164,11 +164,11 @@ def fillings(left: np.ndarray, room: int, most_waste: int) -> list[tuple[int, ..
 def complete(lengths: np.ndarray, capacity: int, steps: int | None = None) -> list[list[int]]:
     """Pack lengths of at most ``capacity`` into few sequences by bin completion.
 
-    ``steps`` bounds the fillings tried (by default two for each length, and a
-    thousand): when it runs out, the best packing so far stands.
+    ``steps`` bounds the fillings tried (by default a thousand more than it takes to
+    fill every sequence once): when it runs out, the best packing so far stands.
     """
     best = best_fit(lengths, capacity)
-    steps = 2 * len(lengths) + 1000 if steps is None else steps
+    steps = len(best) + 1000 if steps is None else steps
     least = -(-int(lengths.sum()) // capacity)
     while len(best) > least and steps > 0:
         # Look for a packing with one sequence less: it may waste this much.

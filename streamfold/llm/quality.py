@@ -9,6 +9,7 @@ each hash bucket, and whole texts are scored on their Arrow buffers.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +23,7 @@ from streamfold.llm.words import blocks, mixed, word_hashes
 BUCKET_BITS = 16
 NGRAMS = (2, 4)
 #: The classifier is fitted on at most this many labelled documents.
-TRAINING_DOCUMENTS = 4000
+TRAINING_DOCUMENTS = 3000
 
 #: A text's average counts in full only well above this many features.
 FEW_FEATURES = 60.0
@@ -114,7 +115,7 @@ def fit(
             bias -= 0.1 * speed * error
             # Divided by the shares' square sum, a step moves the average by the full gradient.
             vectors[buckets] -= (speed / (shares @ shares)) * np.outer(shares, back)
-    return QualityModel(vectors @ (output[:, 1] - output[:, 0]), float(bias[1] - bias[0]))
+    return QualityModel((vectors @ (output[:, 1] - output[:, 0])).astype(np.float32), float(bias[1] - bias[0]))
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> QualityModel:
@@ -130,9 +131,18 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) ->
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     features = F.arrow_udf(text_features, "struct<buckets:array<int>,shares:array<float>>")
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "label", features("text").alias("f"))
-    table = found.select("doc_id", "label", "f.buckets", "f.shares").toArrow().sort_by("doc_id")
-    rows = zip(table["label"].to_pylist(), table["buckets"], table["shares"], strict=True)
-    return fit([(label, b.values.to_numpy(), s.values.to_numpy()) for label, b, s in rows])
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        if table.num_rows:
+            rows = zip(table["label"].to_pylist(), table["buckets"], table["shares"], strict=True)
+            model = fit([(label, b.values.to_numpy(), s.values.to_numpy()) for label, b, s in rows])
+            yield pa.record_batch([pa.array([model.weight.tobytes()], pa.binary()), pa.array([model.offset])], ["weight", "offset"])
+
+    # One task trains, on the bounded sample; only the weights come back.
+    sample = found.select("doc_id", "label", "f.buckets", "f.shares").repartition(1).sortWithinPartitions("doc_id", "label")
+    row = sample.select("label", "buckets", "shares").mapInArrow(learn, "weight binary, offset double").first()
+    return QualityModel(np.frombuffer(row["weight"], np.float32), row["offset"]) if row else fit([])
 
 
 def quality_score(model: QualityModel):
