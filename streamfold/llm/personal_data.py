@@ -127,12 +127,16 @@ def _traits(codes: np.ndarray) -> np.ndarray:
 
 def accepted_codes(codes: np.ndarray, counts: np.ndarray, steps: int = 400) -> np.ndarray:
     """For every code whether the span classifier takes it for a secret: a logistic
-    regression on traits, trained on the labels that the votes imply."""
+    regression on traits, trained on the labels that the votes imply.
+
+    A tenth of the weight lies evenly on all codes, labelled by the majority of their
+    votes, which settles traits that the corpus doesn't show."""
     every = np.arange(FORMS * VOTES**LABELERS)
-    if not len(codes):
-        return (_votes(every) - 1).sum(axis=1) > 1
-    _, chance = reliabilities(codes, counts)
-    traits, share = _traits(codes), counts / counts.sum()
+    chance, share = 1 / (1 + np.exp(-2.0 * (_votes(every) - 1).sum(axis=1))), np.full(len(every), 0.1 / len(every))
+    if len(codes):
+        chance = np.r_[reliabilities(codes, counts)[1], chance]
+        share = np.r_[0.9 * counts / counts.sum(), share]
+    traits = _traits(np.r_[codes, every])
     weight, offset = np.zeros(traits.shape[1]), 0.0
     for _ in range(steps):
         error = (1 / (1 + np.exp(-(traits @ weight + offset))) - chance) * share
