@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from streamfold.plans import blogs, currency, lateness, messages, persons, purchases, site
+from streamfold.plans import blogs, currency, keys, lateness, messages, persons, purchases, site
 
-JOB_MODULES = (currency, persons, site, blogs, purchases, messages, lateness)
+JOB_MODULES = (currency, persons, site, blogs, purchases, messages, lateness, keys)
 
 
 def jobs() -> dict:

@@ -24,7 +24,7 @@ from streamfold.operators.asof import asof_join, latest_per_time, snapshot_at, v
 from streamfold.operators.changelog import current_row_changelog
 from streamfold.operators.prefix import auto_time_bucket
 from streamfold.operators.stats import approx_percentiles
-from streamfold.session import scratch_path, use_utc
+from streamfold.session import file_system, scratch_path, use_utc
 from streamfold.sources.topics import ARRIVAL, distinct_messages, read_topic, split_not_null
 
 RATES = "currency_rates"
@@ -492,12 +492,9 @@ def merge_new_messages(spark: SparkSession, batch: DataFrame, target: str, key:
     is.  The write is one Spark job: it commits all its files or none.
     """
     fresh = distinct_messages(batch, key)
-    try:
-        stored = spark.read.parquet(target).select(key)
-    except Exception:  # no table yet: the first batch creates it
-        stored = None
-    if stored is not None:
-        fresh = fresh.join(stored, key, "left_anti")
+    fs, stored = file_system(spark, target)
+    if fs.exists(stored):  # otherwise the first batch creates it
+        fresh = fresh.join(spark.read.parquet(target).select(key), key, "left_anti")
     fresh.write.mode("append").parquet(target)
     return spark.read.parquet(target)
 

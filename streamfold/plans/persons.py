@@ -195,18 +195,36 @@ def window_join_projected(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select(F.col("t_name").alias("name"), "accountName", "amount", "transactionType")
 
 
+def _window_sums(spark: SparkSession, data_dir: str, size_seconds: float, by: list[str]) -> DataFrame:
+    """Pairs and their amounts of the broker-time window join per name, window and
+    profile columns ``by``: the product of both sides' sums."""
+    profiles, transactions = _inputs(spark, data_dir)
+    keyed = lambda df: distinct_messages(df).where(F.col("name").isNotNull() & F.col("ingest_time").isNotNull()).withColumn(
+        "_window", window_number("ingest_time", size_seconds)
+    )
+    people = keyed(profiles).groupBy("name", "_window", *by).agg(F.count(F.lit(1)).alias("people"))
+    spent = keyed(transactions).groupBy("name", "_window").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+    return people.join(spent, ["name", "_window"]).select(
+        "name",
+        *by,
+        (F.col("people") * F.col("n")).alias("pairs"),
+        (F.col("people") * F.col("amount")).alias("amount_total"),
+    )
+
+
 def window_join_amount_per_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total amount per name over the rows of the 5 s projected window join."""
-    return window_join_projected(spark, data_dir).groupBy("name").agg(F.sum("amount").alias("total"))
+    """Total amount per name over the rows of the 5 s projected window join.
+
+    Pairs are not formed: a window's amounts count once for each profile in it."""
+    sums = _window_sums(spark, data_dir, PROJECTED_WINDOW_SECONDS, [])
+    return sums.groupBy("name").agg(F.sum("amount_total").alias("total"))
 
 
 def window_join_amount_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs and amount per job title over the 20 s broker-time window join."""
-    return (
-        person_transaction_window_join(spark, data_dir)
-        .groupBy("jobTitle")
-        .agg(F.count(F.lit(1)).alias("pairs"), F.sum("amount").alias("amount_total"))
-    )
+    """Pairs and amount per job title over the 20 s broker-time window join,
+    from sums per window instead of pairs."""
+    sums = _window_sums(spark, data_dir, BROKER_WINDOW_SECONDS, ["jobTitle"])
+    return sums.groupBy("jobTitle").agg(F.sum("pairs").alias("pairs"), F.sum("amount_total").alias("amount_total"))
 
 
 def window_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,7 +314,9 @@ def payload_time_rows(
     )
     delay_us = int(delay_seconds * 1_000_000)
     size_us = int(size_seconds * 1_000_000)
-    watermark_us = F.least(F.unix_micros("_max_p"), F.unix_micros("_max_t")) - F.lit(delay_us)
+    # There is no watermark until both topics have an earlier row with a time.
+    both_seen = F.col("_max_p").isNotNull() & F.col("_max_t").isNotNull()
+    watermark_us = F.when(both_seen, F.least(F.unix_micros("_max_p"), F.unix_micros("_max_t")) - F.lit(delay_us))
     window = window_number("event_time", size_seconds)
     window_end_us = (window + F.lit(1)) * F.lit(size_us)
     late = F.coalesce(window_end_us <= watermark_us, F.lit(False))
@@ -443,9 +463,10 @@ marked AS (
   FROM rows
   WINDOW w AS (ORDER BY ingest_time, msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
 judged AS (
-  SELECT *, epoch_us(et) // 20000000 AS win, least(mp, mt) - 20000000 AS wm,
-         coalesce((epoch_us(et) // 20000000 + 1) * 20000000 <= least(mp, mt) - 20000000, false) AS late
-  FROM marked WHERE et IS NOT NULL)"""
+  SELECT *, coalesce((win + 1) * 20000000 <= wm, false) AS late
+  FROM (SELECT *, epoch_us(et) // 20000000 AS win,
+               CASE WHEN mp IS NOT NULL AND mt IS NOT NULL THEN least(mp, mt) - 20000000 END AS wm
+        FROM marked WHERE et IS NOT NULL))"""
 
 PAYLOAD_TIME_WINDOW_JOIN_SQL = f"""
 WITH {_PAYLOAD_MARKED}

@@ -35,12 +35,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="streamfold-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     return root
 
 
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of ``path``, and the path as that system takes it."""
+    stored = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return stored.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), stored
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the checkpoint root for one run of a job."""
     root = checkpoint_root(spark).rstrip("/")

@@ -49,6 +49,13 @@ def kafka_start_options(mode: str, topic: str, committed: Mapping[int, int] | No
     raise ValueError("mode must be earliest, latest or committed")
 
 
+# White space as JSON has it around one object.
+_OBJECT = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
+# Casts also take "12.5d", "NaN" and "Infinity" for numbers; messages may not.
+_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+_NUMERIC = ("byte", "tinyint", "short", "smallint", "int", "integer", "long", "bigint", "float", "double")
+
+
 def topics(raw: DataFrame, names: Sequence[str]) -> DataFrame:
     """Rows of the listed topics (one read of the log, filtered by Spark)."""
     return raw.where(F.col("topic").isin(list(names)))
@@ -84,7 +91,7 @@ def decode_records(df: DataFrame, fields: Sequence[tuple[str, str]], value: str
     """Decode JSON text by a record schema, never failing on bad input.
 
     Adds ``_status`` and one column per field.  A value must be one JSON
-    object; field names match exactly (another case does not match); extra
+    object with at most white space around it; field names match exactly (another case does not match); extra
     fields are ignored; a number sent as numeric text converts.  A missing
     field, JSON null or text that does not convert gives null.
 
@@ -99,14 +106,21 @@ def decode_records(df: DataFrame, fields: Sequence[tuple[str, str]], value: str
     while ``"abc"`` becomes null instead of an error.
     """
     names = [n for n, _ in fields]
-    raw_schema = ", ".join(f"`{n}` STRING" for n in names)
-    parsed = F.struct(
-        F.json_object_keys(F.col(value)).alias("_keys"), F.from_json(F.col(value), raw_schema).alias("_raw")
+    raw_fields = ", ".join(f"`{n}`: string" for n in names)
+    # A reader of single objects stops after the first one.  Read as the only
+    # element of a list, text after the object is an error.
+    listed = F.from_json(
+        F.concat(F.lit("["), F.col(value), F.lit("]")),
+        f"array<struct<{raw_fields}>>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
+    parsed = F.struct(F.json_object_keys(F.col(value)).alias("_names"), listed.alias("_rows"))
     # Parse each value once: the parse feeds a generator, and Catalyst does
     # not copy a generator's input into the filters and projections above
     # it (it would, for a plain projection, once per field a filter uses).
     d = df.select("*", F.inline(F.array(parsed)))
+    one_object = (F.size("_rows") == 1) & F.col(value).rlike(_OBJECT)
+    d = d.withColumn("_keys", F.when(one_object, F.col("_names"))).withColumn("_raw", F.get("_rows", F.lit(0)))
     present = {n: F.array_contains(F.col("_keys"), n) for n in names}
     typed = {}
     for n, t in fields:
@@ -118,7 +132,7 @@ def decode_records(df: DataFrame, fields: Sequence[tuple[str, str]], value: str
         elif t in ("timestamp_ms", "timestamp_s"):
             typed[n] = time_from_text(text, epoch_unit=t.split("_")[1])
         else:
-            typed[n] = text.try_cast(t)
+            typed[n] = F.when(text.rlike(_NUMBER), text.try_cast(t)) if t in _NUMERIC else text.try_cast(t)
     missing = F.lit(False)
     bad = F.lit(False)
     for n in names:

@@ -68,12 +68,11 @@ def pageviews_with_every_user_stream(views: DataFrame, users: DataFrame, salts:
 def quantity_updates(purchases: DataFrame) -> DataFrame:
     """Running total quantity per item type over the plain log (update mode).
 
-    Copies of a message are dropped within a day of arrival; the columns are
-    named by position, as the job declares them.
+    Copies of a message are dropped however late they come, so ids stay in the
+    state; the columns are named by position, as the job declares them.
     """
     named = (
-        purchases.withWatermark("ingest_time", "1 day")
-        .dropDuplicatesWithinWatermark(["msg_id"])
+        purchases.dropDuplicates(["msg_id"])
         .where(~F.col("tombstone"))
         .select(*POSITIONAL_NAMES)
         .toDF(*POSITIONAL_NAMES)
@@ -251,7 +250,6 @@ def offsets_read(raw: DataFrame, topic: str) -> DataFrame:
     """Records of one topic from a raw-log stream, each (partition, offset) once."""
     return (
         raw.where(F.col("topic") == topic)
-        .withWatermark("record_time", "1 day")
-        .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"])
+        .dropDuplicates(["kafka_partition", "kafka_offset"])
         .select("kafka_partition", "kafka_offset", "record_key", "value")
     )

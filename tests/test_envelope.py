@@ -6,7 +6,7 @@ import datetime as dt
 import json
 
 from streamfold.plans import messages
-from streamfold.sources.envelope import kafka_envelope, kafka_start_options
+from streamfold.sources.envelope import decode_records, kafka_envelope, kafka_start_options
 
 
 def test_kafka_rows_become_envelopes(spark):
@@ -31,3 +31,25 @@ def test_start_options():
     assert kafka_start_options("latest", "purchases") == {"startingOffsets": "latest"}
     committed = kafka_start_options("committed", "purchases", {0: 5, 3: 9})
     assert json.loads(committed["startingOffsets"]) == {"purchases": {"0": 5, "3": 9}}
+
+
+def test_only_one_whole_object_decodes(spark):
+    # Malformed messages, made up for the test.
+    values = {
+        '{"a": 1} xyz': "not_object",
+        '{"a": 1} {"a": 2}': "not_object",
+        '{"a": 1}, {"a": 2}': "not_object",
+        '{"a": 1}]': "not_object",
+        "{'a': 1}": "not_object",
+        '[{"a": 1}]': "not_object",
+        '{"a": "12.5d"}': "bad_field",
+        '{"a": "NaN"}': "bad_field",
+        '{"a": "Infinity"}': "bad_field",
+        ' {"a": "12.5"}\n': "ok",
+        '{"a": -1e2}': "ok",
+        '{"b": 1}': "missing_field",
+    }
+    df = spark.createDataFrame([(v,) for v in values], "value string")
+    got = {r["value"]: (r["_status"], r["a"]) for r in decode_records(df, [("a", "double")]).collect()}
+    assert {v: s for v, (s, _) in got.items()} == values
+    assert got[' {"a": "12.5"}\n'][1] == 12.5 and got['{"a": "NaN"}'][1] is None

@@ -8,17 +8,15 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from streamfold.operators.window_join import window_join
-from streamfold.sources.generate import (
-    ACCOUNTS,
-    JOB_TITLES,
-    NAMES,
-    generate,
-    generate_stream,
-    person_record,
-    transaction_record,
-)
+from streamfold.sources import generate as records
+from streamfold.sources.generate import generate, generate_stream
 from streamfold.streaming import jobs
 
+# Values made up for the test.
+NAMES, JOB_TITLES, ACCOUNTS = ("ada", "ben", "cyd"), ("cook", "pilot"), ("daily", "savings", "loan")
+person_record = records.person_record(NAMES, JOB_TITLES)
+transaction_record = records.transaction_record(NAMES, ACCOUNTS)
+
 
 def test_same_rows_whatever_the_partitioning(spark):
     a = generate(spark, 5000, transaction_record, seed=7, partitions=3).collect()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from streamfold.plans import persons as per
@@ -29,3 +31,18 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, data_dir), sql, data_dir)
+
+
+def test_no_watermark_until_both_topics_have_a_row(spark):
+    # Two early profiles far ahead in event time; no transaction has come yet.
+    at = lambda s: dt.datetime(2026, 3, 2, 10, 0, 0) + dt.timedelta(seconds=s)
+    profiles = spark.createDataFrame(
+        [(1, at(0), "ada", "cook", at(600)), (2, at(1), "ada", "pilot", at(0))],
+        "msg_id long, ingest_time timestamp, name string, jobTitle string, pProctime timestamp",
+    )
+    transactions = spark.createDataFrame(
+        [(3, at(2), "ada", "daily", 1.0, "debit", at(500)), (4, at(3), "ada", "daily", 1.0, "debit", at(0))],
+        "msg_id long, ingest_time timestamp, name string, accountName string, amount double, transactionType string, piProctime timestamp",
+    )
+    late = {r["msg_id"]: r["late"] for r in per.payload_time_rows(profiles, transactions).collect()}
+    assert late == {1: False, 2: False, 3: False, 4: True}
