@@ -98,12 +98,12 @@ def _votes(codes: np.ndarray) -> np.ndarray:
 def reliabilities(codes: np.ndarray, counts: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
     """Expectation maximisation over the votes: the chance of each vote of each
     labeler given the truth ``[labeler, truth, vote]``, and each code's chance to be
-    a secret.  It starts from the votes' majority; no vote says nothing."""
+    a secret.  It starts from the votes' majority.  No vote says nothing, and neither
+    does the share of secrets in the corpus: a span needs votes of its own."""
     votes = _votes(codes)
     chance = 1 / (1 + np.exp(-2.0 * (votes - 1).sum(axis=1)))
     for _ in range(rounds):
         weight = np.stack([(1 - chance) * counts, chance * counts])
-        prior = (weight.sum(axis=1) + 1) / (counts.sum() + 2)
         table = np.ones((LABELERS, 2, VOTES))
         for k in range(LABELERS):
             for truth in (0, 1):
@@ -113,7 +113,7 @@ def reliabilities(codes: np.ndarray, counts: np.ndarray, rounds: int = 30) -> tu
         table[:, :, 1] = 0
         table /= table.sum(axis=2, keepdims=True)
         table[:, :, 1] = 1
-        logs = np.log(prior)[None, :] + sum(np.log(table[k][:, votes[:, k]]).T for k in range(LABELERS))
+        logs = sum(np.log(table[k][:, votes[:, k]]).T for k in range(LABELERS))
         chance = 1 / (1 + np.exp(np.clip(logs[:, 0] - logs[:, 1], -50, 50)))
     return table, chance
 
@@ -125,7 +125,7 @@ def _traits(codes: np.ndarray) -> np.ndarray:
     return np.hstack([np.eye(n)[x] for x, n in parts])
 
 
-def accepted_codes(codes: np.ndarray, counts: np.ndarray, steps: int = 400) -> np.ndarray:
+def accepted_codes(codes: np.ndarray, counts: np.ndarray, steps: int = 3000) -> np.ndarray:
     """For every code whether the span classifier takes it for a secret: a logistic
     regression on traits, trained on the labels that the votes imply.
 
