@@ -81,7 +81,7 @@ def secret_candidates(text: str) -> list[tuple[int, int, int]]:
         by_form = 2 if _KEY_FORM.fullmatch(word) else 1
         by_word = 2 if _CREDENTIAL.search(before) else 1
         by_context = 2 if re.search(r"[=:]\s?[\"']?$", before) else 0 if re.search(r"[@./]$", before) or next_ in "@/" and next_ else 1
-        by_mixture = 2 if changes >= 0.15 else 0
+        by_mixture = 2 if changes >= 0.15 else 1 if changes >= 0.05 else 0
         alphabet = 0 if re.fullmatch("[0-9a-f]+", word) else 1 if re.fullmatch("[0-9A-Z]+", word) else 2 if word.isalnum() else 3
         form = (alphabet * 3 + min(2, len(word) // 16 - 1)) * 3 + min(2, int(changes * 8))
         code = form
@@ -98,12 +98,14 @@ def _votes(codes: np.ndarray) -> np.ndarray:
 def reliabilities(codes: np.ndarray, counts: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
     """Expectation maximisation over the votes: the chance of each vote of each
     labeler given the truth ``[labeler, truth, vote]``, and each code's chance to be
-    a secret.  It starts from the votes' majority.  No vote says nothing, and neither
-    does the share of secrets in the corpus: a span needs votes of its own."""
+    a secret.  It starts from the votes' majority.  No vote says nothing.  The
+    chance returned leaves out the share of secrets in the corpus: a span needs votes
+    of its own."""
     votes = _votes(codes)
     chance = 1 / (1 + np.exp(-2.0 * (votes - 1).sum(axis=1)))
     for _ in range(rounds):
         weight = np.stack([(1 - chance) * counts, chance * counts])
+        prior = (weight.sum(axis=1) + 1) / (counts.sum() + 2)
         table = np.ones((LABELERS, 2, VOTES))
         for k in range(LABELERS):
             for truth in (0, 1):
@@ -114,8 +116,9 @@ def reliabilities(codes: np.ndarray, counts: np.ndarray, rounds: int = 30) -> tu
         table /= table.sum(axis=2, keepdims=True)
         table[:, :, 1] = 1
         logs = sum(np.log(table[k][:, votes[:, k]]).T for k in range(LABELERS))
-        chance = 1 / (1 + np.exp(np.clip(logs[:, 0] - logs[:, 1], -50, 50)))
-    return table, chance
+        against = logs[:, 0] - logs[:, 1]
+        chance = 1 / (1 + np.exp(np.clip(against + np.log(prior[0] / prior[1]), -50, 50)))
+    return table, 1 / (1 + np.exp(np.clip(against, -50, 50)))
 
 
 def _traits(codes: np.ndarray) -> np.ndarray:
