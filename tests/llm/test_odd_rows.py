@@ -89,14 +89,14 @@ def test_odd_pages(spark, tmp_path):
     rows = [(1, "http://a\r\nb%", long_), (2, None, long_), (3, "u", None), (4, "u", "a\r\n\r\nb"), (5, "u", ""), (None, "u", long_), (2, None, long_)]
     pages = spark.createDataFrame([(*r, "x") for r in rows], "page_id long, url string, html string, digest string")
     index = warc.write_archives(pages, f"file://{tmp_path}/archive")
-    got = {(r["page_id"], r["url"], r["record_type"], r["refers_to"], r["payload"] and r["payload"].decode()) for r in warc.read_archives(index, f"file://{tmp_path}/archive").collect()}
+    got = {(r["page_id"], r["url"], r["record_type"], r["refers_to"], None if r["payload"] is None else r["payload"].decode()) for r in warc.read_archives(index, f"file://{tmp_path}/archive").collect()}
     response, revisit = "response", "revisit"
     assert got == {
         (1, "http://a\r\nb%", revisit, 2, None),
         (2, None, response, None, long_),
-        (3, "u", response, None, b"" and "" or got and next(p for i, *_, p in got if i == 3)),
+        (3, "u", response, None, ""),
         (4, "u", response, None, "a\r\n\r\nb"),
-        (5, "u", response, None, next(p for i, *_, p in got if i == 5)),
+        (5, "u", response, None, ""),
         (None, "u", revisit, 2, None),
     }
     some = index.where("url = 'u' and length > 0").orderBy("offset").limit(2)
