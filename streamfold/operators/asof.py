@@ -9,23 +9,21 @@ The *as-of join* gives each probe row the version of its key in force at the
 probe's time: the version with the greatest time at or before it.  Null keys
 and null times never match and versions never expire.
 
-Plan (one large shuffle, skew-safe):
-
-1. Both sides get a time bucket.  Rows are partitioned by ``(key, bucket)``
-   instead of ``key`` alone, so a hot key (one currency holding a third of
-   the orders) is spread over as many tasks as it has buckets.
-2. A small table holds, per ``(key, bucket)``, the newest version in the
-   bucket.  A window over that table (partitioned by key, one row per
-   bucket) carries the newest version of all earlier buckets into each
-   bucket that has probes.  Its size is bounded by distinct (key, bucket)
-   pairs, never by the number of rows.
-3. Versions, carried-in versions and probes are unioned and sorted per
-   ``(key, bucket)`` by ``(time, side, arrival)``; ``last(version,
-   ignorenulls)`` over the running frame gives each probe its version.  The
-   version travels as one struct so a null field is never filled in from an
-   older version.  Re-delivered probe copies are adjacent in that order and
-   are dropped there with ``lag``, so no extra de-duplication shuffle is
-   needed.
+Plan, the same at every input size:
+
+1. Versions and probes of a key meet in one partition, sorted by ``(time, side,
+   arrival)``; ``last(version, ignorenulls)`` over the running frame gives each
+   probe its version.  The version travels as one struct, so a null field is never
+   filled in from an older version.  Re-delivered probe copies are adjacent in
+   that order and are dropped there with ``lag``.
+2. Busy keys (more than ``chunk_rows`` rows, found inside the plan) are cut two ways.
+   Their versions are cut into time slices of about ``chunk_rows``, each led by the
+   newest version of all earlier slices.  The probes of a slice are dealt out in
+   shares by message, each with a copy of the slice's versions, so probes may crowd
+   at one instant; the copies never outnumber the probes.  Re-delivered probes of
+   busy keys are dropped first, combined before the shuffle, so no group of copies
+   is one task.  Without busy keys, adaptive execution leaves two scans and one
+   shuffle.
 """
 
 from __future__ import annotations
@@ -36,16 +34,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from streamfold.functions.scalars import bucket_of
 from streamfold.operators import prefix
-from streamfold.operators.prefix import ONE_BUCKET, auto_bucket_width, collapse_copies
-
-def _null_of(dtype) -> Column:
-    return F.lit(None).cast(dtype)
-
-
-def _order_struct(df: DataFrame, cols: Sequence[str]) -> Column:
-    return F.struct(*[F.col(c) for c in cols]) if cols else F.struct(F.lit(0).alias("_z"))
+from streamfold.operators.prefix import clock, running_totals, with_busy_slices
 
 
 def asof_join(
@@ -58,9 +48,8 @@ def asof_join(
     version_time: str,
     version_order: Sequence[str] = (),
     probe_id: str | None = None,
-    bucket_width: int | None = None,
+    chunk_rows: int | None = None,
     how: str = "inner",
-    _inputs_checked: bool = False,
 ) -> DataFrame:
     """Join each probe row to the version in force at its time.
 
@@ -71,73 +60,49 @@ def asof_join(
     ``version_order`` breaks ties between versions of equal key and time
     (usually the arrival order ``ingest_time, msg_id``; the last wins).
     ``probe_id`` names a probe column identifying a message; re-delivered
-    copies (same id, same values) are emitted once.  ``bucket_width`` is in
-    seconds for timestamp times and in the column's unit for integer times;
-    by default it is sized from the busiest key (``auto_bucket_width``).
+    copies (same id, same values) are emitted once.  ``chunk_rows`` is the number
+    of rows above which a key is cut (``prefix.CHUNK_ROWS`` by default).
     ``how="left"`` keeps unmatched probes with null version columns.
-    Large inputs with many copies of one message are de-duplicated first
-    (``collapse_copies``), so no copy group crowds one task.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    if not _inputs_checked and prefix.heaviest_instant(probe, [probe_key], probe_time) > prefix.TARGET_CHUNK_ROWS:
-        return _asof_by_instants(
-            probe, versions, probe_key=probe_key, version_key=version_key, probe_time=probe_time,
-            version_time=version_time, version_order=version_order, probe_id=probe_id,
-            bucket_width=bucket_width, how=how,
-        )
-    pschema, vschema = probe.schema, versions.schema
     clash = set(probe.columns) & set(versions.columns)
     if clash:
         raise ValueError(f"rename columns present on both sides: {sorted(clash)}")
-    ttype = vschema[version_time].dataType
-    if probe_id and not _inputs_checked:
-        probe = collapse_copies(probe, [probe_id])
-    if version_order and not _inputs_checked:
-        versions = collapse_copies(versions, [version_key, version_time, *version_order])
-    if bucket_width is None:
-        bucket_width = auto_bucket_width(
-            [(versions, [version_key], version_time), (probe, [probe_key], probe_time)],
-            unit_per_second=1 if ttype.typeName().startswith("timestamp") else 1000,
-        )
-
-    vstruct_type = StructType(list(vschema.fields))
-    pstruct_type = StructType(list(pschema.fields))
-    pid_type = pschema[probe_id].dataType if probe_id else "long"
-
+    chunk_rows = chunk_rows or prefix.CHUNK_ROWS
+    time_type = versions.schema[version_time].dataType
+    keyed = F.col(probe_key).isNotNull() & F.col(probe_time).isNotNull()
     v = versions.where(F.col(version_key).isNotNull() & F.col(version_time).isNotNull()).select(
         F.col(version_key).alias("_k"),
-        bucket_of(version_time, ttype, bucket_width).alias("_b"),
-        F.col(version_time).cast(ttype).alias("_t"),
-        F.lit(0).alias("_side"),
-        _order_struct(versions, version_order).alias("_o"),
-        F.lit(None).cast(pid_type).alias("_pid"),
-        F.struct(*[F.col(c) for c in versions.columns]).alias("_v"),
-        _null_of(pstruct_type).alias("_p"),
+        F.col(version_time).alias("_t"),
+        F.struct(F.lit(0).alias("_"), *version_order).alias("_o"),
+        F.struct(*versions.columns).alias("_v"),
     )
-    otype = v.schema["_o"].dataType
-
-    keyed = F.col(probe_key).isNotNull() & F.col(probe_time).isNotNull()
     p = probe.where(keyed).select(
         F.col(probe_key).alias("_k"),
-        bucket_of(probe_time, pschema[probe_time].dataType, bucket_width).alias("_b"),
-        F.col(probe_time).cast(ttype).alias("_t"),
-        F.lit(1).alias("_side"),
-        _null_of(otype).alias("_o"),
-        (F.col(probe_id) if probe_id else F.lit(None).cast("long")).alias("_pid"),
-        _null_of(vstruct_type).alias("_v"),
-        F.struct(*[F.col(c) for c in probe.columns]).alias("_p"),
+        F.col(probe_time).cast(time_type).alias("_t"),
+        (F.col(probe_id) if probe_id else F.xxhash64(*probe.columns)).alias("_pid"),
+        F.struct(*probe.columns).alias("_p"),
     )
-
-    if bucket_width >= ONE_BUCKET:
-        # Every key fits one task: no buckets, nothing to carry in.
-        main = v.unionByName(p)
-    else:
-        main = v.unionByName(_carried_in(v, p, pid_type, pstruct_type)).unionByName(p)
-    w = Window.partitionBy("_k", "_b").orderBy("_t", "_side", "_o", "_pid")
+    busy = F.broadcast(_busy_keys(v, p, chunk_rows))
+    number = F.floor((clock(v, "_t") - F.col("_from")) / F.col("_width"))
+    slice_of = F.greatest(F.lit(0), F.least(number, F.col("_slices") - 1)).alias("_slice")
+    v = v.join(busy, "_k", "left").select(*v.columns, slice_of, "_slices", "_shares")
+    p = p.join(busy, "_k", "left").select(*p.columns, slice_of, F.pmod(F.xxhash64("_pid"), "_shares").alias("_share"))
+    v = v.unionByName(_carried_in(v.where(F.col("_slices") > 1))).withColumn(
+        "_share", F.explode(F.when(F.col("_shares") > 0, F.sequence(F.lit(0), F.col("_shares") - 1)).otherwise(F.array(F.lit(None))))
+    )
+    if probe_id:
+        crowded = p.where(F.col("_share").isNotNull())
+        p = p.where(F.col("_share").isNull()).unionByName(crowded.dropDuplicates(["_pid"]))
+    # Of equal times, versions come before probes.
+    rows = v.drop("_slices", "_shares").withColumn("_side", F.lit(0)).unionByName(
+        p.withColumn("_side", F.lit(1)), allowMissingColumns=True
+    )
+    w = Window.partitionBy("_k", "_slice", "_share").orderBy("_t", "_side", "_o", "_pid")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     joined = (
-        main.withColumn("_m", F.last("_v", ignorenulls=True).over(running))
+        rows.withColumn("_m", F.last("_v", ignorenulls=True).over(running))
         .withColumn("_prev", F.lag("_pid").over(w))
         .where(F.col("_side") == 1)
     )
@@ -146,71 +111,41 @@ def asof_join(
     if how == "inner":
         joined = joined.where(F.col("_m").isNotNull())
     out = joined.select(
-        *[F.col(f"_p.{c}").alias(c) for c in probe.columns],
-        *[F.col(f"_m.{c}").alias(c) for c in versions.columns],
+        *[F.col("_p")[c].alias(c) for c in probe.columns],
+        *[F.col("_m")[c].alias(c) for c in versions.columns],
     )
     if how == "left":
         unkeyed = probe.where(~keyed)
-        if probe_id:
-            unkeyed = unkeyed.dropDuplicates([probe_id])
-        out = out.unionByName(
-            unkeyed.select(
-                *probe.columns,
-                *[_null_of(f.dataType).alias(f.name) for f in vschema.fields],
-            )
-        )
+        out = out.unionByName(unkeyed.dropDuplicates([probe_id]) if probe_id else unkeyed, allowMissingColumns=True)
     return out
 
 
-def _asof_by_instants(probe, versions, *, probe_key, version_key, probe_time, version_time,
-                      version_order, probe_id, bucket_width, how):
-    """As-of join when one (key, instant) holds more probes than a task should.
+def _busy_keys(v: DataFrame, p: DataFrame, chunk_rows: int) -> DataFrame:
+    """Keys with versions and more than ``chunk_rows`` rows: how to cut them.
 
-    Probes at the same key and instant share their version, so the as-of
-    join runs on the distinct (key, instant) pairs (a map-side combined
-    aggregate collapses the crowded instant to one row) and the probes get
-    their version back by an equi-join on (key, instant), which adaptive
-    execution broadcasts or splits when skewed.
+    At most ``rows / chunk_rows`` keys, so the table is small enough to broadcast.
     """
-    instants = probe.select(
-        F.col(probe_key).alias("_ik"), F.col(probe_time).alias("_it")
-    ).where(F.col("_ik").isNotNull() & F.col("_it").isNotNull()).distinct()
-    if version_order:
-        versions = collapse_copies(versions, [version_key, version_time, *version_order])
-    matched = asof_join(
-        instants, versions, probe_key="_ik", version_key=version_key, probe_time="_it",
-        version_time=version_time, version_order=version_order, bucket_width=bucket_width,
-        _inputs_checked=True,
+    log = v.select("_k", clock(v, "_t").alias("_at")).unionByName(p.select("_k"), allowMissingColumns=True)
+    counts = log.groupBy("_k").agg(
+        F.count(F.lit(1)).alias("_n"), F.count("_at").alias("_nv"), F.min("_at").alias("_from"), F.max("_at").alias("_to")
+    )
+    slices = F.ceil(F.greatest("_nv", F.lit(1)) / F.lit(chunk_rows))
+    return counts.where(F.col("_n") > chunk_rows).select(
+        "_k",
+        F.coalesce("_from", F.lit(0)).alias("_from"),
+        F.coalesce((F.col("_to") - F.col("_from") + 1) / slices, F.lit(1.0)).alias("_width"),
+        slices.alias("_slices"),
+        F.ceil(F.greatest(F.col("_n") - F.col("_nv"), F.lit(1)) / slices / F.lit(chunk_rows)).alias("_shares"),
     )
-    once = probe.dropDuplicates([probe_id]) if probe_id else probe
-    cond = (F.col(probe_key) == F.col("_ik")) & (F.col(probe_time) == F.col("_it"))
-    return once.join(matched, cond, "left" if how == "left" else "inner").drop("_ik", "_it")
 
 
-def _carried_in(v: DataFrame, p: DataFrame, pid_type, pstruct_type) -> DataFrame:
-    """For each (key, bucket) holding probes, the newest version of all
-    earlier buckets, as a version row (its time sorts before the bucket)."""
-    newest = v.groupBy("_k", "_b").agg(
-        F.max(F.struct("_t", "_o", "_v")).alias("_last"), F.lit(False).alias("_need")
-    )
-    need = p.select("_k", "_b").distinct().select(
-        "_k", "_b", _null_of(newest.schema["_last"].dataType).alias("_last"), F.lit(True).alias("_need")
-    )
-    earlier = Window.partitionBy("_k").orderBy("_b").rangeBetween(Window.unboundedPreceding, -1)
-    return (
-        newest.unionByName(need)
-        .withColumn("_in", F.last("_last", ignorenulls=True).over(earlier))
-        .where(F.col("_need") & F.col("_in").isNotNull())
-        .select(
-            "_k",
-            "_b",
-            F.col("_in._t").alias("_t"),
-            F.lit(0).alias("_side"),
-            F.col("_in._o").alias("_o"),
-            F.lit(None).cast(pid_type).alias("_pid"),
-            F.col("_in._v").alias("_v"),
-            _null_of(pstruct_type).alias("_p"),
-        )
+def _carried_in(v: DataFrame) -> DataFrame:
+    """The newest version of each slice, as a row of every slice up to the next with versions."""
+    newest = v.groupBy("_k", "_slice", "_slices", "_shares").agg(F.max(F.struct("_t", "_o", "_v")).alias("_last"))
+    until = F.lead("_slice").over(Window.partitionBy("_k").orderBy("_slice"))
+    later = newest.withColumn("_until", F.coalesce(until, F.col("_slices") - 1)).where(F.col("_until") > F.col("_slice"))
+    return later.select(
+        "_k", "_last.*", F.explode(F.sequence(F.col("_slice") + 1, "_until")).alias("_slice"), "_slices", "_shares"
     )
 
 
@@ -241,41 +176,25 @@ def version_ranges(
     key: str,
     time: str,
     order: Sequence[str],
-    bucket_width: int | None = None,
+    chunk_rows: int | None = None,
 ) -> DataFrame:
     """History per key: each version with ``valid_from`` and ``valid_to``.
 
     ``valid_to`` is the next greater time of the same key (null for the
     newest), so per key the intervals ``[valid_from, valid_to)`` tile time
-    without gaps.  The next time is found within ``(key, bucket)`` and, for a
-    bucket's last version, taken from the first version of the key's next
-    non-empty bucket (a window over one row per bucket), so a hot key is not
-    one task.
+    without gaps.  It is the previous row's time when time runs backwards, found in
+    slices of busy keys (``operators.prefix``), so a hot key is not one task.
     """
-    ttype = versions.schema[time].dataType
-    latest = latest_per_time(versions, key, time, order)
-    if bucket_width is None:
-        bucket_width = auto_bucket_width(
-            [(latest, [key], time)], unit_per_second=1 if ttype.typeName().startswith("timestamp") else 1000
-        )
-    payload = [c for c in latest.columns if c not in (key, time)]
-    if bucket_width >= ONE_BUCKET:
-        w1 = Window.partitionBy(key).orderBy(time)
-        return latest.select(
-            key, F.col(time).alias("valid_from"), F.lead(time).over(w1).alias("valid_to"), *payload
-        )
-    latest = latest.withColumn("_b", bucket_of(time, ttype, bucket_width))
-    firsts = latest.groupBy(key, "_b").agg(F.min(time).alias("_first"))
-    following = Window.partitionBy(key).orderBy("_b").rowsBetween(1, 1)
-    nexts = firsts.withColumn("_next_first", F.first("_first").over(following)).select(
-        key, "_b", "_next_first"
-    )
-    w = Window.partitionBy(key, "_b").orderBy(time)
-    return (
-        latest.join(nexts, [key, "_b"])
-        .withColumn("valid_to", F.coalesce(F.lead(time).over(w), F.col("_next_first")))
-        .select(key, F.col(time).alias("valid_from"), "valid_to", *payload)
+    latest = with_busy_slices(latest_per_time(versions, key, time, order), versions, [key], time, chunk_rows)
+    ranges = running_totals(
+        latest,
+        partition_by=[key],
+        order_by=[-clock(latest, time)],
+        bucket=-F.col("_slice"),
+        previous={"valid_to": F.col(time)},
     )
+    payload = [c for c in versions.columns if c not in (key, time)]
+    return ranges.select(key, F.col(time).alias("valid_from"), "valid_to", *payload)
 
 
 def snapshot_at(

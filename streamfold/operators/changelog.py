@@ -3,8 +3,8 @@
 Spark has no row kinds, so a change stream is a table of rows tagged
 ``+I`` (first value of a key), ``-U`` (value withdrawn) and ``+U`` (new
 value), each carrying the id of the message that caused it.  All three
-builders below are running aggregates in arrival order, computed with the
-bucketed prefix of ``operators.prefix`` so that a key holding a large share
+builders below are running aggregates in arrival order (``order``, a timestamp
+first), computed with the sliced prefix of ``operators.prefix`` so that a key holding a large share
 of the log is still split over many tasks.
 """
 
@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamfold.operators.prefix import running_totals
+from streamfold.operators.prefix import running_totals, time_slice, with_busy_slices
 
 
 def running_sum_changelog(
@@ -25,7 +25,6 @@ def running_sum_changelog(
     value: Column,
     id_col: str,
     order: Sequence[str],
-    bucket: Column | None,
 ) -> DataFrame:
     """Changelog of the running sum of ``value`` per ``key``.
 
@@ -40,7 +39,7 @@ def running_sum_changelog(
         d,
         partition_by=[key],
         order_by=list(order),
-        bucket=bucket,
+        bucket=time_slice(order[0]),
         sums={"total": F.col("_x"), "_n": F.lit(1)},
     )
     first = F.col("_n") == 1
@@ -65,7 +64,6 @@ def current_row_changelog(
     value: str,
     id_col: str,
     order: Sequence[str],
-    bucket: Column | None,
 ) -> DataFrame:
     """Changelog of the current ``value`` per ``key``, current = newest ``time``.
 
@@ -83,7 +81,7 @@ def current_row_changelog(
         d,
         partition_by=[key],
         order_by=list(order),
-        bucket=bucket,
+        bucket=time_slice(order[0]),
         maxes={"_before": F.col("_rank")},
         include_current=False,
     )
@@ -112,7 +110,6 @@ def upsert_group_changes(
     deleted: Column,
     id_col: str,
     order: Sequence[str],
-    bucket: Column | None,
 ) -> DataFrame:
     """Change stream of per-group aggregates over an upsert table.
 
@@ -124,7 +121,7 @@ def upsert_group_changes(
     after the message; a replacement moving a key between groups changes
     both.  Output: ``id_col, group, current_rows, total``.
 
-    Two bucketed running passes: the previous row of each key (``lag`` per
+    Two sliced running passes: the previous row of each key (``lag`` per
     key), then running sums of the per-group deltas.
     """
     d = df.select(
@@ -132,14 +129,12 @@ def upsert_group_changes(
         F.col(row_key),
         *[F.col(c) for c in order if c not in (id_col, row_key)],
         F.struct(F.col(group).alias("g"), value.cast("long").alias("x"), deleted.alias("del")).alias("_row"),
-        (bucket if bucket is not None else F.lit(0)).alias("_bucket"),
     )
-    chunks = F.col("_bucket") if bucket is not None else None
     with_prev = running_totals(
-        d,
+        with_busy_slices(d, df, [row_key], order[0]),
         partition_by=[row_key],
         order_by=list(order),
-        bucket=chunks,
+        bucket=F.col("_slice"),
         previous={"_prev": F.col("_row")},
     )
     old_live = F.col("_prev").isNotNull() & ~F.col("_prev.del")
@@ -162,12 +157,11 @@ def upsert_group_changes(
         F.when(new_live & ~same, delta(F.col("_row.g"), F.lit(1), F.coalesce(new_x, F.lit(0)), counted(new_x))),
     )
     exploded = (
-        with_prev.select(id_col, *[c for c in order if c != id_col], "_bucket", F.explode(deltas).alias("_d"))
+        with_prev.select(id_col, *[c for c in order if c != id_col], F.explode(deltas).alias("_d"))
         .where(F.col("_d").isNotNull())
         .select(
             id_col,
             *[c for c in order if c != id_col],
-            "_bucket",
             F.col("_d.g").alias(group),
             F.col("_d.rows").alias("_dr"),
             F.col("_d.x").alias("_dx"),
@@ -178,7 +172,7 @@ def upsert_group_changes(
         exploded,
         partition_by=[group],
         order_by=list(order),
-        bucket=chunks,
+        bucket=time_slice(order[0]),
         sums={"current_rows": F.col("_dr"), "_sx": F.col("_dx"), "_sc": F.col("_dc")},
     )
     total_after = F.when(F.col("_sc") > 0, F.col("_sx"))

@@ -1,19 +1,24 @@
-"""Running aggregates over an ordered log, split into buckets.
+"""Running aggregates over an ordered log, cut into slices of its order.
 
 A running total "per key, in arrival order" is naturally a window
 ``partitionBy(key).orderBy(arrival)``.  That puts every row of a key into
 one task, which fails when a key holds a large share of the log (a dozen
 item types, twenty currencies, one crawler).  Here the order is cut into
-buckets (usually of arrival time):
+slices (usually of arrival time):
 
-1. per (key, bucket) a partial aggregate (map-side combined);
-2. per key, a window over that small table gives each bucket the aggregate
-   of all earlier buckets (the carry-in);
-3. the carry-in is unioned in as a leading row of its (key, bucket), and a
-   window ``partitionBy(key, bucket)`` finishes the running aggregate.
+1. per (key, slice) a partial aggregate (map-side combined);
+2. per key, a window over that small table gives each slice the aggregate
+   of all earlier slices (the carry-in);
+3. the carry-in is unioned in as a leading row of its (key, slice), and a
+   window ``partitionBy(key, slice)`` finishes the running aggregate.
 
 The result equals the single-window form exactly; the largest task holds one
-bucket of one key.  Step 2 handles one row per (key, bucket).
+slice of one key.
+
+Logs with few keys are cut by the clock (``time_slice``).  Logs with very many
+keys, most of them small, are cut only where a key is busy
+(``with_busy_slices``).  Both are part of the plan: nothing is measured before
+it runs, and every input size gets the same plan.
 """
 
 from __future__ import annotations
@@ -23,13 +28,59 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A key with more rows than this is cut into slices of about this many rows.
+CHUNK_ROWS = 1_000_000
+# Width of clock slices.
+SLICE_SECONDS = 60
+
+
+def time_slice(time: str, seconds: int = SLICE_SECONDS) -> Column:
+    """Number of the clock slice holding a timestamp; null times come first."""
+    return F.coalesce(F.floor(F.unix_seconds(time) / F.lit(seconds)), F.lit(-(2**62)))
+
+
+def clock(df: DataFrame, time: str) -> Column:
+    """A timestamp column in microseconds, an integer one as it is."""
+    is_time = df.schema[time].dataType.typeName().startswith("timestamp")
+    return F.unix_micros(F.col(time).cast("timestamp")) if is_time else F.col(time).cast("long")
+
+
+def with_busy_slices(
+    df: DataFrame, log: DataFrame, keys: Sequence[str], time: str, chunk_rows: int | None = None
+) -> DataFrame:
+    """Add ``_slice``: a time slice number for rows of busy keys, null for others.
+
+    A key is busy when ``log`` (which has the columns ``keys`` and ``time``)
+    holds more than ``chunk_rows`` rows of it; its time span is cut evenly into
+    slices of about that many rows.  There are at most ``rows / chunk_rows`` busy
+    keys, so their table is small enough to broadcast whatever the data.  Without
+    busy keys, adaptive execution drops every branch that needs a slice.
+    """
+    chunk = chunk_rows or CHUNK_ROWS
+    names = [f"_busy{i}" for i in range(len(keys))]
+    at = clock(log, time)
+    busy = (
+        log.groupBy(*[F.col(k).alias(n) for k, n in zip(keys, names)])
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(at).alias("_from"), F.max(at).alias("_to"))
+        .where((F.col("_n") > chunk) & F.col("_from").isNotNull())
+        .select(*names, "_from", ((F.col("_to") - F.col("_from") + 1) / F.col("_n") * F.lit(float(chunk))).alias("_width"))
+    )
+    same = F.lit(True)
+    for k, n in zip(keys, names):
+        same = same & F.col(k).eqNullSafe(F.col(n))
+    # Rows without a time sort first, so they belong to the first slice.
+    number = F.floor((F.coalesce(clock(df, time), F.col("_from")) - F.col("_from")) / F.col("_width"))
+    return df.join(F.broadcast(busy), same, "left").select(
+        *df.columns, F.when(F.col("_width").isNotNull(), number).alias("_slice")
+    )
+
 
 def running_totals(
     df: DataFrame,
     *,
     partition_by: Sequence[str],
     order_by: Sequence[str | Column],
-    bucket: Column | None,
+    bucket: Column,
     sums: Mapping[str, Column] | None = None,
     maxes: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
@@ -41,21 +92,15 @@ def running_totals(
     the sum / max over the rows up to and including the current one
     (``include_current=False``: strictly before it; null when there are
     none).  ``previous`` maps output names to expressions whose value on the
-    previous row (null for the first) is wanted.  ``bucket`` must be
-    non-decreasing along ``order_by`` within a partition; ``order_by`` must be
-    a total order for ties to be deterministic.  ``bucket=None`` means the
-    busiest key fits one task: a single window per key, no carry-in.
+    previous row (null for the first) is wanted.  ``bucket`` is the slice number:
+    non-decreasing along ``order_by`` within a partition, or null on all rows of a
+    partition that is not cut.  ``order_by`` must be a total order for ties to be
+    deterministic.
     """
     sums, maxes, previous = dict(sums or {}), dict(maxes or {}), dict(previous or {})
     keys = list(partition_by)
     cols = df.columns
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-
-    if bucket is None:
-        bucket = F.lit(0)
-        single = True
-    else:
-        single = False
     d = df.select(
         *[F.col(c) for c in cols],
         bucket.alias("_bk"),
@@ -65,18 +110,7 @@ def running_totals(
         *[e.alias(f"_p_{n}") for n, e in previous.items()],
         F.struct(*order_cols).alias("_ord"),
     )
-
-    if single:
-        w1 = Window.partitionBy(*keys).orderBy("_ord")
-        frame1 = w1.rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
-        return d.select(
-            *[F.col(c) for c in cols],
-            *[F.sum(f"_s_{n}").over(frame1).alias(n) for n in sums],
-            *[F.max(f"_m_{n}").over(frame1).alias(n) for n in maxes],
-            *[F.lag(f"_p_{n}").over(w1).alias(n) for n in previous],
-        )
-
-    per_bucket = d.groupBy(*keys, "_bk").agg(
+    per_bucket = d.where(F.col("_bk").isNotNull()).groupBy(*keys, "_bk").agg(
         F.lit(0).alias("_dummy"),
         *[F.sum(f"_s_{n}").alias(f"_s_{n}") for n in sums],
         *[F.max(f"_m_{n}").alias(f"_m_{n}") for n in maxes],
@@ -102,146 +136,3 @@ def running_totals(
         *[F.lag(f"_p_{n}").over(w).alias(n) for n in previous],
     )
     return out.where(F.col("_carry") == 0).select(*cols, *sums, *maxes, *previous)
-
-
-# Rows one (key, bucket) chunk should hold at most: one task's worth.
-TARGET_CHUNK_ROWS = 1_000_000
-# Width meaning "no bucketing needed": the busiest key fits one task.
-ONE_BUCKET = 10**12
-# Inputs Spark's optimizer estimates below this size fit one task whatever
-# their key skew, so no statistics job is run for them.
-SMALL_INPUT_BYTES = 64 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Spark's own size estimate of a plan (from file sizes), without a job."""
-    try:
-        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        return int(size if isinstance(size, int) else size.toString())
-    except Exception:  # an estimate is optional; None means "unknown"
-        return None
-
-
-def auto_bucket_width(
-    parts: Sequence[tuple[DataFrame, Sequence[str], str]],
-    *,
-    unit_per_second: int = 1,
-    target_rows: int | None = None,
-    min_width: int = 1,
-) -> int:
-    """Bucket width (in the time column's unit) sized from the data.
-
-    Inputs whose estimated size (Spark's plan statistics, no job) is below
-    ``SMALL_INPUT_BYTES`` need no buckets.  Otherwise the rows of ``parts``
-    (frame, key columns, time column) are counted per key with partial
-    aggregation, and the busiest key's rows and time span decide the width:
-    the busiest key is cut into chunks of about ``target_rows`` rows; a
-    histogram at that width then narrows it where rows come in bursts.  Only
-    small aggregates reach the driver (one row per job), never the data.  A
-    key that holds a third of a 100 TB log then still gives tasks of about
-    ``target_rows`` rows, while a small log gets one bucket per key and the
-    least work.  Rows sharing one instant of one key cannot be split by
-    time; they stay one chunk.
-    """
-    target_rows = target_rows or TARGET_CHUNK_ROWS
-    frames = []
-    for df, keys, time in parts:
-        k = F.concat_ws("\u0001", *[F.col(c).cast("string") for c in keys]) if keys else F.lit("")
-        frames.append(df.select(k.alias("_k"), F.col(time).alias("_t")))
-    rows = frames[0]
-    for f in frames[1:]:
-        rows = rows.unionByName(f)
-    size = estimated_bytes(rows)
-    if size is not None and size <= SMALL_INPUT_BYTES:
-        return ONE_BUCKET
-    t = rows.schema["_t"].dataType
-    clock = F.unix_micros(F.col("_t")) if t.typeName().startswith("timestamp") else F.col("_t").cast("long")
-    per_key = (
-        rows.where(F.col("_t").isNotNull())
-        .groupBy("_k")
-        .agg(F.count(F.lit(1)).alias("n"), (F.max(clock) - F.min(clock)).alias("span"))
-    )
-    top = per_key.agg(F.max(F.struct("n", "span")).alias("top")).collect()[0]["top"]
-    if top is None or top["n"] <= target_rows:
-        return ONE_BUCKET
-    span = top["span"]
-    if t.typeName().startswith("timestamp"):
-        span = span / 1_000_000 * unit_per_second
-    width = max(int(span * target_rows / top["n"]), min_width)
-    # Bursts: rows need not be spread evenly in time.  Measure the fullest
-    # (key, bucket) at this width and narrow it, a few rounds at most.
-    from streamfold.functions.scalars import bucket_of
-
-    for _ in range(3):
-        fullest = (
-            rows.where(F.col("_t").isNotNull())
-            .groupBy("_k", bucket_of(F.col("_t"), t, width).alias("_b"))
-            .agg(F.count(F.lit(1)).alias("n"), (F.max(clock) - F.min(clock)).alias("span"))
-            .agg(F.max(F.struct("n", "span")).alias("top"))
-            .first()["top"]
-        )
-        if fullest is None or fullest["n"] <= 2 * target_rows or width <= min_width:
-            break
-        # Spread the fullest bucket's rows over its own span, not the key's.
-        burst = fullest["span"] / 1_000_000 * unit_per_second if t.typeName().startswith("timestamp") else fullest["span"]
-        width = max(int(min(width, burst) * target_rows / fullest["n"]), min_width)
-    return width
-
-
-def auto_time_bucket(
-    df: DataFrame, keys: Sequence[str], time: str, *, target_rows: int | None = None
-) -> Column | None:
-    """Bucket expression over ``time`` sized so no (key, bucket) chunk exceeds
-    about ``target_rows`` rows (see ``auto_bucket_width``); ``None`` when the
-    busiest key fits one chunk."""
-    from streamfold.functions.scalars import bucket_of
-
-    dtype = df.schema[time].dataType
-    unit = 1 if dtype.typeName().startswith("timestamp") else 1000
-    width = auto_bucket_width([(df, list(keys), time)], unit_per_second=unit, target_rows=target_rows)
-    if width >= ONE_BUCKET:
-        return None
-    return bucket_of(time, dtype, width)
-
-
-def collapse_copies(df: DataFrame, id_cols: Sequence[str], *, target_rows: int | None = None) -> DataFrame:
-    """Drop re-delivered copies up front when they could crowd one task.
-
-    Copies of one message share every value, so they land in the same
-    partition of any later window or join and cannot be split by time.
-    When the input is larger than ``SMALL_INPUT_BYTES``, one statistics job
-    (a row count and a HyperLogLog count of distinct ids, both combined
-    map-side) measures the copies; if they exceed ``target_rows``, the
-    frame is de-duplicated with ``dropDuplicates``, whose map-side combine
-    collapses a copy group before any shuffle.  Otherwise the frame is
-    returned as it is and copies are dropped later in the sorted window.
-    """
-    target_rows = target_rows or TARGET_CHUNK_ROWS
-    size = estimated_bytes(df)
-    if size is not None and size <= SMALL_INPUT_BYTES:
-        return df
-    ids = F.struct(*[F.col(c) for c in id_cols])
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct(ids, 0.01).alias("d")).first()
-    if stats["n"] - stats["d"] * 1.03 > target_rows:
-        return df.dropDuplicates(list(id_cols))
-    return df
-
-
-def heaviest_instant(df: DataFrame, keys: Sequence[str], time: str) -> int:
-    """Rows of the busiest (key, instant) of a large input; 0 for small inputs.
-
-    One grouped count, combined map-side.  Rows sharing a key and an
-    instant cannot be cut by time buckets, so callers switch plans above
-    ``TARGET_CHUNK_ROWS``.
-    """
-    size = estimated_bytes(df)
-    if size is not None and size <= SMALL_INPUT_BYTES:
-        return 0
-    top = (
-        df.where(F.col(time).isNotNull())
-        .groupBy(*keys, time)
-        .count()
-        .agg(F.max("count"))
-        .first()[0]
-    )
-    return int(top or 0)

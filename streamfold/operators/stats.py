@@ -15,11 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamfold.operators import prefix
-from streamfold.operators.prefix import estimated_bytes, running_totals
+from streamfold.operators.prefix import running_totals
 
 DEFAULT_ACCURACY = 10_000
 
@@ -59,7 +58,7 @@ def exact_percentiles(
     *,
     count_as: str | None = None,
     extra: Mapping[str, Callable[[Column, Column], Column]] | None = None,
-    value_bucket_width: int | None | str = "auto",
+    value_bucket_width: int = 1000,
 ) -> DataFrame:
     """Nearest-rank percentiles: the smallest value with at least a share ``q``
     of the group's values at or below it.  ``value`` must be integral.
@@ -67,10 +66,7 @@ def exact_percentiles(
     Values are first counted per (group, value), combined map-side; the
     cumulative count runs over those distinct values in buckets of
     ``value_bucket_width`` values with carry-in (``operators.prefix``), so a
-    group with many distinct values is never one task (``None``: one window
-    per group, for a known small value domain; ``"auto"``: one window when
-    Spark estimates the input under ``SMALL_INPUT_BYTES``, else buckets of
-    1000 values).  ``extra`` maps output names
+    group with many distinct values is never one task.  ``extra`` maps output names
     to aggregates of (value, count) columns computed in the same pass, e.g.
     a maximum or a count above a threshold.
     """
@@ -82,26 +78,15 @@ def exact_percentiles(
         .groupBy(*group, value)
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    width = value_bucket_width
-    if width == "auto":
-        size = estimated_bytes(counted)
-        width = None if size is not None and size <= prefix.SMALL_INPUT_BYTES else 1000
-    if width is None:
-        ordered = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-        whole = Window.partitionBy(*group)
-        ranked = counted.select(
-            "*", F.sum("_c").over(ordered).alias("_cum"), F.sum("_c").over(whole).alias("_n")
-        )
-    else:
-        totals = counted.groupBy(*group).agg(F.sum("_c").alias("_n"))
-        cum = running_totals(
-            counted,
-            partition_by=group,
-            order_by=[value],
-            bucket=F.floor(F.col(value) / F.lit(width)),
-            sums={"_cum": F.col("_c")},
-        )
-        ranked = cum.join(totals, group, "inner") if group else cum.crossJoin(totals)
+    totals = counted.groupBy(*group).agg(F.sum("_c").alias("_n"))
+    cum = running_totals(
+        counted,
+        partition_by=group,
+        order_by=[value],
+        bucket=F.floor(F.col(value) / F.lit(value_bucket_width)),
+        sums={"_cum": F.col("_c")},
+    )
+    ranked = cum.join(totals, group, "inner") if group else cum.crossJoin(totals)
     picks = []
     for n in names:
         target = F.greatest(F.ceil(F.col("_n") * F.lit(float(quantiles[n]))), F.lit(1))

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from streamfold.functions.scalars import times64, utc_day
 from streamfold.operators.asof import asof_join, latest_per_time, snapshot_at, version_ranges
 from streamfold.operators.changelog import current_row_changelog
-from streamfold.operators.prefix import auto_time_bucket
 from streamfold.operators.stats import approx_percentiles
 from streamfold.session import file_system, scratch_path, use_utc
 from streamfold.sources.topics import ARRIVAL, distinct_messages, read_topic, split_not_null
@@ -466,7 +465,6 @@ def rate_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
         value="rate",
         id_col="msg_id",
         order=list(ARRIVAL),
-        bucket=auto_time_bucket(log, ["currency"], "ingest_time"),
     ).select("msg_id", "op", "currency", "rate", "proctime")
 
 

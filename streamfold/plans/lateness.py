@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamfold.functions.scalars import time_from_text
-from streamfold.operators.prefix import auto_time_bucket, running_totals
+from streamfold.operators.prefix import running_totals, time_slice
 from streamfold.operators.stats import exact_percentiles
 from streamfold.session import use_utc
 from streamfold.sources.topics import ARRIVAL, read_topic
@@ -42,12 +42,8 @@ ASOF_DELAYS_MS = {
 }
 
 
-def _event_log(spark: SparkSession, data_dir: str, tables, once: bool = True) -> DataFrame:
-    """All listed topics' messages as (table_name, arrival, event ms).
-
-    ``once``: one row per message (copies dropped, in one shuffle over the
-    union of all topics); else every stored row.
-    """
+def _event_log(spark: SparkSession, data_dir: str, tables) -> DataFrame:
+    """All listed topics' messages, once each, as (table_name, arrival, event ms)."""
     parts = []
     for name in tables:
         df = read_topic(spark, data_dir, name)
@@ -62,7 +58,7 @@ def _event_log(spark: SparkSession, data_dir: str, tables, once: bool = True) ->
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.dropDuplicates(["table_name", "msg_id"]) if once else out
+    return out.dropDuplicates(["table_name", "msg_id"])
 
 
 def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,18 +98,17 @@ def watermark_marks(spark: SparkSession, data_dir: str, delays_ms: dict[str, int
 
     The watermark is per topic: the greatest event time among the topic's
     earlier arrivals minus its delay.  The running maximum runs in arrival-
-    time buckets sized from the data (``operators.prefix``), so a large
+    time slices (``operators.prefix``), so a large
     topic is not one task.
     """
     use_utc(spark)
     log = _event_log(spark, data_dir, delays_ms)
-    stored = _event_log(spark, data_dir, delays_ms, once=False)
     delay = F.create_map(*[x for k, v in delays_ms.items() for x in (F.lit(k), F.lit(v))])
     marked = running_totals(
         log,
         partition_by=["table_name"],
         order_by=list(ARRIVAL),
-        bucket=auto_time_bucket(stored, ["table_name"], "ingest_time"),
+        bucket=time_slice("ingest_time"),
         maxes={"_seen": F.col("event_ms")},
         include_current=False,
     )

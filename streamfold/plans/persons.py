@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from streamfold.functions.scalars import utc_text
 from streamfold.operators.asof import asof_join, version_ranges
-from streamfold.operators.prefix import auto_time_bucket, running_totals
+from streamfold.operators.prefix import running_totals, time_slice
 from streamfold.operators.window_join import window_fanout, window_join, window_number
 from streamfold.session import use_utc
 from streamfold.sources.topics import ARRIVAL, distinct_messages, read_topic
@@ -271,8 +271,7 @@ def payload_time_rows(
     minus the delay (none until both topics have an earlier row).  A row is
     late when its window ends at or before that watermark.  The running
     maxima follow the global arrival order, computed in arrival-time
-    buckets with carry-in (``operators.prefix``); one window over all rows
-    only when Spark estimates the input small enough for one task.
+    slices with carry-in (``operators.prefix``), so no task sorts all rows.
     """
     p = profiles.select(
         F.lit(PROFILES).alias("topic"),
@@ -299,13 +298,12 @@ def payload_time_rows(
         "transactionType",
     )
     both = p.unionByName(t).dropDuplicates(["topic", "msg_id"])
-    arrivals = profiles.select("ingest_time").unionByName(transactions.select("ingest_time"))
     is_p = F.col("topic") == PROFILES
     marked = running_totals(
         both,
         partition_by=[],
         order_by=list(ARRIVAL),
-        bucket=auto_time_bucket(arrivals, [], "ingest_time"),
+        bucket=time_slice("ingest_time"),
         maxes={
             "_max_p": F.when(is_p, F.col("event_time")),
             "_max_t": F.when(~is_p, F.col("event_time")),

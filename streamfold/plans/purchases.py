@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from streamfold.functions.scalars import strict_int
 from streamfold.operators.changelog import running_sum_changelog, upsert_group_changes
 from streamfold.operators.upsert import latest_per_key
-from streamfold.operators.prefix import auto_time_bucket
 from streamfold.session import use_utc
 from streamfold.sources.topics import ARRIVAL, distinct_messages, read_topic
 
@@ -100,7 +99,6 @@ def running_sum_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         value=strict_int("quantity"),
         id_col="msg_id",
         order=list(ARRIVAL),
-        bucket=auto_time_bucket(log, ["item_type"], "ingest_time"),
     )
 
 
@@ -116,7 +114,6 @@ def keyed_quantity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         deleted=F.col("tombstone"),
         id_col="msg_id",
         order=list(ARRIVAL),
-        bucket=auto_time_bucket(log, ["item_type"], "ingest_time"),
     )
 
 

@@ -1,7 +1,7 @@
-"""As-of join and bucketed prefix against brute force, on small generated rows.
+"""As-of join and sliced prefix against brute force, on small generated rows.
 
 Rows are made up for the test: few keys (one hot), ties on time, nulls in
-keys, times and payload, and re-delivered probe copies.  Every bucket width
+keys, times and payload, and re-delivered probe copies.  Every chunk size
 must give the brute-force answer.
 """
 
@@ -48,8 +48,8 @@ def brute_asof(probes, versions):
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
-@given(versions=version_rows, probes=probe_rows, width=st.sampled_from([7, 60, 3600, None]))
-def test_asof_matches_brute_force(spark, versions, probes, width):
+@given(versions=version_rows, probes=probe_rows, chunk=st.sampled_from([1, 3, 10, None]))
+def test_asof_matches_brute_force(spark, versions, probes, chunk):
     vdf = spark.createDataFrame(
         [(k, _ts(t), r, i) for i, (k, t, r) in enumerate(versions)],
         "r_key string, r_time timestamp, r_rate int, r_seq long",
@@ -59,7 +59,7 @@ def test_asof_matches_brute_force(spark, versions, probes, width):
     pdf = spark.createDataFrame(prows + prows, "pid long, p_key string, p_time timestamp, amount int")
     got = asof_join(
         pdf, vdf, probe_key="p_key", version_key="r_key", probe_time="p_time", version_time="r_time",
-        version_order=["r_seq"], probe_id="pid", bucket_width=width,
+        version_order=["r_seq"], probe_id="pid", chunk_rows=chunk,
     ).select("pid", "amount", "r_time", "r_rate")
     want = brute_asof([(i, k, t, a) for i, k, t, a in [(i, k, t, a) for i, (k, t, a) in enumerate(probes)]],
                       versions)
@@ -67,13 +67,13 @@ def test_asof_matches_brute_force(spark, versions, probes, width):
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
-@given(versions=version_rows, width=st.sampled_from([7, 3600, None]))
-def test_version_ranges_tile_time(spark, versions, width):
+@given(versions=version_rows, chunk=st.sampled_from([1, 5, None]))
+def test_version_ranges_tile_time(spark, versions, chunk):
     vdf = spark.createDataFrame(
         [(k, _ts(t), r, i) for i, (k, t, r) in enumerate(versions)],
         "key string, time timestamp, rate int, seq long",
     )
-    got = version_ranges(vdf, key="key", time="time", order=["seq"], bucket_width=width).collect()
+    got = version_ranges(vdf, key="key", time="time", order=["seq"], chunk_rows=chunk).collect()
     want = {}
     for seq, (k, t, r) in enumerate(versions):
         if k is not None and t is not None:
@@ -87,11 +87,11 @@ def test_version_ranges_tile_time(spark, versions, width):
 
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 @given(rows=st.lists(st.tuples(st.sampled_from(["a", "a", "b", None]), st.integers(-5, 5)), max_size=40),
-       width=st.sampled_from([1, 3, 1000]))
+       width=st.sampled_from([1, 3, 1000, None]))
 def test_running_totals_match_brute_force(spark, rows, width):
     df = spark.createDataFrame([(k, i, x) for i, (k, x) in enumerate(rows)], "k string, seq long, x long")
     got = running_totals(
-        df, partition_by=["k"], order_by=["seq"], bucket=F.floor(F.col("seq") / width),
+        df, partition_by=["k"], order_by=["seq"], bucket=F.floor(F.col("seq") / F.lit(width).cast("int")),
         sums={"s": F.col("x")}, maxes={"m": F.col("x")}, previous={"p": F.col("x")},
     ).collect()
     acc, best, prev = {}, {}, {}

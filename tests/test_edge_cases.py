@@ -34,9 +34,9 @@ def test_asof_rules(spark):
                               "r_cur string, r_time timestamp, r_rate int, r_seq long")
     p = spark.createDataFrame([(i, c, _t(t)) for i, (c, t) in enumerate(orders)],
                               "id long, cur string, time timestamp")
-    for width in (None, 10, 3600):
+    for chunk in (None, 1, 3):
         got = asof_join(p, v, probe_key="cur", version_key="r_cur", probe_time="time", version_time="r_time",
-                        version_order=["r_seq"], probe_id="id", bucket_width=width, how="left")
+                        version_order=["r_seq"], probe_id="id", chunk_rows=chunk, how="left")
         rows = {r["id"]: (r["r_time"] is not None, r["r_rate"]) for r in got.collect()}
         assert rows == {
             0: (False, None),  # before the first version
@@ -89,7 +89,7 @@ def test_upsert_sum_changes(spark):
     )
     changes = upsert_group_changes(
         df, row_key="id", group="item_type", value=F.col("q"), deleted=F.col("dead"),
-        id_col="msg_id", order=["ingest_time", "msg_id"], bucket=None,
+        id_col="msg_id", order=["ingest_time", "msg_id"],
     )
     last = {}
     for r in sorted(changes.collect(), key=lambda r: r["msg_id"]):
@@ -104,7 +104,7 @@ def test_sum_changelog(spark):
         "msg_id long, item string, q int, ingest_time timestamp",
     )
     got = running_sum_changelog(df, key="item", value=F.col("q"), id_col="msg_id",
-                                order=["ingest_time", "msg_id"], bucket=None)
+                                order=["ingest_time", "msg_id"])
     assert sorted(map(tuple, got.collect())) == [
         (0, "+I", "book", 2), (1, "+I", "pen", 5), (2, "+U", "book", 5), (2, "-U", "book", 2),
     ]

@@ -1,6 +1,6 @@
 """The jobs give the same rows when hot keys are cut into many small chunks.
 
-With a chunk target of a few dozen rows every key spans many time buckets,
+With chunks of a few dozen rows every key spans many time slices,
 so the carry-in paths (as-of join, running totals, changelogs, watermark
 replays) are all exercised on the test tables.
 """
@@ -28,8 +28,7 @@ CASES = [
 
 @pytest.fixture
 def small_chunks(monkeypatch):
-    monkeypatch.setattr(prefix, "TARGET_CHUNK_ROWS", 40)
-    monkeypatch.setattr(prefix, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(prefix, "CHUNK_ROWS", 40)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
@@ -71,34 +70,24 @@ def test_heavy_copies_are_collapsed(spark, small_chunks):
     got = asof_join(probes, versions, probe_key="cur", version_key="r_cur", probe_time="time", version_time="r_time",
                     version_order=["r_seq"], probe_id="id")
     assert sorted((r["id"], r["r_rate"]) for r in got.collect()) == [(1, 5), (2, 7)]
-    plan = got._jdf.queryExecution().optimizedPlan().toString()
-    assert "Aggregate" in plan  # the copies were collapsed by an aggregate
 
 
-def test_bursts_narrow_the_buckets(spark):
-    """Rows crowded into one minute of a week get narrower buckets."""
-    import datetime as dt
-
-    from streamfold.functions.scalars import bucket_of
-
-    base = dt.datetime(2026, 3, 2)
-    # Made-up rows: 20 spread over a week, 400 inside one minute.
-    spread = [("k", base + dt.timedelta(hours=8 * i)) for i in range(20)]
-    burst = [("k", base + dt.timedelta(days=3, milliseconds=150 * i)) for i in range(400)]
-    df = spark.createDataFrame(spread + burst, "k string, t timestamp")
-    prefix_small = {"TARGET_CHUNK_ROWS": prefix.TARGET_CHUNK_ROWS, "SMALL_INPUT_BYTES": prefix.SMALL_INPUT_BYTES}
+def test_building_a_job_starts_no_statistics(spark, sf001):
+    """Hot keys are found inside the plan, not by jobs that run before it."""
+    currency.orders_at_rate_in_force(spark, sf001)  # reads the tables' schemas
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("build", "plans only")
     try:
-        prefix.TARGET_CHUNK_ROWS, prefix.SMALL_INPUT_BYTES = 50, 0
-        width = prefix.auto_bucket_width([(df, ["k"], "t")])
+        orders, rates = currency._inputs(spark, sf001)
+        read = len(tracker.getJobIdsForGroup("build"))
+        currency.orders_with_rate(orders, rates)
+        assert len(tracker.getJobIdsForGroup("build")) == read
     finally:
-        prefix.TARGET_CHUNK_ROWS = prefix_small["TARGET_CHUNK_ROWS"]
-        prefix.SMALL_INPUT_BYTES = prefix_small["SMALL_INPUT_BYTES"]
-    fullest = df.groupBy(bucket_of("t", df.schema["t"].dataType, width)).count().agg({"count": "max"}).first()[0]
-    assert fullest <= 100
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
-def test_crowded_instant_uses_distinct_instants(spark, odd, small_chunks):
-    """One instant with many orders: same rows through the instants plan."""
+def test_crowded_instant_is_shared_out(spark, odd, small_chunks):
+    """One instant with many orders: same rows from several tasks."""
     import datetime as dt
 
     from streamfold.operators.asof import asof_join
