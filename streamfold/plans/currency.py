@@ -58,13 +58,14 @@ def rate_versions(rates: DataFrame) -> DataFrame:
 
 
 def order_probes(orders: DataFrame) -> DataFrame:
-    """Order log renamed for the join: order_time, o_amount, o_currency, o_proctime."""
+    """Order log renamed for the join: order_time, o_amount, o_currency, o_proctime, o_ingest_time."""
     return orders.select(
         F.col("msg_id"),
         "order_time",
         F.col("amount").alias("o_amount"),
         F.col("currency").alias("o_currency"),
         F.col("proctime").alias("o_proctime"),
+        F.col("ingest_time").alias("o_ingest_time"),
     )
 
 
@@ -123,6 +124,24 @@ def orders_at_rate_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders_at_rate_in_force_batch(orders, rates)
 
 
+def orders_before_their_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that arrived before the rate in force at their time did.
+
+    A stream may have priced these at an older rate, or not yet; every order that it
+    priced wrongly is among them.  Run the backfill of their days to revise them.
+    """
+    orders, rates = _inputs(spark, data_dir)
+    late = orders_with_rate(orders, rates).where(F.col("r_ingest_time") > F.col("o_ingest_time"))
+    return late.select(
+        "msg_id",
+        F.col("o_currency").alias("currency"),
+        "o_proctime",
+        "r_proctime",
+        F.col("r_msg_id").alias("rate_msg_id"),
+        (F.unix_millis("r_ingest_time") - F.unix_millis("o_ingest_time")).alias("behind_ms"),
+    )
+
+
 def converted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each matched order with amount times rate as a 64-bit integer."""
     orders, rates = _inputs(spark, data_dir)
@@ -334,7 +353,9 @@ _RATE_VERSIONS = (
 _MATCHED = f"""
   SELECT o.msg_id, o.order_time, o.amount AS o_amount, o.currency AS o_currency,
          o.proctime AS o_proctime, r.update_time, r.currency AS r_currency,
-         r.rate AS r_rate, r.proctime AS r_proctime
+         r.rate AS r_rate, r.proctime AS r_proctime, r.msg_id AS rate_msg_id,
+         epoch_ms(r.ingest_time) - epoch_ms(o.ingest_time) AS behind_ms,
+         r.ingest_time > o.ingest_time AS rate_came_later
   FROM ({_ORDERS_ONCE}) o ASOF JOIN ({_RATE_VERSIONS}) r
     ON o.currency = r.currency AND o.proctime >= r.proctime"""
 
@@ -354,6 +375,10 @@ SELECT CAST(sum(CAST(o_amount AS BIGINT) * r_rate) AS BIGINT) AS amount FROM ({_
 MATCHED_ORDER_AMOUNT_TOTAL_SQL = f"""
 SELECT CAST(sum(o_amount) AS BIGINT) AS amount FROM ({_MATCHED})"""
 
+ORDERS_BEFORE_THEIR_RATE_SQL = f"""
+SELECT msg_id, o_currency AS currency, o_proctime, r_proctime, rate_msg_id, behind_ms
+FROM ({_MATCHED}) WHERE rate_came_later"""
+
 ORDERS_WITHOUT_RATE_SQL = f"""
 SELECT o.msg_id, o.currency, o.proctime, o.amount,
        CASE WHEN o.currency IS NULL THEN 'null_currency'

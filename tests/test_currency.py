@@ -12,6 +12,7 @@ CASES = [
     (cur.converted_orders, cur.CONVERTED_ORDERS_SQL),
     (cur.converted_order_total, cur.CONVERTED_ORDER_TOTAL_SQL),
     (cur.matched_order_amount_total, cur.MATCHED_ORDER_AMOUNT_TOTAL_SQL),
+    (cur.orders_before_their_rate, cur.ORDERS_BEFORE_THEIR_RATE_SQL),
     (cur.orders_without_rate, cur.ORDERS_WITHOUT_RATE_SQL),
     (cur.converted_revenue_per_currency_day, cur.CONVERTED_REVENUE_PER_CURRENCY_DAY_SQL),
     (cur.orders_per_rate_version, cur.ORDERS_PER_RATE_VERSION_SQL),
