@@ -306,20 +306,6 @@ def backfill_day(orders: DataFrame, rates: DataFrame, day: dt.date | str) -> Dat
     return orders_with_rate(day_orders, day_rates).select(*ASOF_COLUMNS, F.lit(day).alias("day"))
 
 
-def write_day_partitions(rows: DataFrame, target: str) -> None:
-    """Overwrite only the ``day`` partitions present in ``rows`` at ``target``.
-
-    Dynamic partition overwrite: rerunning a day replaces that day's folder
-    and leaves every other day as it was.
-    """
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(target)
-    )
-
-
 def daily_backfill_orders_at_rate(
     spark: SparkSession,
     data_dir: str,
@@ -329,16 +315,19 @@ def daily_backfill_orders_at_rate(
     """Backfill days of priced orders into a day-partitioned table.
 
     Each listed day (default: every day with orders) is computed on its own
-    and overwrites only its partition.  Returns the table as stored.
+    and overwrites only its partition; a day that has no priced orders any more
+    becomes empty.  Returns the table as stored.
     """
     orders, rates = _inputs(spark, data_dir)
     target = target or scratch_path(spark, "orders-at-rate-by-day")
     if days is None:
-        everything = orders_with_rate(orders, rates).select(*ASOF_COLUMNS, utc_day("o_proctime").alias("day"))
-        write_day_partitions(everything, target)
-    else:
-        for day in days:
-            write_day_partitions(backfill_day(orders, rates, day), target)
+        # One row for each calendar day.
+        found = orders.select(utc_day("proctime").alias("day")).where("day is not null").distinct()
+        days = sorted(row["day"] for row in found.collect())
+        if not days:
+            return orders_with_rate(orders, rates).select(*ASOF_COLUMNS, utc_day("o_proctime").alias("day"))
+    for day in days:
+        backfill_day(orders, rates, day).drop("day").write.mode("overwrite").parquet(f"{target}/day={day}")
     # Partition values come back typed by inference; state the type.
     return spark.read.parquet(target).select(*ASOF_COLUMNS, F.col("day").cast("date").alias("day"))
 

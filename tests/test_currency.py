@@ -60,3 +60,17 @@ def test_backfill_replaces_only_its_day(spark, sf001, tmp_path):
     want = Counter(tuple(r)[:-1] for r in cur.orders_at_rate_in_force(spark, sf001).collect())
     got = Counter(tuple(r)[:-1] for r in table.collect())
     assert got == want
+
+
+def test_backfill_empties_a_day_without_orders(spark, tiny, tmp_path):
+    from pyspark.sql import functions as F
+
+    target, data_dir = str(tmp_path / "by_day"), str(tmp_path / "topics")
+    cur.daily_backfill_orders_at_rate(spark, tiny, days=["2026-03-03", "2026-03-04"], target=target)
+    kept = spark.read.parquet(target).where("day = '2026-03-03'").count()
+    # The day's orders are withdrawn from the topic.
+    orders = spark.read.parquet(f"{tiny}/currency_orders.parquet")
+    orders.where(F.col("proctime") < "2026-03-04").write.parquet(f"{data_dir}/currency_orders.parquet")
+    spark.read.parquet(f"{tiny}/currency_rates.parquet").write.parquet(f"{data_dir}/currency_rates.parquet")
+    table = cur.daily_backfill_orders_at_rate(spark, data_dir, days=["2026-03-04"], target=target)
+    assert kept > 0 and [r["count"] for r in table.groupBy("day").count().collect()] == [kept]
