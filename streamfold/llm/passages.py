@@ -13,8 +13,6 @@ by row, so a window found in very many documents is never held in memory.
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
