@@ -1,20 +1,16 @@
 """Column helpers used across the jobs."""
 
 from streamfold.functions.scalars import (
-    bucket_of,
     epoch_ms_day,
     strict_int,
-    time_units,
     times64,
     utc_day,
     utc_text,
 )
 
 __all__ = [
-    "bucket_of",
     "epoch_ms_day",
     "strict_int",
-    "time_units",
     "times64",
     "utc_day",
     "utc_text",

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
 
 # Whole-number text: optional sign and ASCII digits only, whole string.
 INT_TEXT_PATTERN = r"\A[+-]?[0-9]+\z"
@@ -51,24 +50,6 @@ def utc_text(ts: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss.SSS") -> Column:
     return F.date_format(_col(ts), fmt)
 
 
-def time_units(c: Column | str, dtype: DataType) -> Column:
-    """Integer clock of a time column: microseconds for timestamps, else as is."""
-    if isinstance(dtype, (TimestampType, TimestampNTZType)):
-        return F.unix_micros(_col(c).cast("timestamp"))
-    return _col(c).cast("long")
-
-
-def bucket_of(c: Column | str, dtype: DataType, width: int) -> Column:
-    """Number of the time bucket of ``width`` units holding ``c``.
-
-    Timestamps use seconds as the unit; integer clocks use their own unit.
-    Buckets split a hot key's history into independent tasks.
-    """
-    if isinstance(dtype, (TimestampType, TimestampNTZType)):
-        return F.floor(time_units(c, dtype) / F.lit(int(width) * 1_000_000))
-    return F.floor(_col(c).cast("long") / F.lit(int(width)))
-
-
 # Text forms of an instant accepted from producers (UTC, optional millis).
 TIME_TEXT_FORMATS = (
     "yyyy-MM-dd HH:mm:ss.SSSX",

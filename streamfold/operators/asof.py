@@ -32,7 +32,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from streamfold.operators import prefix
 from streamfold.operators.prefix import clock, running_totals, with_busy_slices
