@@ -46,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut documents into tokens and place them in sequences."""
+    """Cut documents into tokens and place them, with their ids, in sequences."""
     return packing.packed_documents(docs, packing.tokenizer_path())
 
 

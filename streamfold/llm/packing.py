@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamfold.llm.tables import read_table
+from streamfold.llm.tables import read_table, saved
 
 CAPACITY = 1024
 #: Id that ends each document.
@@ -245,11 +245,14 @@ def packed(pieces: DataFrame, groups: int, capacity: int = CAPACITY) -> DataFram
 
 
 def packed_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
-    """Where each piece of each document goes, with a checksum of its token ids."""
+    """Training sequences of ``docs(doc_id, text)``: the pieces of ``tokenised`` with
+    their token ids, each with its ``sequence_id`` and ``offset`` there."""
     groups = max(1, round(docs.count() / GROUP_DOCUMENTS))
-    pieces = tokenised(docs, tokenizer_file, capacity)
-    narrow = pieces.select("doc_id", F.col("piece").cast("int"), "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packed(narrow, groups, capacity)
+    pieces = tokenised(docs, tokenizer_file, capacity).withColumn("piece", F.col("piece").cast("int"))
+    # Documents can occur repeatedly, so each row gets a number, which stays as it is once saved.
+    pieces = saved(pieces.withColumn("row", F.monotonically_increasing_id()), "packing-pieces")
+    places = packed(pieces.select("row", "doc_id", "piece", "length"), groups, capacity).select("row", "sequence_id", "offset")
+    return pieces.join(places.hint("merge"), "row").drop("row")
 
 
 def tokenizer_path() -> str:
@@ -258,5 +261,7 @@ def tokenizer_path() -> str:
 
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into training sequences of 1024 tokens."""
-    return packed_documents(read_table(spark, data_dir, "documents"), tokenizer_path())
+    """All documents packed into training sequences of 1024 tokens: where each piece
+    goes, with a checksum of its token ids."""
+    pieces = packed_documents(read_table(spark, data_dir, "documents"), tokenizer_path())
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -4,6 +4,7 @@ table, and columns whose names its own columns could clash with."""
 from __future__ import annotations
 
 import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +55,17 @@ def test_each_row_has_a_result(docs, tokenizer):
     assert pieces.where("start = 0").count() == docs.count()
 
 
+def test_sequences_hold_the_token_ids(docs, tokenizer):
+    rows = packing.packed_documents(docs, tokenizer).collect()
+    pieces = packing.tokenised(docs, tokenizer).collect()
+    assert Counter((r["doc_id"], r["piece"], bytes(r["ids"])) for r in rows) == Counter((r["doc_id"], r["piece"], bytes(r["ids"])) for r in pieces)
+    ends = Counter()
+    for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert r["offset"] == ends[r["sequence_id"]] and len(r["ids"]) == 4 * r["length"]
+        ends[r["sequence_id"]] += r["length"]
+    assert max(ends.values()) <= packing.CAPACITY
+
+
 def test_empty_tables(docs, tokenizer):
     none = docs.where("false")
     for name, result in operators(none, tokenizer).items():
