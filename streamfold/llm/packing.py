@@ -128,85 +128,140 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return out
 
 
-def fillings(left: np.ndarray, room: int, most_waste: int) -> list[tuple[int, ...]]:
-    """Undominated fillings of ``room`` by up to three of the lengths ``left``
-    (counts by length), least waste first.
+@lru_cache(maxsize=64)
+def _sums(lengths: int, room: int) -> int:
+    """Bit set of what ``lengths``, a bit set too, can add up to, each used at will."""
+    sums, rest = 1, lengths
+    while rest:
+        shift = (rest & -rest).bit_length() - 1
+        rest &= rest - 1
+        while shift <= room:
+            sums |= sums << shift & (2 << room) - 1
+            shift *= 2
+    return sums
+
+
+def fillings(left: np.ndarray, room: int, most_waste: int) -> Iterator[tuple[int, ...] | None]:
+    """Undominated fillings of ``room`` by any number of the lengths ``left`` (counts
+    by length), least waste first, found as they are asked for.
 
     A filling dominates another when its lengths can take the other's places,
     together or one by one: so one length that fills the room dominates all.
+    None stands for a partial filling given up, so that a caller can bound the work.
     """
     have = np.flatnonzero(left[: room + 1])
     if not len(have):
-        return [()] if room <= most_waste else []
+        if room <= most_waste:
+            yield ()
+        return
     if have[-1] == room:
-        return [(room,)]
-    found = {(int(have[-1]),)}
+        yield (room,)
+        return
+    count = dict(zip(have.tolist(), left[have].tolist()))
     larger = have[2 * have >= room]
-    exact = larger[left[room - larger] > (2 * larger == room)]
-    found |= {(int(x), room - int(x)) for x in exact[-4:]}
-    if not len(exact):
-        for first in have[::-1][:12].tolist():
-            second = have[have <= min(first, room - first)]
-            for other in second[-4:].tolist():
-                if left[other] > (other == first):
-                    found.add((first, other))
-                    third = have[have <= min(other, room - first - other)][-3:].tolist()
-                    found |= {(first, other, x) for x in third if left[x] > (x == first) + (x == other)}
-    useful = sorted((room - sum(x), len(x), [-y for y in x]) for x in found if room - sum(x) <= most_waste)
-    out: list[tuple[int, ...]] = []
-    for _, _, x in useful:
-        x = tuple(-y for y in x)
-        if not any(len(y) == len(x) and all(a >= b for a, b in zip(y, x)) for y in out):
-            out.append(x)
-    return out
-
-
-def complete(lengths: np.ndarray, capacity: int, steps: int | None = None) -> list[list[int]]:
-    """Pack lengths of at most ``capacity`` into few sequences by bin completion.
-
-    ``steps`` bounds the fillings tried (by default a thousand more than it takes to
-    fill every sequence once): when it runs out, the best packing so far stands.
-    """
-    best = best_fit(lengths, capacity)
-    steps = len(best) + 1000 if steps is None else steps
-    least = -(-int(lengths.sum()) // capacity)
-    while len(best) > least and steps > 0:
-        # Look for a packing with one sequence less: it may waste this much.
-        spare = (len(best) - 1) * capacity - int(lengths.sum())
-        left = np.bincount(lengths, minlength=capacity + 1)
-        items, path, better = len(lengths), [], None
-
-        def options(spare: int, left: np.ndarray) -> tuple[int, Iterator[tuple[int, ...]]]:
-            largest = int(np.flatnonzero(left)[-1])
-            left[largest] -= 1
-            return largest, iter(fillings(left, capacity - largest, spare))
-
-        path.append([*options(spare, left), None])
+    for x in larger[left[room - larger] > (2 * larger == room)][::-1].tolist():
+        yield x, room - x
+    lengths = sum(1 << x for x in count)
+    sums = _sums(lengths, room)
+    totals = sums
+    while totals:
+        total = totals.bit_length() - 1
+        totals ^= 1 << total
+        waste = room - total
+        # What fits into the waste must all be in the filling already.
+        if waste > most_waste or waste >= have[0] and sum(x * n for x, n in count.items() if x <= waste) > total:
+            return
+        # Lengths chosen, room for more, the longest allowed next, sums of the chosen, lengths not used up.
+        open_ = [((), total, room, 1, lengths)]
+        while open_:
+            chosen, rest, longest, made, free = open_.pop()
+            if not rest:
+                yield chosen if not free & (2 << waste) - 1 and (waste or len(chosen) > 2) else None
+                continue
+            fits = free >> rest & (2 << waste) - 1
+            usable = free & (2 << min(longest, rest)) - 1
+            if fits > 1 or fits and rest > longest or not usable:
+                yield None
+                continue
+            x = usable.bit_length() - 1
+            if not fits:
+                open_.append((chosen, rest, x - 1, made, free))
+            if not sums >> (rest - x) & 1:
+                continue
+            if chosen.count(x) + 1 == count[x]:
+                free ^= 1 << x
+            # Could a length left over take the place of this one, alone or with others chosen?
+            places, width = made << x, 1
+            while width <= waste:
+                places |= places << min(width, waste + 1 - width)
+                width *= 2
+            if places & free & ~(1 << x):
+                yield None
+            else:
+                open_.append(((*chosen, x), rest - x, x, made | made << x, free))
+
+
+def _search(lengths: np.ndarray, capacity: int, most: int, steps: int) -> tuple[list[list[int]] | None, int]:
+    """A packing into at most ``most`` sequences, if ``steps`` fillings show one, and
+    how many were tried."""
+    spare = most * capacity - int(lengths.sum())
+    left = np.bincount(lengths, minlength=capacity + 1)
+    items, path, tried = len(lengths), [], 0
+    while items:
+        # The largest length left opens a sequence.
+        largest = int(np.flatnonzero(left)[-1])
+        left[largest] -= 1
         items -= 1
-        while path and steps > 0:
+        path.append([largest, fillings(left, capacity - largest, spare), None])
+        while True:
             largest, choices, chosen = path[-1]
             if chosen is not None:
                 np.add.at(left, list(chosen), 1)
                 items += len(chosen)
                 spare += capacity - largest - sum(chosen)
-            chosen = path[-1][2] = next(choices, None)
-            steps -= 1
-            if chosen is None:
-                left[largest] += 1
-                items += 1
-                path.pop()
-                continue
-            np.subtract.at(left, list(chosen), 1)
-            items -= len(chosen)
-            spare -= capacity - largest - sum(chosen)
-            if not items:
-                better = [[x[0], *x[2]] for x in path]
+                path[-1][2] = None
+            for chosen in choices:
+                tried += 1
+                if chosen is not None or tried >= steps:
+                    break
+            else:
+                chosen = None
+            if tried >= steps:
+                return None, tried
+            if chosen is not None:
                 break
-            path.append([*options(spare, left), None])
-            items -= 1
-        if better is None:
-            break
-        best = better
+            left[largest] += 1
+            items += 1
+            path.pop()
+            if not path:
+                return None, tried
+        path[-1][2] = chosen
+        np.subtract.at(left, list(chosen), 1)
+        items -= len(chosen)
+        spare -= capacity - largest - sum(chosen)
+    return [[x, *chosen] for x, _, chosen in path], tried
+
+
+def complete(lengths: np.ndarray, capacity: int, steps: int | None = None) -> list[list[int]]:
+    """Pack lengths of at most ``capacity`` into few sequences by bin completion.
+
+    The fewest sequences that could do are tried first, then numbers between those
+    and the best packing so far.  ``steps`` bounds the fillings tried (by default two
+    for each length, and a thousand): when it runs out, the best packing stands.
+    """
+    best = best_fit(lengths, capacity)
+    steps = 2 * len(lengths) + 1000 if steps is None else steps
+    least = most = -(-int(lengths.sum()) // capacity)
+    while least < len(best) and steps > 0:
+        # Enough to fill every sequence once, and a share of the rest for other ways.
+        tries = min(steps, most + 1 + steps // 4)
+        found, used = _search(lengths, capacity, most, tries)
+        steps -= used
+        if found is None:
+            least = most + 1
+        else:
+            best = found
+        most = (least + len(best)) // 2
     return best
 
 

@@ -127,6 +127,12 @@ def test_fewest_sequences():
         assert len(found) == fewest(lengths)
 
 
+def test_sequences_of_five_pieces():
+    for n in (1, 20, 1000):
+        found = packing.complete(np.repeat([410, 154, 153], [n, 2 * n, 2 * n]), 1024)
+        assert [sorted(s) for s in found] == [[153, 153, 154, 154, 410]] * n
+
+
 def test_token_ids_equal_the_tokenizer_librarys():
     from tokenizers import Tokenizer
 
