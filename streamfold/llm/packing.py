@@ -38,11 +38,14 @@ _CACHED_CHUNKS = 300_000
 
 
 class _Chunks(dict):
-    """Token ids, as little-endian bytes, of text chunks seen before."""
+    """Token ids, as little-endian bytes, of text chunks seen before; ``added`` finds
+    the vocabulary's added tokens, whose ids are in ``added_ids``."""
 
-    def __init__(self, encode):
+    def __init__(self, encode, added_ids: dict[str, bytes]):
         super().__init__()
-        self.encode = encode
+        self.encode, self.added_ids = encode, added_ids
+        longest_first = sorted(filter(None, added_ids), key=len, reverse=True)
+        self.added = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if longest_first else None
 
     def __missing__(self, chunk: str) -> bytes:
         ids = np.array(self.encode(chunk), dtype="<u4").tobytes()
@@ -60,18 +63,23 @@ def _chunks(vocabulary: bytes) -> _Chunks:
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     byte = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in plain)}
     model = json.loads(vocabulary)
-    special = {x["content"] for x in model.get("added_tokens", [])}
+    special = {x["content"]: np.array([x["id"]], dtype="<u4").tobytes() for x in model.get("added_tokens", [])}
     ranks = {bytes(byte[c] for c in word): k for word, k in model["model"]["vocab"].items() if word not in special}
-    return _Chunks(tiktoken.Encoding("file", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary)
+    return _Chunks(tiktoken.Encoding("file", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary, special)
 
 
 def token_ids(text: str, vocabulary: bytes) -> bytes:
     """Ids of a text as little-endian unsigned 32-bit numbers.
 
-    No token reaches over a space that stands between two other characters, so
+    Added tokens of the vocabulary, such as ``<|endoftext|>``, have one id each, and
+    what stands between them is a text of its own.  No other token reaches over a space that stands between two other characters, so
     a text is encoded in chunks cut there, most of which have been seen before.
     """
     known = _chunks(vocabulary)
+    if known.added and known.added.search(text):
+        # Every second part is an added token.
+        parts = known.added.split(text)
+        return b"".join(known.added_ids[x] if k % 2 else token_ids(x, vocabulary) for k, x in enumerate(parts) if x)
     if re.search(r"\s\s|^\s|\s$", text):
         parts = re.split(r"(?<=\S)(?= \S)", text)
     else:

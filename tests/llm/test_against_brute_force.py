@@ -140,10 +140,9 @@ def test_token_ids_equal_the_tokenizer_librarys():
     if not os.path.exists(path):
         pytest.skip("no vocabulary file")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     with open(path, "rb") as file:
         vocabulary = file.read()
-    texts = ["", " ", "a  b", "a   b \n c", "It's  the\tend.\n\n  Yes ", "<|endoftext|> x", "ñandú \U0001f600　z \x1c q", "a\0b c", "12 34,5  \r\n"]
+    texts = ["", " ", "a  b", "a   b \n c", "It's  the\tend.\n\n  Yes ", "<|endoftext|> x", "a  <|endoftext|><|endoftext|>\n b <|endoftext", "ñandú \U0001f600　z \x1c q", "a\0b c", "12 34,5  \r\n"]
     for text in texts:
         assert np.frombuffer(packing.token_ids(text, vocabulary), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
