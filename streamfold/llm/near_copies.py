@@ -9,7 +9,8 @@ samples are compared in full.
 Equal texts are one text throughout.  In a bucket each text meets the bucket's
 hub, the one that shares most buckets with others, so a bucket costs as many
 comparisons as it has texts; a text unlike the hub is compared with the others
-that came to that hub.
+that came to that hub.  Where those are many, they come in shares, and the texts
+that are still apart from most of them then meet the other shares too.
 """
 
 from __future__ import annotations
@@ -175,6 +176,71 @@ def _compare(weights: np.ndarray, threshold: float):
     return run
 
 
+def _compare_apart(weights: np.ndarray, threshold: float):
+    """Links between a block of texts (place 0, first) and a share of those that came
+    to the same hub, where they are in different components."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, held, index = None, [], None
+        for batch in batches:
+            a, b = [], []
+            hubs, shares, parts, places, ids, components_ = (batch[c].to_pylist() for c in ("hub", "share", "block", "place", "doc_id", "component"))
+            for begin, after, data, bounds in blocks(batch["text"]):
+                hashes, weight, rows = _weighted(data, bounds, weights)
+                ends = np.searchsorted(rows, np.arange(after - begin + 1))
+                for k in range(begin, after):
+                    part = slice(ends[k - begin], ends[k - begin + 1])
+                    own, own_weight = hashes[part], weight[part]
+                    if (hubs[k], shares[k], parts[k]) != group:
+                        group, held, index = (hubs[k], shares[k], parts[k]), [], None
+                    if places[k] == 0:
+                        held.append((ids[k], components_[k], own.copy(), own_weight.copy()))
+                        continue
+                    if not held:
+                        continue
+                    if index is None:
+                        every = np.concatenate([x[2] for x in held])
+                        order = np.argsort(every, kind="stable")
+                        owner = np.repeat(np.arange(len(held)), [len(x[2]) for x in held])[order]
+                        totals = np.array([x[3].sum(dtype=np.float64) for x in held])
+                        index = every[order], owner, np.concatenate([x[3] for x in held])[order], totals, np.array([x[1] for x in held])
+                    every, owner, every_weight, totals, component = index
+                    first = np.searchsorted(every, own)
+                    n = np.searchsorted(every, own, side="right") - first
+                    at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+                    shared = np.bincount(owner[at], np.minimum(every_weight[at], np.repeat(own_weight, n)), len(held))
+                    alike = shared >= threshold * (totals + own_weight.sum(dtype=np.float64) - shared)
+                    found = np.flatnonzero(alike & (component != components_[k])).tolist()
+                    a += [ids[k]] * len(found)
+                    b += [held[x][0] for x in found]
+            yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    return run
+
+
+def _joined_shares(known: DataFrame, met: DataFrame, shares: DataFrame, classes: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
+    """``classes(id, component)`` with the links between different shares of a hub.
+
+    Two texts of one component need no comparison, so of each hub's texts only those
+    outside the largest component meet all shares.
+    """
+    wide = met.join(shares.where("shares > 1"), "hub").join(classes.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    wide = wide.select("hub", "doc_id", "shares", F.coalesce("component", "doc_id").alias("component"))
+    sizes = wide.groupBy("hub", "component").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("hub").agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("all"))
+    largest = largest.select("hub", F.col("most.component").alias("main"), F.ceil((F.col("all") - F.col("most.n")) / HUB_TEXTS).cast("int").alias("blocks"))
+    wide = saved(wide.join(largest.where("blocks > 0"), "hub"), "copies-apart")
+    if wide.isEmpty():
+        return classes
+    dealt = lambda n: F.pmod(F.xxhash64("doc_id"), n).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    apart = wide.where("component <> main").select("hub", each("shares").alias("share"), dealt("blocks").alias("block"), F.lit(0).alias("place"), "doc_id", "component")
+    others = wide.select("hub", dealt("shares").alias("share"), each("blocks").alias("block"), F.lit(1).alias("place"), "doc_id", "component")
+    sent = known.join(apart.union(others).hint("merge"), "doc_id").repartition("hub", "share", "block").sortWithinPartitions("hub", "share", "block", "place")
+    links = sent.select("hub", "share", "block", "place", "doc_id", "component", "text").mapInArrow(_compare_apart(weights, threshold), "a long, b long")
+    return components(links.union(classes.select("id", "component")), "copies-links")
+
+
 def near_copies(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Classes of near-duplicates among ``docs(doc_id, text)``.
 
@@ -207,7 +273,7 @@ def near_copies(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     # The texts are shuffled at every size: whether the few that meet would fit a broadcast depends on the corpus.
     sent = known.join(members.union(leads).hint("merge"), "doc_id").repartition("hub", "share").sortWithinPartitions("hub", "share", "place", "doc_id")
     links = sent.select("hub", "share", "doc_id", "text").mapInArrow(_compare(weights, threshold), "a long, b long")
-    classes = components(links, "copies-links").withColumnRenamed("id", "first")
+    classes = _joined_shares(known, met, shares, components(links, "copies-links"), weights, threshold).withColumnRenamed("id", "first")
 
     firsts = texts.select("key", "key2", F.col("doc_id").alias("first")).join(classes, "first", "left")
     firsts = firsts.select("key", "key2", F.coalesce("component", "first").alias("class_id"))

@@ -44,6 +44,23 @@ def test_near_copies_are_found_and_others_left(spark, texts):
             assert classes[a] != classes[b]
 
 
+def test_near_copies_in_a_large_family_unlike_its_hub(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "HUB_TEXTS", 32)
+    rng = random.Random(10)
+    base = [f"w{k}" for k in range(400)]
+
+    def changed(words: list[str], n: int) -> list[str]:
+        at = rng.randrange(400 - n)
+        return words[:at] + [f"e{rng.random()}" for _ in range(n)] + words[at + n :]
+
+    # Two by two the texts are alike; others share less than 0.8 with them.
+    pairs = [changed(base, 24) for _ in range(200)]
+    docs = spark.createDataFrame([(k, " ".join(changed(pairs[k // 2], 8))) for k in range(400)], "doc_id long, text string")
+    classes = {r["doc_id"]: r["class_id"] for r in near_copies.near_copies(docs).collect()}
+    assert [k for k in range(0, 400, 2) if classes[k] != classes[k + 1]] == []
+    assert len(set(classes.values())) > 100
+
+
 def test_repeated_passages(spark, texts):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     first, want = {}, {}
