@@ -14,4 +14,7 @@ them.  Nothing else in the library imports this subpackage.
 * ``packing``: documents packed into fixed-length token sequences.
 * ``personal_data``: personal data found by weak supervision, and masked.
 * ``near_copies``: near-duplicate documents by weighted MinHash.
+* ``periods``: stretches of text that repeat with a period, found and collapsed.
+* ``urls``: URL filters by rules and a character language model.
+* ``merkle``: a hash tree over all documents, with a proof for each.
 """
