@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _UTC_KEY = "spark.sql.session.timeZone"
 
@@ -55,6 +55,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/streamfold/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a scratch table and read back, for results used several
+    times: a lost executor then costs only its own tasks."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_session(app: str = "streamfold", cores: int | None = None) -> SparkSession:
     """A local session configured the way the jobs expect (tests, CLI)."""
     cores = cores or int(os.environ.get("STREAMFOLD_CORES", "8"))
