@@ -15,6 +15,7 @@ ordinary projections and aggregations, so Spark plans one large shuffle by
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,15 @@ from streamfold.operators.asof import asof_join, latest_per_time, snapshot_at, v
 from streamfold.operators.changelog import current_row_changelog
 from streamfold.operators.stats import approx_percentiles
 from streamfold.session import file_system, scratch_path, use_utc
-from streamfold.sources.topics import ARRIVAL, distinct_messages, read_topic, split_not_null
+from streamfold.sources.topics import (
+    ARRIVAL,
+    Position,
+    after_position,
+    distinct_messages,
+    last_position,
+    read_topic,
+    split_not_null,
+)
 
 RATES = "currency_rates"
 ORDERS = "currency_orders"
@@ -124,6 +133,57 @@ def orders_at_rate_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders_at_rate_in_force_batch(orders, rates)
 
 
+# Without a position, the job below starts with what arrived from here on.
+DEFAULT_START = dt.datetime(2026, 3, 5)
+
+
+def _last_run(spark: SparkSession, folder: str) -> tuple[int, dict[str, Position]]:
+    """Number of the last complete run (-1 if none) and the positions that it reached."""
+    fs, stored = file_system(spark, folder)
+    if not fs.exists(stored):
+        return -1, {}
+    # One row for each run and topic.
+    runs = spark.read.schema("topic string, arrival_us long, msg_id long, run int").parquet(folder)
+    rows = runs.where(F.col("run") == (runs.agg(F.max("run")).first()[0])).collect()
+    return (rows[0]["run"] if rows else -1), {r["topic"]: Position(r["arrival_us"], r["msg_id"]) for r in rows}
+
+
+def orders_at_rate_from_position(
+    spark: SparkSession,
+    data_dir: str,
+    positions: Mapping[str, Position | None] | None = None,
+    target: str | None = None,
+) -> DataFrame:
+    """The main job started at a position in each topic: what was sent after it, priced.
+
+    ``positions`` names the last message already read of each topic (``None``: start
+    with the first); by default that is the last one before ``DEFAULT_START``.
+    Earlier messages are unknown to the run, rates included.
+
+    ``target`` (by default a new folder) gets the changelog of each run and, after
+    that, the positions reached; the next run there starts from these.  A run that
+    fails is done again from its start and replaces what it left, so no message is
+    lost or read twice.  Returns this run's changelog.
+    """
+    use_utc(spark)
+    target = target or scratch_path(spark, "orders-from-position")
+    logs = {topic: read_topic(spark, data_dir, topic) for topic in (ORDERS, RATES)}
+    last, reached = _last_run(spark, f"{target}/positions")
+    if last >= 0:
+        positions = reached
+    elif positions is None:
+        positions = {topic: last_position(log, _instant(DEFAULT_START)) for topic, log in logs.items()}
+    ends = {topic: last_position(log) for topic, log in logs.items()}
+    orders, rates = (after_position(log, positions.get(topic), ends[topic]) for topic, log in logs.items())
+    changelog = f"{target}/changelog/run={last + 1}"
+    orders_at_rate_in_force_batch(orders, rates).write.mode("overwrite").parquet(changelog)
+    rows = [(topic, *end) for topic, end in ends.items() if end]
+    spark.createDataFrame(rows, "topic string, arrival_us long, msg_id long").coalesce(1).write.mode("overwrite").parquet(
+        f"{target}/positions/run={last + 1}"
+    )
+    return spark.read.parquet(changelog)
+
+
 def orders_before_their_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that arrived before the rate in force at their time did.
 
@@ -353,6 +413,12 @@ SELECT order_time, o_amount, o_currency, o_proctime, update_time, r_currency, r_
        r_proctime, '+I' AS op
 FROM ({_MATCHED})"""
 
+_FROM_START = """SELECT * FROM {table} WHERE ingest_time >= TIMESTAMPTZ '2026-03-05 00:00:00+00'"""
+ORDERS_AT_RATE_FROM_POSITION_SQL = f"""
+WITH currency_orders AS ({_FROM_START.format(table="main.currency_orders")}),
+     currency_rates AS ({_FROM_START.format(table="main.currency_rates")})
+SELECT * FROM ({ORDERS_AT_RATE_IN_FORCE_SQL})"""
+
 CONVERTED_ORDERS_SQL = f"""
 SELECT msg_id, o_currency, o_proctime, o_amount, r_rate, r_proctime,
        CAST(o_amount AS BIGINT) * r_rate AS converted

@@ -27,6 +27,7 @@ from streamfold.sources.envelope import (
     decoded,
     from_position,
     topics,
+    with_json_fields,
 )
 from streamfold.sources.topics import distinct_messages, read_topic
 
@@ -170,6 +171,21 @@ def two_topics_split(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def topic_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and value types that the JSON messages of each topic carry, and since when.
+
+    One row per topic, field name and JSON type, with the number of messages and the
+    first and last record time: what to look at before declaring a topic's schema.
+    Messages that are not one JSON object are left out.
+    """
+    found = with_json_fields(_raw(spark, data_dir)).select("msg_id", "topic", "record_time", "fields")
+    # Only names and types are shuffled, not the messages.
+    fields = distinct_messages(found).select("topic", "record_time", F.inline("fields"))
+    return fields.groupBy("topic", F.col("name").alias("field"), F.col("type").alias("json_type")).agg(
+        F.count(F.lit(1)).alias("messages"), F.min("record_time").alias("first_time"), F.max("record_time").alias("last_time")
+    )
+
+
 def text_lines(raw: DataFrame) -> DataFrame:
     """The plain-text topic as a one-column table ``f0`` (key ignored)."""
     return topics(raw, [TEXT_TOPIC]).where(F.col("value").isNotNull()).select(F.col("value").alias("f0"))

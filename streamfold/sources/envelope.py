@@ -107,19 +107,18 @@ def decode_records(df: DataFrame, fields: Sequence[tuple[str, str]], value: str
     """
     names = [n for n, _ in fields]
     raw_fields = ", ".join(f"`{n}`: string" for n in names)
-    # A reader of single objects stops after the first one.  Read as the only
-    # element of a list, text after the object is an error.
-    listed = F.from_json(
-        F.concat(F.lit("["), F.col(value), F.lit("]")),
-        f"array<struct<{raw_fields}>>",
-        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
-    )
-    parsed = F.struct(F.json_object_keys(F.col(value)).alias("_names"), listed.alias("_rows"))
+    # A reader of single objects stops after the first one.  What may follow an
+    # element of a list may not follow a field of an object, so text after the
+    # object is an error in one of the two.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), F.col(value), F.lit("]")), f"array<struct<{raw_fields}>>", strict)
+    field = F.from_json(F.concat(F.lit('{"_":'), F.col(value), F.lit("}")), "_ string", strict)["_"]
+    parsed = F.struct(F.json_object_keys(F.col(value)).alias("_names"), listed.alias("_rows"), field.isNotNull().alias("_alone"))
     # Parse each value once: the parse feeds a generator, and Catalyst does
     # not copy a generator's input into the filters and projections above
     # it (it would, for a plain projection, once per field a filter uses).
     d = df.select("*", F.inline(F.array(parsed)))
-    one_object = (F.size("_rows") == 1) & F.col(value).rlike(_OBJECT)
+    one_object = F.col("_alone") & (F.size("_rows") == 1) & F.col(value).rlike(_OBJECT)
     d = d.withColumn("_keys", F.when(one_object, F.col("_names"))).withColumn("_raw", F.get("_rows", F.lit(0)))
     present = {n: F.array_contains(F.col("_keys"), n) for n in names}
     typed = {}
@@ -153,6 +152,31 @@ def decode_records(df: DataFrame, fields: Sequence[tuple[str, str]], value: str
     )
 
 
+def with_json_fields(df: DataFrame, value: str = "value") -> DataFrame:
+    """Messages that are one JSON object, with ``fields``: each top-level field's name
+    and the JSON type of its value, without a schema known before.
+
+    Types are ``string``, ``number``, ``boolean``, ``object``, ``array`` and ``null``.
+    A name that an object repeats counts once, with its last value.
+    """
+    # Otherwise a message with a repeated name would not be read at all.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # As in decode_records, text after the object is an error in one of the two.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"_":'), F.col(value), F.lit("}")))
+    found = F.when(field.isNotNull(), F.try_variant_get(listed, "$[0]", "map<string,variant>"))
+    spark_type = lambda v: F.regexp_extract(F.schema_of_variant(v), "^[A-Z]+", 0)
+    kinds = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
+    names = F.create_map(*[F.lit(x) for pair in kinds.items() for x in pair])
+    typed = F.transform(
+        F.map_entries("_found"),
+        lambda e: F.struct(e["key"].alias("name"), F.coalesce(F.try_element_at(names, spark_type(e["value"])), F.lit("number")).alias("type")),
+    )
+    # A generator's input is parsed once, as in decode_records.
+    parsed = df.select("*", F.inline(F.array(F.struct(found.alias("_found"))))).where("_found is not null")
+    return parsed.select(*df.columns, typed.alias("fields"))
+
+
 def decoded(status: Column) -> Column:
     """Messages that decode to a record (possibly with null fields)."""
     return status.isin("ok", "missing_field", "bad_field")

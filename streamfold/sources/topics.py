@@ -10,13 +10,42 @@ Arrival order is ``(ingest_time, msg_id)``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ARRIVAL = ("ingest_time", "msg_id")
 
 
+class Position(NamedTuple):
+    """A message's place in its topic's order of arrival: arrival in microseconds, and id."""
+
+    arrival_us: int
+    msg_id: int
+
+
+def after_position(log: DataFrame, start: Position | None, end: Position | None = None) -> DataFrame:
+    """Messages that come after ``start`` in order of arrival, up to and with ``end``.
+
+    A message that arrived in the same instant as ``start`` is read if its id is
+    greater.  ``None`` is the beginning or the end of the log.
+    """
+    for position, beyond in ((start, True), (end, False)):
+        if position is not None:
+            at = F.timestamp_micros(F.lit(position.arrival_us))
+            later = (F.col("ingest_time") > at) | ((F.col("ingest_time") == at) & (F.col("msg_id") > position.msg_id))
+            log = log.where(later if beyond else ~later)
+    return log
+
+
+def last_position(log: DataFrame, before: Column | None = None) -> Position | None:
+    """Position of the last message, of those that arrived ``before`` a time if given."""
+    rows = log if before is None else log.where(F.col("ingest_time") < before)
+    last = rows.agg(F.max(F.struct(F.unix_micros("ingest_time").alias("at"), "msg_id")).alias("last")).first()["last"]
+    return last and Position(last["at"], last["msg_id"])
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of topic ``name`` in a folder of Parquet topic tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
