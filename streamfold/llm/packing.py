@@ -21,7 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamfold.llm.tables import read_table, saved
@@ -48,7 +48,7 @@ class _Chunks(dict):
         self.added = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if longest_first else None
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self.encode(chunk), dtype="<u4").tobytes()
+        ids = array.array("I", self.encode(chunk)).tobytes()
         if len(self) < _CACHED_CHUNKS and len(chunk) < 40:
             self[chunk] = ids
         return ids
@@ -80,19 +80,41 @@ def token_ids(text: str, vocabulary: bytes) -> bytes:
         # Every second part is an added token.
         parts = known.added.split(text)
         return b"".join(known.added_ids[x] if k % 2 else token_ids(x, vocabulary) for k, x in enumerate(parts) if x)
-    if re.search(r"\s\s|^\s|\s$", text):
+    if text[:1].isspace() or text[-1:].isspace() or re.search(r"\s\s", text):
         parts = re.split(r"(?<=\S)(?= \S)", text)
     else:
         parts = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
     return b"".join(map(known.__getitem__, parts))
 
 
-def tokenised(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
+def id_bytes(tokenizer_file: str, end_id: int = END_ID) -> int:
+    """Bytes that hold any id of a vocabulary: 2 if all are below 65,536, else 4."""
+    with open(tokenizer_file, "rb") as file:
+        model = json.load(file)
+    ids = [end_id, *model["model"]["vocab"].values(), *[x["id"] for x in model.get("added_tokens", [])]]
+    return 2 if max(ids) < 1 << 16 else 4
+
+
+def widened(ids: str, width: int) -> Column:
+    """Token ids of ``width`` bytes as little-endian unsigned 32-bit numbers."""
+
+    def widen(column: pa.Array) -> pa.Array:
+        _, ends, data = column.buffers()
+        bounds = np.frombuffer(ends, np.int32, len(column) + 1, column.offset * 4)
+        data = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]] if data is not None else np.zeros(0, np.uint8)
+        wide = data.view("<u2").astype("<u4")
+        bounds = ((bounds - bounds[0]) * 2).astype(np.int32)
+        return pa.BinaryArray.from_buffers(pa.binary(), len(column), [None, pa.py_buffer(bounds), pa.py_buffer(wide)])
+
+    return F.col(ids) if width == 4 else F.arrow_udf(widen, "binary")(ids)
+
+
+def tokenised(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = END_ID, width: int = 4) -> DataFrame:
     """Pieces of at most ``capacity`` tokens of each of ``docs(doc_id, text)``.
 
     Each document is its token ids and ``end_id``.  One row per piece:
     ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document before it),
-    ``length`` and ``ids`` (little-endian unsigned 32-bit numbers).  Only a
+    ``length`` and ``ids`` (little-endian unsigned numbers of ``width`` bytes).  Only a
     longer document is cut: its first piece holds what full pieces leave over.
     A null text counts as empty and is one piece with the end id alone.
     """
@@ -106,14 +128,15 @@ def tokenised(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, en
             whole = token_ids(value.as_py() or "", vocabulary) + last
             cuts = [0, *range(len(whole) // 4 % capacity or capacity, len(whole) // 4 + 1, capacity)]
             starts += cuts[:-1]
-            ids += [whole[4 * a : 4 * b] for a, b in zip(cuts, cuts[1:])]
+            whole = whole if width == 4 else np.frombuffer(whole, "<u4").astype("<u2").tobytes()
+            ids += [whole[width * a : width * b] for a, b in zip(cuts, cuts[1:])]
             ends.append(len(ids))
         parts = pa.StructArray.from_arrays([pa.array(starts, pa.int64()), pa.array(ids, pa.binary())], ["start", "ids"])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), parts)
 
     cut = F.arrow_udf(pieces, "array<struct<start:long,ids:binary>>")
     found = docs.select("doc_id", F.posexplode(cut("text")).alias("piece", "part"))
-    return found.select("doc_id", "piece", "part.start", (F.octet_length("part.ids") / 4).cast("long").alias("length"), "part.ids")
+    return found.select("doc_id", "piece", "part.start", (F.octet_length("part.ids") / width).cast("long").alias("length"), "part.ids")
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
@@ -311,11 +334,13 @@ def packed_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPAC
     """Training sequences of ``docs(doc_id, text)``: the pieces of ``tokenised`` with
     their token ids, each with its ``sequence_id`` and ``offset`` there."""
     groups = max(1, round(docs.count() / GROUP_DOCUMENTS))
-    pieces = tokenised(docs, tokenizer_file, capacity).withColumn("piece", F.col("piece").cast("int"))
+    # The ids are saved once and shuffled once, at the width that the vocabulary needs.
+    width = id_bytes(tokenizer_file)
+    pieces = tokenised(docs, tokenizer_file, capacity, width=width).withColumn("piece", F.col("piece").cast("int"))
     # Documents can occur repeatedly, so each row gets a number, which stays as it is once saved.
     pieces = saved(pieces.withColumn("row", F.monotonically_increasing_id()), "packing-pieces")
     places = packed(pieces.select("row", "doc_id", "piece", "length"), groups, capacity).select("row", "sequence_id", "offset")
-    return pieces.join(places.hint("merge"), "row").drop("row")
+    return pieces.join(places.hint("merge"), "row").drop("row").withColumn("ids", widened("ids", width))
 
 
 def tokenizer_path() -> str:

@@ -66,6 +66,14 @@ def test_sequences_hold_the_token_ids(docs, tokenizer):
     assert max(ends.values()) <= packing.CAPACITY
 
 
+def test_ids_keep_their_value_at_either_width(docs, tokenizer, monkeypatch):
+    assert packing.id_bytes(tokenizer) == 2 and packing.id_bytes(tokenizer, 70_000) == 4
+    rows = lambda: Counter((r["doc_id"], r["piece"], bytes(r["ids"])) for r in packing.packed_documents(docs, tokenizer).collect())
+    narrow = rows()
+    monkeypatch.setattr(packing, "id_bytes", lambda file: 4)
+    assert rows() == narrow
+
+
 def test_empty_tables(docs, tokenizer):
     none = docs.where("false")
     for name, result in operators(none, tokenizer).items():
@@ -111,6 +119,8 @@ def test_odd_pages(spark, tmp_path):
         (5, "u", response, None, ""),
         (None, "u", revisit, 2, None),
     }
+    tasks = warc.read_archives(index, f"file://{tmp_path}/archive").select(F.spark_partition_id()).distinct().count()
+    assert tasks > 1
     some = index.where("url = 'u' and length > 0").orderBy("offset").limit(2)
     assert warc.read_archives(some, f"file://{tmp_path}/archive").count() == 2
     assert warc.write_archives(pages.where("false"), f"file://{tmp_path}/none").count() == 0
