@@ -27,6 +27,8 @@ from streamfold.session import scratch_path
 
 #: Shorter payloads are always stored, however often they repeat.
 LEAST_SHARED_BYTES = 1000
+#: Bytes of archives that one task reads, about.
+TASK_BYTES = 1 << 26
 #: Ranges closer than this are read together, up to the second number of bytes.
 GAP_BYTES, READ_BYTES = 1 << 16, 1 << 23
 
@@ -148,7 +150,10 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                         yield pa.RecordBatch.from_pylist(found, kinds)
                 at = end
 
-    wanted = index.select("file", "offset", "length").repartition("file").sortWithinPartitions("file", "offset")
+    # The index is small whatever the archives hold, so its own size says nothing about the work.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_BYTES))
+    wanted = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return wanted.mapInArrow(read, _RECORD)
 
 
