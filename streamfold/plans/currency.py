@@ -519,6 +519,36 @@ def rate_series_per_minute(
     )
 
 
+def daily_average_rates(spark: SparkSession, data_dir: str, end: dt.datetime = SERIES_END) -> DataFrame:
+    """Opening, highest, lowest, closing and time-weighted average rate per currency and
+    UTC day, for booking a day's orders at one rate.
+
+    A rate is in force until the currency's next one, the newest until ``end``; it
+    counts in every day that it reaches.  Under a null rate there is no rate:
+    ``covered_s`` says for how many seconds of the day there was one.
+    """
+    use_utc(spark)
+    rates = read_topic(spark, data_dir, RATES).where(F.col("proctime") < _instant(end))
+    ranges = version_ranges(rates, key="currency", time="proctime", order=list(ARRIVAL)).where(F.col("rate").isNotNull())
+    until = F.coalesce("valid_to", _instant(end))
+    # One row for each day that a version reaches; a range that ends at midnight has no part of the next day.
+    last = F.to_date(F.timestamp_micros(F.unix_micros(until) - 1))
+    parts = ranges.select("currency", "rate", "valid_from", until.alias("until"), F.explode(F.sequence(F.to_date("valid_from"), last)).alias("day"))
+    midnight = F.col("day").cast("timestamp")
+    since = F.greatest("valid_from", midnight)
+    parts = parts.withColumn("since", since).withColumn(
+        "seconds", (F.unix_micros(F.least("until", F.date_add("day", 1).cast("timestamp"))) - F.unix_micros(since)) / F.lit(1e6)
+    )
+    return parts.groupBy("currency", "day").agg(
+        F.min_by("rate", "since").alias("open_rate"),
+        F.max("rate").alias("high_rate"),
+        F.min("rate").alias("low_rate"),
+        F.max_by("rate", "since").alias("close_rate"),
+        (F.sum(F.col("rate") * F.col("seconds")) / F.sum("seconds")).alias("avg_rate"),
+        F.sum("seconds").alias("covered_s"),
+    )
+
+
 def rate_update_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per currency: distinct version times, first and last, longest gap (s)."""
     use_utc(spark)
@@ -595,6 +625,17 @@ SELECT g.currency, g.minute, r.rate, r.proctime
 FROM grid g ASOF JOIN ({_RATE_VERSIONS}) r
   ON g.currency = r.currency AND g.minute + INTERVAL 1 MINUTE > r.proctime"""
 
+DAILY_AVERAGE_RATES_SQL = f"""
+WITH r AS (SELECT currency, rate, proctime AS a, coalesce(lead(proctime) OVER (PARTITION BY currency ORDER BY proctime),
+                                                      TIMESTAMPTZ '2026-03-09 00:00:00+00') AS b
+           FROM ({_RATE_VERSIONS}) WHERE proctime < TIMESTAMPTZ '2026-03-09 00:00:00+00'),
+d AS (SELECT r.*, d, greatest(a, d) AS since, epoch_us(least(b, d + INTERVAL 1 DAY)) - epoch_us(greatest(a, d)) AS us
+      FROM r, generate_series(TIMESTAMPTZ '2026-01-01 00:00:00+00', TIMESTAMPTZ '2026-03-08 00:00:00+00', INTERVAL 1 DAY) s(d)
+      WHERE rate IS NOT NULL AND a < d + INTERVAL 1 DAY AND b > d)
+SELECT currency, CAST(timezone('UTC', d) AS DATE) AS day, arg_min(rate, since) AS open_rate, max(rate) AS high_rate,
+       min(rate) AS low_rate, arg_max(rate, since) AS close_rate, sum(rate * us::DOUBLE) / sum(us) AS avg_rate, sum(us) / 1e6 AS covered_s
+FROM d GROUP BY 1, 2"""
+
 RATE_UPDATE_GAPS_SQL = f"""
 WITH v AS (SELECT currency, proctime,
                   lead(proctime) OVER (PARTITION BY currency ORDER BY proctime) AS nxt

@@ -12,7 +12,7 @@ window of broker time, arrival time or payload time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamfold.functions.scalars import utc_text
@@ -126,6 +126,65 @@ def transactions_without_profile(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+HOUR_US = 3_600_000_000
+DAY_US = 24 * HOUR_US
+
+
+def transaction_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction with the person's recent activity and job title at its time, as
+    input for a fraud model.
+
+    A transaction's history is what the same name did before its event time, late rows
+    included; what comes later never changes its values.  ``count_1h``, ``count_24h``
+    and ``volume_24h`` cover the history up to that long before, ``since_previous_s``
+    and ``new_account`` all of it.
+
+    The history of a name is cut by days.  A day's rows also stand in the next day as
+    history, and one row carries the last time before; so a busy name is a task for
+    each day, not one in all.
+    """
+    profiles, transactions = _inputs(spark, data_dir)
+    keyed = transactions.where(F.col("name").isNotNull() & F.col("piProctime").isNotNull())
+    rows = distinct_messages(keyed.select("msg_id", "name", "accountName", "amount", "piProctime"))
+    at = F.unix_micros("piProctime")
+    rows = rows.select("*", at.alias("at"), F.floor(at / F.lit(DAY_US)).alias("slice"), F.lit(1).alias("counts"))
+    history = rows.select("name", "amount", "at", (F.col("slice") + 1).alias("slice"), "counts")
+    earlier = Window.partitionBy("name").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    last = rows.groupBy("name", "slice").agg(F.max("at").alias("last"))
+    last = last.select("name", "slice", F.max("last").over(earlier).alias("at"), F.lit(0).alias("counts")).where("at is not null")
+    both = rows.unionByName(history, allowMissingColumns=True).unionByName(last, allowMissingColumns=True)
+    before = Window.partitionBy("name", "slice").orderBy("at")
+    hour, day = (before.rangeBetween(-us, -1) for us in (HOUR_US, DAY_US))
+    ever = before.rangeBetween(Window.unboundedPreceding, -1)
+    found = both.select(
+        "msg_id",
+        F.col("name").alias("t_name"),
+        "accountName",
+        "piProctime",
+        "at",
+        ((F.col("at") - F.max("at").over(ever)) / F.lit(1e6)).alias("since_previous_s"),
+        F.coalesce(F.sum("counts").over(hour), F.lit(0)).alias("count_1h"),
+        F.coalesce(F.sum("counts").over(day), F.lit(0)).alias("count_24h"),
+        F.sum(F.abs("amount")).over(day).alias("volume_24h"),
+    ).where("msg_id is not null")
+    first = rows.where("accountName is not null").groupBy(F.col("name").alias("t_name"), "accountName").agg(F.min("at").alias("first_at"))
+    found = found.join(first, ["t_name", "accountName"], "left").withColumn("new_account", F.col("first_at") == F.col("at"))
+    titled = asof_join(
+        found.drop("at", "first_at"),
+        profile_versions(profiles),
+        probe_key="t_name",
+        version_key="personName",
+        probe_time="piProctime",
+        version_time="pProctime",
+        version_order=["p_ingest_time", "p_msg_id"],
+        probe_id="msg_id",
+        how="left",
+    )
+    age = (F.unix_micros("piProctime") - F.unix_micros("pProctime")) / F.lit(1e6)
+    kept = ["since_previous_s", "count_1h", "count_24h", "volume_24h", "new_account", "jobTitle"]
+    return titled.select("msg_id", F.col("t_name").alias("name"), "piProctime", *kept, age.alias("profile_age_s"))
+
+
 def person_version_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job-title history per person with the interval each version is in force."""
     profiles, _ = _inputs(spark, data_dir)
@@ -481,3 +540,15 @@ SELECT topic, msg_id, name, make_timestamp(wm) AS watermark FROM judged WHERE la
 PAYLOAD_TIME_LATE_COUNTS_SQL = f"""
 WITH {_PAYLOAD_MARKED}
 SELECT topic, count(*) AS rows, count(*) FILTER (WHERE late) AS late_rows FROM judged GROUP BY 1"""
+
+TRANSACTION_HISTORY_FEATURES_SQL = f"""
+WITH t AS ({_TX_ONCE}),
+f AS (SELECT t.msg_id, t.name, t.piProctime, (epoch_us(t.piProctime) - epoch_us(max(h.piProctime))) / 1e6 AS since_previous_s,
+             count(h.msg_id) FILTER (WHERE h.piProctime >= t.piProctime - INTERVAL 1 HOUR) AS count_1h,
+             count(h.msg_id) FILTER (WHERE h.piProctime >= t.piProctime - INTERVAL 24 HOUR) AS count_24h,
+             sum(abs(h.amount)) FILTER (WHERE h.piProctime >= t.piProctime - INTERVAL 24 HOUR) AS volume_24h,
+             CASE WHEN t.accountName IS NOT NULL THEN count(h.msg_id) FILTER (WHERE h.accountName = t.accountName) = 0 END AS new_account
+      FROM t LEFT JOIN t h ON h.name = t.name AND h.piProctime < t.piProctime
+      WHERE t.name IS NOT NULL AND t.piProctime IS NOT NULL GROUP BY t.msg_id, t.name, t.piProctime, t.accountName)
+SELECT f.*, p.jobTitle, (epoch_us(f.piProctime) - epoch_us(p.pProctime)) / 1e6 AS profile_age_s
+FROM f ASOF LEFT JOIN ({_PROFILE_VERSIONS}) p ON f.name = p.name AND f.piProctime >= p.pProctime"""
