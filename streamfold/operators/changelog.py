@@ -25,16 +25,21 @@ def running_sum_changelog(
     value: Column,
     id_col: str,
     order: Sequence[str],
+    opening: DataFrame | None = None,
 ) -> DataFrame:
     """Changelog of the running sum of ``value`` per ``key``.
 
     The first row of a key emits ``+I`` with its total; a later row that
     changes the total emits ``-U`` with the old total and ``+U`` with the new
     one; a row adding 0 emits nothing.  Output: ``id_col, op, key, total``.
-    Summing +I/+U minus -U totals per key gives the final total.
+    Summing +I/+U minus -U totals per key gives the final total.  ``opening`` holds
+    ``key`` and ``total`` of an earlier part of the log, which emits nothing again.
     """
     extra = [c for c in order if c not in (id_col, key)]
     d = df.select(F.col(id_col), F.col(key), *[F.col(c) for c in extra], value.cast("long").alias("_x"))
+    if opening is not None:
+        # Rows without an arrival time come first.
+        d = d.unionByName(opening.select(key, F.col("total").alias("_x")), allowMissingColumns=True)
     run = running_totals(
         d,
         partition_by=[key],
@@ -50,7 +55,8 @@ def running_sum_changelog(
         F.when(changed, F.struct(F.lit("+U").alias("op"), F.col("total").alias("total"))),
     )
     return (
-        run.select(id_col, key, F.explode(ops).alias("_c"))
+        run.where(F.col(id_col).isNotNull())
+        .select(id_col, key, F.explode(ops).alias("_c"))
         .where(F.col("_c").isNotNull())
         .select(id_col, F.col("_c.op").alias("op"), key, F.col("_c.total").alias("total"))
     )
@@ -64,6 +70,7 @@ def current_row_changelog(
     value: str,
     id_col: str,
     order: Sequence[str],
+    opening: DataFrame | None = None,
 ) -> DataFrame:
     """Changelog of the current ``value`` per ``key``, current = newest ``time``.
 
@@ -71,8 +78,11 @@ def current_row_changelog(
     the current row's time; an older row changes nothing.  The first current
     row emits ``+I``; a new current row with a different value (null is a
     value) emits ``-U`` with the old value and time, ``+U`` with the new.
-    Output: ``id_col, op, key, value, time``.
+    Output: ``id_col, op, key, value, time``.  ``opening`` holds ``key``, ``time`` and
+    ``value`` of the rows current after an earlier part of the log.
     """
+    if opening is not None:
+        df = df.unionByName(opening.select(key, time, value), allowMissingColumns=True)
     rank = F.struct(F.col(time).alias("t"), *[F.col(c).alias(f"o{i}") for i, c in enumerate(order)], F.col(value).alias("v"))
     d = df.where(F.col(key).isNotNull() & F.col(time).isNotNull()).select(
         id_col, key, time, value, *[c for c in order if c not in (id_col, key, time, value)], rank.alias("_rank")
@@ -95,7 +105,8 @@ def current_row_changelog(
         F.when(change, F.struct(F.lit("+U").alias("op"), F.col(value).alias("v"), F.col(time).alias("t"))),
     )
     return (
-        run.select(id_col, key, F.explode(ops).alias("_c"))
+        run.where(F.col(id_col).isNotNull())
+        .select(id_col, key, F.explode(ops).alias("_c"))
         .where(F.col("_c").isNotNull())
         .select(id_col, F.col("_c.op").alias("op"), key, F.col("_c.v").alias(value), F.col("_c.t").alias(time))
     )

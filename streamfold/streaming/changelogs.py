@@ -1,177 +1,79 @@
-"""Streaming changelogs with retractions, kept in keyed state.
+"""Streaming changelogs with retractions.
 
 Spark's update mode emits only the new value of a group.  The full change
 stream (``+I``, then ``-U`` old / ``+U`` new per change, each tagged with the
-message that caused it) needs the previous value, so these jobs keep it in
-``applyInPandasWithState`` per key and compute each micro-batch's changes
-with vectorised pandas operations in arrival order.  Output is insert-only
-(append mode): each change row is final once emitted.
-
-* ``running_sum_changes_stream``: running total per key of a plain log.
-* ``current_row_changes_stream``: the current row per key, where a row
-  becomes current when its event time is at or after the current one's.
+message that caused it) needs the previous value.  The handlers here
+(``foreachBatch``) keep the last value of each key in a merged table
+(``streaming.tables``) and give each micro-batch to the changelog builders of
+``operators.changelog``, with those values as its opening.  These work in two levels,
+totals of slices and then rows within a slice, so a key with most of a batch is
+spread over tasks.
+
+Every batch writes its changes to ``changes/batch=<id>`` and then the new values; a
+batch that Spark runs again replaces both.  A handler takes each message once:
+copies are dropped upstream (``dropDuplicates``).
 """
 
 from __future__ import annotations
 
-import pickle
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_STATE = StructType([StructField("blob", BinaryType(), True)])
-ARRIVAL = ("ingest_time", "msg_id")
+from streamfold.operators.changelog import current_row_changelog, running_sum_changelog
+from streamfold.sources.topics import ARRIVAL
+from streamfold.streaming.tables import merge_by_key, read_snapshot
 
+Handler = Callable[[DataFrame, int], None]
 
-def _ordered(batches) -> pd.DataFrame | None:
-    """One micro-batch of a key in arrival order.  Copies of a message are
-    dropped upstream (``dropDuplicatesWithinWatermark``); batches arrive in
-    processing order, which for a stream is its arrival order."""
-    frames = [pdf for pdf in batches if len(pdf)]
-    if not frames:
-        return None
-    return pd.concat(frames, ignore_index=True).sort_values(list(ARRIVAL), kind="stable", ignore_index=True)
 
+def read_changes(spark: SparkSession, root: str) -> DataFrame:
+    """All changes that a handler wrote below ``root``."""
+    return spark.read.parquet(f"{root}/changes").drop("batch")
 
-def _changes_frame(ids, ops, keys, values, cols) -> pd.DataFrame:
-    return pd.DataFrame(dict(zip(cols, [ids, ops, keys, values])))
 
-
-def running_sum_changes_stream(df: DataFrame, *, key: str, value: str) -> DataFrame:
+def running_sum_changes_handler(root: str, *, key: str, value: str) -> Handler:
     """Change stream of the running sum of integer ``value`` per ``key``.
 
-    ``df`` needs ``msg_id``, ``ingest_time``, ``key`` and ``value`` and holds
-    each message once.  The first row of a key emits ``+I`` with its total;
-    a later row that changes it emits ``-U`` (old total) and ``+U`` (new
-    total); a zero emits nothing.
-    Output: ``msg_id, op, key, total`` (BIGINT).
+    Batches need ``msg_id``, ``ingest_time``, ``key`` and ``value``.  The first row of a
+    key emits ``+I`` with its total; a later row that changes it emits ``-U`` (old
+    total) and ``+U`` (new total); a zero emits nothing.
+    Changes: ``msg_id, op, key, total`` (BIGINT).
     """
-    out_schema = StructType(
-        [
-            StructField("msg_id", LongType(), True),
-            StructField("op", StringType(), True),
-            StructField(key, StringType(), True),
-            StructField("total", LongType(), True),
-        ]
-    )
-    cols = ["msg_id", "op", key, "total"]
-
-    def step(group, batches, state):
-        rows = _ordered(batches)
-        if rows is None:
-            return
-        total = pickle.loads(state.get[0]) if state.exists else None
-        x = rows[value].astype("int64").to_numpy()
-        start = 0 if total is None else total
-        running = start + np.cumsum(x)
-        before = running - x
-        first = np.zeros(len(rows), dtype=bool)
-        if total is None:
-            first[0] = True
-        changed = ~first & (x != 0)
-        ids, k = rows["msg_id"].to_numpy(), group[0]
-        parts = [
-            _changes_frame(ids[first], "+I", k, running[first], cols),
-            _changes_frame(ids[changed], "-U", k, before[changed], cols),
-            _changes_frame(ids[changed], "+U", k, running[changed], cols),
-        ]
-        state.update((pickle.dumps(int(running[-1])),))
-        out = pd.concat(parts, ignore_index=True)
-        if len(out):
-            yield out
-
-    return (
-        df.select("msg_id", "ingest_time", key, value)
-        .groupBy(key)
-        .applyInPandasWithState(step, out_schema, _STATE, "append", GroupStateTimeout.NoTimeout)
-    )
-
-
-def current_row_changes_stream(df: DataFrame, *, key: str, time: str, value: str) -> DataFrame:
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select("msg_id", "ingest_time", key, F.col(value).cast("long").alias(value)).where(F.col(key).isNotNull())
+        sums = rows.groupBy(key).agg(F.sum(value).alias("total"))
+        before = read_snapshot(spark, f"{root}/values", before=batch_id)
+        if before is not None:
+            before = before.join(sums.select(key), key, "left_semi").select(key, "total")
+            sums = sums.unionByName(before).groupBy(key).agg(F.sum("total").alias("total"))
+        changes = running_sum_changelog(rows, key=key, value=F.col(value), id_col="msg_id", order=list(ARRIVAL), opening=before)
+        changes.write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
+        merge_by_key(spark, f"{root}/values", sums.withColumn("as_of", F.lit(batch_id)), batch_id, keys=[key], order=["as_of"])
+
+    return handle
+
+
+def current_row_changes_handler(root: str, *, key: str, time: str, value: str) -> Handler:
     """Change stream of the current ``value`` per ``key``.
 
     In arrival order a row becomes current when its ``time`` is at or after
     the current row's; the first current row emits ``+I``; a new current row
     with a different value (null is a value) emits ``-U`` with the old value
-    and time and ``+U`` with the new.  Output: ``msg_id, op, key, value,
-    time``.
+    and time and ``+U`` with the new.  Changes: ``msg_id, op, key, value, time``.
     """
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    out_schema = StructType(
-        [
-            StructField("msg_id", LongType(), True),
-            StructField("op", StringType(), True),
-            StructField(key, fields[key], True),
-            StructField(value, fields[value], True),
-            StructField(time, fields[time], True),
-        ]
-    )
-    cols = ["msg_id", "op", key, value, time]
-    integral = fields[value].typeName() in ("integer", "long", "short", "byte")
-
-    def step(group, batches, state):
-        rows = _ordered(batches)
-        if rows is None:
-            return
-        current = pickle.loads(state.get[0]) if state.exists else None
-        t = rows[time].to_numpy(dtype="datetime64[ns]")
-        v = np.array([_py(x) for x in rows[value]], dtype=object)
-        if integral:
-            v = np.array([None if x is None else int(x) for x in v], dtype=object)
-        # Greatest time before each row (the state's current row included).
-        seen = np.maximum.accumulate(t)
-        prior = np.concatenate([[np.datetime64("NaT")], seen[:-1]])
-        if current is not None:
-            last_t = np.datetime64(current[1], "ns")
-            prior = np.where(np.isnat(prior), last_t, np.maximum(prior, last_t))
-        becomes = np.isnat(prior) | (t >= prior)
-        idx = np.arange(len(rows))
-        last_current = np.maximum.accumulate(np.where(becomes, idx, -1))
-        prev_idx = np.concatenate([[-1], last_current[:-1]])
-        cur_v = current[0] if current else None
-        cur_t = np.datetime64(current[1], "ns") if current else np.datetime64("NaT", "ns")
-        at = np.maximum(prev_idx, 0)
-        prev_v = np.where(prev_idx >= 0, v[at], np.array([cur_v] * len(rows), dtype=object))
-        prev_t = np.where(prev_idx >= 0, t[at], cur_t)
-        has_prev = prev_idx >= 0 if current is None else np.ones(len(rows), dtype=bool)
-        first = becomes & ~has_prev
-
-        def same(a, b):
-            return (a is None and b is None) or (a is not None and b is not None and a == b)
-
-        differs = np.array([not same(_py(a), _py(b)) for a, b in zip(v, prev_v)], dtype=bool)
-        change = becomes & has_prev & differs
-        ids, k = rows["msg_id"].to_numpy(), group[0]
-        parts = [
-            pd.DataFrame({"msg_id": ids[first], "op": "+I", key: k, value: v[first], time: t[first]}),
-            pd.DataFrame({"msg_id": ids[change], "op": "-U", key: k, value: prev_v[change], time: prev_t[change]}),
-            pd.DataFrame({"msg_id": ids[change], "op": "+U", key: k, value: v[change], time: t[change]}),
-        ]
-        cur_i = last_current[-1]
-        new_current = current if cur_i < 0 else (_py(v[cur_i]), pd.Timestamp(t[cur_i]))
-        state.update((pickle.dumps(new_current),))
-        out = pd.concat(parts, ignore_index=True)[cols]
-        if len(out):
-            yield out
-
-    return (
-        df.select("msg_id", "ingest_time", key, time, value)
-        .where(f"`{key}` IS NOT NULL AND `{time}` IS NOT NULL")
-        .groupBy(key)
-        .applyInPandasWithState(step, out_schema, _STATE, "append", GroupStateTimeout.NoTimeout)
-    )
-
-
-def _py(x):
-    """A pandas/numpy scalar as a plain Python value, NaN/NA as None."""
-    if x is None:
-        return None
-    try:
-        if pd.isna(x):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return x.item() if hasattr(x, "item") else x
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select("msg_id", "ingest_time", key, time, value).where(F.col(key).isNotNull() & F.col(time).isNotNull())
+        before = read_snapshot(spark, f"{root}/values", before=batch_id)
+        if before is not None:
+            before = before.join(rows.select(key).distinct(), key, "left_semi")
+        changes = current_row_changelog(rows, key=key, time=time, value=value, id_col="msg_id", order=list(ARRIVAL), opening=before)
+        changes.write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
+        merge_by_key(spark, f"{root}/values", rows, batch_id, keys=[key], order=[time, *ARRIVAL])
+
+    return handle
