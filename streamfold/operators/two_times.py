@@ -87,7 +87,7 @@ def missed_versions(probes: DataFrame, versions: DataFrame, probe_delay_ms: int,
     """
     rows = stored(emission_times(probes, versions, probe_delay_ms, version_delay_ms), "emission-times")
     emitted = rows.where("side = 'probe' and due is not null").select("id", "key", "time", F.greatest("due", "arrival").alias("emitted"))
-    # Time zero ends the list of sizes: the block of all versions that were never late.
+    # Versions that were never late have a block of their own.
     on_time = F.array(F.struct(F.lit(-1).alias("size"), F.lit(0).cast("long").alias("block")))
     named = lambda df: df.select(*[F.col(c).alias(f"v_{c}") for c in ROW])
 
@@ -95,7 +95,8 @@ def missed_versions(probes: DataFrame, versions: DataFrame, probe_delay_ms: int,
         return asof_join(p, v, probe_key=key, version_key=f"v_{key}", probe_time="time", version_time="v_time", version_order=["v_arrival", "v_id"], how=how)
 
     missed = joined(emitted, named(versions), "key", "inner").where("v_arrival > emitted")
-    missed = missed.select("id", "key", "time", "emitted", F.col("v_id").alias("right"))
+    # Few rows; the second join reads its probes several times.
+    missed = stored(missed.select("id", "key", "time", "emitted", F.col("v_id").alias("right")), "missed-versions")
     late = F.coalesce(F.col("v_arrival") > F.col("due"), F.lit(False))
     seen = rows.where("side = 'version'").select(*[F.col(c).alias(f"v_{c}") for c in ROW], "due")
     seen = seen.select("v_id", "v_key", "v_time", "v_arrival", F.explode(F.when(late, _blocks_of(F.col("v_arrival"))).otherwise(on_time)).alias("part"))

@@ -19,7 +19,7 @@ from streamfold.functions.scalars import utc_text
 from streamfold.operators.asof import asof_join, version_ranges
 from streamfold.operators.prefix import running_totals, time_slice
 from streamfold.operators.window_join import window_fanout, window_join, window_number
-from streamfold.session import use_utc
+from streamfold.session import stored, use_utc
 from streamfold.sources.topics import ARRIVAL, distinct_messages, read_topic
 
 PROFILES = "person_profiles"
@@ -169,8 +169,9 @@ def transaction_history_features(spark: SparkSession, data_dir: str) -> DataFram
     ).where("msg_id is not null")
     first = rows.where("accountName is not null").groupBy(F.col("name").alias("t_name"), "accountName").agg(F.min("at").alias("first_at"))
     found = found.join(first, ["t_name", "accountName"], "left").withColumn("new_account", F.col("first_at") == F.col("at"))
+    # The as-of join reads its probes several times.
     titled = asof_join(
-        found.drop("at", "first_at"),
+        stored(found.drop("at", "first_at"), "transaction-histories"),
         profile_versions(profiles),
         probe_key="t_name",
         version_key="personName",
