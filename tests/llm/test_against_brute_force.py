@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -187,6 +188,35 @@ def test_secrets_are_masked_and_plain_text_stays(spark):
     assert [out[60 + k] for k in range(4)] == plain
 
 
+def test_secrets_of_any_length_names_and_addresses(spark):
+    # Credentials, people and addresses made up for the test.
+    cases = {
+        "password=hunter2": "password=[SECRET]",
+        "password: Tr0ub4dor&3.": "password: [SECRET].",
+        "api_key=abcdefghijklmnopqrstuv": "api_key=[SECRET]",
+        '{"password": "letmein", "x": 1}': '{"password": "[SECRET]", "x": 1}',
+        "I met John Smith in Paris": "I met [NAME] in Paris",
+        "Dear Anna, hello": "Dear [NAME], hello",
+        "She lives at 12 Baker Street, London": "She lives at [ADDRESS], London",
+        "Goethestraße 12, 60313 Frankfurt": "[ADDRESS], 60313 Frankfurt",
+    }
+    plain = ["Secret: never give up", "the password is required here", "Dear Customer, hello", "Licensed under the Apache License", "New York City", "tokens: the model reads"]
+    plain += ["In Mark Mark Mark Mark we trust", "password=", 'password: ""', "password"]
+    others = [f"text {k} Of The Kind with Many Capitals" for k in range(50)]
+    for around in ([], others):
+        docs = spark.createDataFrame([(t,) for t in [*cases, *plain, *around]], "text string")
+        masked = personal_data.mask(personal_data.train(docs))("text").alias("masked")
+        got = {r["text"]: r["masked"] for r in docs.select("text", masked).collect()}
+        assert got == cases | {t: t for t in plain + around}
+
+
+def test_candidates_take_linear_time():
+    for text in ("password=" * 40_000, "Anna " * 60_000, "12 Baker " * 30_000, "a1" * 150_000, "Mr " * 60_000, "token: 'x" * 30_000):
+        before = time.monotonic()
+        personal_data.candidates(text)
+        assert time.monotonic() - before < 5
+
+
 def test_classifier_on_held_out_texts():
     rng = np.random.default_rng(9)
     features = lambda label: np.unique(np.r_[rng.integers(0, 60000, 40), rng.integers(0, 30, 6) + 30 * label])
