@@ -3,13 +3,14 @@
 Each source sends its documents, in a shuffled order that a seed fixes, into
 one queue.  A document's virtual finish time is the number of its source's
 words sent so far over the source's target, so sources advance in proportion
-to their targets.  The mix is the queue in order of finish time, cut where the
-word budget is used up.  A source whose target exceeds its size starts over,
-up to ``most_repeats`` times.
-
-Everything is DataFrame functions.  Running totals are taken in fixed slices
-of the shuffled order and of virtual time, so that no source, however large,
-is sorted or summed in one task.
+to their targets.  The mix is the queue in order of finish time, cut at time 1:
+there every source has sent its target, and the word budget, the sum of the
+targets, is used up.  A source whose target exceeds its size starts over, up to
+``most_repeats`` times.
+
+Everything is DataFrame functions.  Running totals are taken in fixed slices of
+the shuffled order, and what is known of a source reaches its documents by slice
+too, so that no source, however large, is sorted, summed or joined in one task.
 """
 
 from __future__ import annotations
@@ -19,8 +20,6 @@ from pyspark.sql import functions as F
 
 from streamfold.llm.tables import read_table, saved
 
-#: Slices of each source's shuffled order, and of one unit of virtual time.
-SLICES = 4096
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 
@@ -30,14 +29,17 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def _running(df: DataFrame, keys: list[str], slice_: str, order: list[str], value: str, out: str) -> DataFrame:
-    """Add ``out``: the sum of ``value`` up to and with each row, by ``keys``, in
-    the order of ``slice_`` and then ``order``."""
-    sums = df.groupBy(*keys, slice_).agg(F.sum(value).alias("_sum"))
-    earlier = Window.partitionBy(*keys).orderBy(slice_).rowsBetween(Window.unboundedPreceding, -1)
-    sums = sums.select(*keys, slice_, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_earlier"))
-    within = Window.partitionBy(*keys, slice_).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return df.join(sums, [*keys, slice_]).withColumn(out, F.col("_earlier") + F.sum(value).over(within)).drop("_earlier")
+def _sent(units: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add ``sent``, the words that a source has sent up to and with each document,
+    and the columns of ``targets``, one row for each source."""
+    # 4096 slices of each source's shuffled order.
+    units = units.withColumn("slice", F.shiftright("place", 52))
+    earlier = Window.partitionBy("source_key").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = units.groupBy("source_key", "slice").agg(F.sum("weighs").alias("words"))
+    slices = slices.withColumn("earlier", F.coalesce(F.sum("words").over(earlier), F.lit(0))).drop("words").join(targets, "source_key")
+    within = Window.partitionBy("source_key", "slice").orderBy("place", "doc_id", "text_key").rowsBetween(Window.unboundedPreceding, 0)
+    sent = F.col("earlier") + F.sum("weighs").over(within)
+    return units.join(slices, ["source_key", "slice"]).withColumn("sent", sent).drop("slice", "place", "earlier")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_repeats: int = 3) -> DataFrame:
@@ -71,11 +73,12 @@ def mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_repeats:
     Returns one row per document: ``doc_id``, ``text_key`` (a hash that with
     ``doc_id`` and ``source`` names the row), ``source``, ``size`` (words),
     ``source_size``, ``target`` (words the mix should take from the source),
-    ``repeats`` (times taken, at most ``most_repeats``) and ``taken`` (words).
+    ``repeats`` (times taken, at most ``most_repeats``), ``taken`` (words),
+    ``finish`` (virtual time of the first turn) and ``round`` (time between turns).
 
-    Documents are taken whole.  Where the cut leaves a source short of its
-    target, the one further document whose size comes nearest to the gap is
-    added if that brings the source nearer.  Null or empty texts have size 0
+    Documents are taken whole.  As the cut leaves a source short of its target,
+    the one further document whose size comes nearest to the gap is added if that
+    brings the source nearer.  Null or empty texts have size 0
     and are taken with the first round; a null source is a source of its own,
     the last; fully repeated rows are taken together; an empty table gives an
     empty mix.  Columns other than the three are ignored.
@@ -86,45 +89,43 @@ def mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_repeats:
     place = F.xxhash64(F.lit(seed), "doc_id", "text_key")
     unit = ["doc_id", "source_key", "text_key"]
     units = rows.groupBy(*unit).agg(F.max("size").alias("size"), F.sum("size").alias("weighs"))
-    units = units.withColumn("place", place).withColumn("slice", F.shiftright("place", 52))
     sizes = rows.groupBy("source_key").agg(F.sum("size").alias("source_size"))
-    targets = saved(source_targets(sizes, weights, most_repeats).select("source_key", "source_size", "target"), "mix-targets")
-    sent = _running(units, ["source_key"], "slice", ["place", "doc_id", "text_key"], "weighs", "sent").drop("slice", "place")
-    queue = saved(sent.join(targets, "source_key"), "mix-queue")
-
-    finish = lambda k: F.try_divide(F.col("sent") + F.lit(k) * F.col("source_size"), F.col("target"))
-    turns = queue.where("target > 0 and weighs > 0").select(F.explode(F.array(*[finish(k) for k in range(most_repeats)])).alias("finish"), "weighs")
-    turns = turns.where("finish < 2").withColumn("slice", F.floor(F.col("finish") * SLICES))
-    budget = targets.agg(F.sum("source_size")).first()[0] or 0
-    total = _running(turns, [], "slice", ["finish"], "weighs", "total") if budget else None
+    targets = source_targets(sizes, weights, most_repeats).select("source_key", "source_size", "target")
+    queue = _sent(units.withColumn("place", place), targets)
+    queue = queue.withColumn("finish", F.coalesce(F.try_divide("sent", "target"), F.lit(0.0)))
+    queue = queue.withColumn("round", F.coalesce(F.try_divide("source_size", "target"), F.lit(0.0)))
     # A source that just meets its target may finish a rounding error after 1.
-    cut = max(1.0, total.where(F.col("total") <= budget).agg(F.max("finish")).first()[0] or 0.0) + 1e-9 if budget else 0.0
-    times = sum((finish(k) <= cut).cast("int") for k in range(most_repeats))
-    counted = queue.withColumn("repeats", F.when(F.col("weighs") == 0, F.lit(1)).otherwise(F.coalesce(times, F.lit(0))))
-    gaps = counted.groupBy("source_key").agg((F.first("target") - F.sum(F.col("repeats") * F.col("weighs"))).alias("gap"))
-    able = counted.where((F.col("repeats") < most_repeats) & (F.col("weighs") > 0)).join(gaps, "source_key")
-    able = able.where(F.abs(F.col("gap") - F.col("weighs")) < F.abs("gap"))
-    near = F.struct(F.abs(F.col("gap") - F.col("weighs")).alias("off"), "doc_id", "text_key")
-    added = able.groupBy("source_key").agg(F.min(near).alias("near"))
-    added = added.select("source_key", F.col("near.doc_id").alias("added_id"), F.col("near.text_key").alias("added_key"))
-    more = F.col("added_key").eqNullSafe(F.col("text_key")) & F.col("added_id").eqNullSafe(F.col("doc_id"))
-    counted = counted.join(added, "source_key", "left").withColumn("repeats", F.col("repeats") + more.cast("int"))
-    known = counted.select(F.col("doc_id").alias("_id"), F.col("source_key").alias("_source"), F.col("text_key").alias("_key"), "source_size", "target", "repeats")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("source_key") == F.col("_source")) & (F.col("text_key") == F.col("_key"))
-    found = rows.join(known, same)
-    return found.select(
-        "doc_id", "text_key", "source", "size", "source_size", "target", "repeats", (F.col("repeats") * F.col("size")).alias("taken")
+    turns = sum((F.col("finish") + F.lit(k) * F.col("round") <= 1 + 1e-9).cast("int") for k in range(most_repeats))
+    queue = saved(queue.withColumn("repeats", F.when(F.col("weighs") == 0, F.lit(1)).otherwise(turns)), "mix-queue")
+
+    gaps = queue.groupBy("source_key").agg((F.first("target") - F.sum(F.col("repeats") * F.col("weighs"))).alias("gap"))
+    # One document for each size is enough to look for the nearest.
+    spare = queue.where((F.col("repeats") < most_repeats) & (F.col("weighs") > 0))
+    spare = spare.groupBy("source_key", "weighs").agg(F.min(F.struct("doc_id", "text_key")).alias("unit")).join(gaps, "source_key")
+    off = F.abs(F.col("gap") - F.col("weighs"))
+    added = spare.where(off < F.abs("gap")).groupBy("source_key").agg(F.min(F.struct(off.alias("off"), "unit")).alias("near"))
+    added = added.select(F.col("source_key").alias("added_source"), "near.unit.*").toDF("added_source", "added_id", "added_key")
+    is_added = (F.col("source_key") == F.col("added_source")) & F.col("doc_id").eqNullSafe(F.col("added_id")) & (F.col("text_key") == F.col("added_key"))
+    drawn = queue.join(added, is_added, "left").withColumn("repeats", F.col("repeats") + F.col("added_key").isNotNull().cast("int"))
+
+    known = drawn.select(F.struct("doc_id", "source_key", "text_key").alias("unit"), "source_size", "target", "repeats", "finish", "round")
+    same = F.col("doc_id").eqNullSafe(F.col("unit.doc_id")) & (F.col("source_key") == F.col("unit.source_key")) & (F.col("text_key") == F.col("unit.text_key"))
+    taken = (F.col("repeats") * F.col("size")).alias("taken")
+    return rows.join(known, same).select(
+        rows["doc_id"], rows["text_key"], "source", "size", "source_size", "target", "repeats", taken, "finish", "round"
     )
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as ``mixture`` takes it,
-    in all its columns.  Documents that the mix doesn't reach are absent."""
-    plan = mixture(docs, **settings).where("repeats > 0")
-    plan = plan.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("source").alias("_source"), F.col("repeats").alias("_n")).distinct()
-    same = docs["doc_id"].eqNullSafe(plan["_id"]) & (F.xxhash64(docs["text"]) == plan["_key"]) & docs["source"].eqNullSafe(plan["_source"])
-    drawn = docs.join(plan, same).withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_n"))))
-    return drawn.select(*[drawn[c] for c in docs.columns])
+    in all its columns and in order of finish time, so that any stretch of the mix
+    has its sources near their target shares.  Documents that the mix doesn't reach
+    are absent."""
+    plan = mixture(docs, **settings).where("repeats > 0").select("doc_id", "text_key", "source", "repeats", "finish", "round").distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("row_key"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("row_key") == F.col("text_key")) & F.col("row.source").eqNullSafe(F.col("source"))
+    drawn = rows.join(plan, same).withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("repeats") - 1)))
+    return drawn.orderBy(F.col("finish") + F.col("turn") * F.col("round"), "doc_id", "text_key").select("row.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

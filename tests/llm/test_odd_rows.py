@@ -93,6 +93,21 @@ def test_defined_values(docs, tokenizer):
     assert [r["prints"] for r in results["signatures"] if r["doc_id"] in (0, 1, 2)] == [[], [], []]
 
 
+def test_the_mix_keeps_columns_and_interleaves_sources(spark):
+    rows = [(k, "w " * (1 + k % 7), f"s{k % 2}", k, -k, "x", 0) for k in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _id long, _n long, row string, finish int")
+    mix = mixing.mixed_documents(docs)
+    assert mix.columns == docs.columns
+    got = mix.collect()
+    assert {tuple(r) for r in got} <= set(rows)
+    # Sources weigh 5 and 2; the first holds half of all words and comes 10/7 times.
+    for part in (got[: len(got) // 4], got[-len(got) // 4 :], got):
+        words = Counter()
+        for r in part:
+            words[r["source"]] += len(r["text"]) // 2
+        assert abs(words["s0"] / words.total() - 5 / 7) < 0.03
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [0.0, 0.0]), (4, None), (5, []), (6, [nan, 1.0]), (7, [inf, 1.0]), (8, [None, 1.0])]
