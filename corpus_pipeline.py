@@ -29,9 +29,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """Keep one document of each group of near-duplicates, and one of repeated rows."""
     classes = near_copies.near_copies(docs).where("doc_id is not null")
     dropped = classes.groupBy("doc_id").agg(F.max("kept").alias("kept")).where(~F.col("kept")).select("doc_id")
-    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0))
-    left = docs.join(dropped, "doc_id", "left_anti").withColumn("_row", F.row_number().over(same))
-    return left.where((F.col("_row") == 1) | F.col("doc_id").isNull()).select(*docs.columns)
+    left = docs.join(dropped, "doc_id", "left_anti").select(F.struct(*docs.columns).alias("row"))
+    same = Window.partitionBy("row.doc_id", F.xxhash64("row.text")).orderBy(F.lit(0))
+    left = left.withColumn("copy", F.row_number().over(same))
+    return left.where((F.col("copy") == 1) | F.col("row.doc_id").isNull()).select("row.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
