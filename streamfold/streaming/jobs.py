@@ -10,6 +10,8 @@ stream; a service uses ``start`` with a processing-time trigger instead.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -62,13 +64,16 @@ def start(
     trigger: dict | None = None,
     query_name: str | None = None,
     partitions: int | None = None,
+    partition_by: Sequence[str] = (),
 ) -> StreamingQuery:
     """Start writing a stream to ``target`` with its checkpoint at ``checkpoint``.
 
     ``partitions`` sets the state partitions of a new query (see
-    ``state_partitions``)."""
+    ``state_partitions``); ``partition_by`` names columns that divide the table."""
     use_rocksdb_state(df)
     writer = df.writeStream.format(fmt).outputMode(output_mode).option("checkpointLocation", checkpoint)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(**(trigger or {"processingTime": "1 second"}))
@@ -84,10 +89,12 @@ def run_available(
     output_mode: str = "append",
     fmt: str = "parquet",
     partitions: int | None = None,
+    partition_by: Sequence[str] = (),
 ) -> StreamingQuery:
     """Process all input available now, then stop (blocking)."""
     q = start(
-        df, target, checkpoint, output_mode=output_mode, fmt=fmt, trigger={"availableNow": True}, partitions=partitions
+        df, target, checkpoint, output_mode=output_mode, fmt=fmt, trigger={"availableNow": True},
+        partitions=partitions, partition_by=partition_by,
     )
     q.awaitTermination()
     return q

@@ -7,6 +7,8 @@
   streams: Spark's stream-stream join on name and the tumbling window of
   broker time, whose state per window is dropped once the watermark passes
   its end.
+* ``payload_time_window_join_stream``: the same join on the producers' own times,
+  where messages do come late; late ones come out marked instead of being lost.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from streamfold.plans.persons import (
 )
 from streamfold.operators.window_join import window_join
 from streamfold.streaming.asof import asof_join_stream
+from streamfold.streaming.window_pairs import window_join_with_late_rows
 
 
 def transactions_with_job_title_stream(profiles: DataFrame, transactions: DataFrame, *, salts: int = 4) -> DataFrame:
@@ -114,6 +117,29 @@ def window_join_stream(
     )
 
 
+def payload_time_window_join_stream(
+    profiles: DataFrame,
+    transactions: DataFrame,
+    *,
+    size_seconds: int = BROKER_WINDOW_SECONDS,
+    delay_seconds: int = WINDOW_DELAY_SECONDS,
+    salts: int = 4,
+) -> DataFrame:
+    """Profiles and transactions of the same name in the same window of payload time.
+
+    Rows with ``late`` true are messages whose window had closed: ``p_msg_id`` or
+    ``t_msg_id`` says which.  Written with ``partition_by=["late"]`` they are a folder of
+    their own, ``late=true``."""
+    p = profiles.select(F.col("msg_id").alias("p_msg_id"), F.col("name").alias("p_name"), "jobTitle", "pProctime")
+    t = transactions.select(
+        F.col("msg_id").alias("t_msg_id"), F.col("name").alias("t_name"), "accountName", "amount", "transactionType", "piProctime"
+    )
+    return window_join_with_late_rows(
+        p, t, left_key="p_name", right_key="t_name", left_time="pProctime", right_time="piProctime",
+        left_id="p_msg_id", right_id="t_msg_id", size_seconds=size_seconds, delay=f"{delay_seconds} seconds", salts=salts,
+    )
+
+
 def projected_window_join_stream(
     profiles: DataFrame, transactions: DataFrame, *, size_seconds: int = 5, delay_seconds: int = WINDOW_DELAY_SECONDS
 ) -> DataFrame:
