Visits of users: one shuffle of the page views instead of five

Symptom: user_view_sessions wrote 620 MB of shuffle for 2.7 million page views (0.04 GB of Parquet).
Evidence: every view was shuffled for the previous view, for the start of its visit, for what is carried between slices of time and twice for the sums of the visit (101 to 142 MB each), because users that are cut into slices and those that are not went through the same union; counting views per user to find busy ones took another 11 MB.
Fix: users that are not busy take all steps after one shuffle by user, and only busy ones go through slices of time; busy keys are looked for among hash slots first, so that few keys are counted one by one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 949 -> 559 s, shuffle 6.38 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.81 GB, longest task 9 -> 20 s, peak JVM execution memory of a task 570 -> 470 MB; at 6 GB of input CPU 3651 -> 2169 s, shuffle 38.92 -> 6.62 GB, spill 0.07 -> 0.00 GB, read 7.50 -> 10.87 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 839 -> 570 MB; with hot keys, at 1 GB of input CPU 831 -> 602 s, shuffle 5.74 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.75 GB, longest task 9 -> 19 s, peak JVM execution memory of a task 570 -> 470 MB.

@@ -32,6 +32,9 @@ from pyspark.sql import functions as F
 CHUNK_ROWS = 1_000_000
 # Width of clock slices.
 SLICE_SECONDS = 60
+# Keys are first counted together, by hash, in this many slots.  They tell keys apart
+# as long as a slot's mean stays below a chunk: up to 16 billion rows.
+KEY_SLOTS = 16_384
 
 
 def time_slice(time: str, seconds: int = SLICE_SECONDS) -> Column:
@@ -55,12 +58,18 @@ def with_busy_slices(
     slices of about that many rows.  There are at most ``rows / chunk_rows`` busy
     keys, so their table is small enough to broadcast whatever the data.  Without
     busy keys, adaptive execution drops every branch that needs a slice.
+
+    Rows are counted by hash of their key first, which each task sums up to a few
+    rows; only keys in a slot that holds more than a chunk are counted one by one.
     """
     chunk = chunk_rows or CHUNK_ROWS
     names = [f"_busy{i}" for i in range(len(keys))]
     at = clock(log, time)
+    slot = F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS))
+    crowded = log.groupBy(slot.alias("_slot")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > chunk)
     busy = (
-        log.groupBy(*[F.col(k).alias(n) for k, n in zip(keys, names)])
+        log.join(F.broadcast(crowded.select("_slot")), slot == F.col("_slot"), "left_semi")
+        .groupBy(*[F.col(k).alias(n) for k, n in zip(keys, names)])
         .agg(F.count(F.lit(1)).alias("_n"), F.min(at).alias("_from"), F.max(at).alias("_to"))
         .where((F.col("_n") > chunk) & F.col("_from").isNotNull())
         .select(*names, "_from", ((F.col("_to") - F.col("_from") + 1) / F.col("_n") * F.lit(float(chunk))).alias("_width"))
@@ -68,11 +77,10 @@ def with_busy_slices(
     same = F.lit(True)
     for k, n in zip(keys, names):
         same = same & F.col(k).eqNullSafe(F.col(n))
-    # Rows without a time sort first, so they belong to the first slice.
+    # Rows without a time sort first, so they belong to the first slice.  Rows that meet
+    # no busy key have no width, so their number is null.
     number = F.floor((F.coalesce(clock(df, time), F.col("_from")) - F.col("_from")) / F.col("_width"))
-    return df.join(F.broadcast(busy), same, "left").select(
-        *df.columns, F.when(F.col("_width").isNotNull(), number).alias("_slice")
-    )
+    return df.join(F.broadcast(busy), same, "left").select(*df.columns, number.alias("_slice"))
 
 
 def running_totals(
@@ -80,7 +88,7 @@ def running_totals(
     *,
     partition_by: Sequence[str],
     order_by: Sequence[str | Column],
-    bucket: Column,
+    bucket: Column | None,
     sums: Mapping[str, Column] | None = None,
     maxes: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
@@ -96,11 +104,24 @@ def running_totals(
     non-decreasing along ``order_by`` within a partition, or null on all rows of a
     partition that is not cut.  ``order_by`` must be a total order for ties to be
     deterministic.
+
+    With ``bucket=None`` no partition is cut.  Several such calls in a row, and a
+    grouping by the same keys after them, share one shuffle and one sort.
     """
     sums, maxes, previous = dict(sums or {}), dict(maxes or {}), dict(previous or {})
     keys = list(partition_by)
     cols = df.columns
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    upto = Window.currentRow if include_current else -1
+    if bucket is None:
+        w = Window.partitionBy(*keys).orderBy(*order_cols)
+        frame = w.rowsBetween(Window.unboundedPreceding, upto)
+        return df.select(
+            *cols,
+            *[F.sum(e).over(frame).alias(n) for n, e in sums.items()],
+            *[F.max(e).over(frame).alias(n) for n, e in maxes.items()],
+            *[F.lag(e).over(w).alias(n) for n, e in previous.items()],
+        )
     d = df.select(
         *[F.col(c) for c in cols],
         bucket.alias("_bk"),
@@ -127,7 +148,6 @@ def running_totals(
     )
 
     w = Window.partitionBy(*keys, "_bk").orderBy(F.col("_carry").desc(), "_ord")
-    upto = Window.currentRow if include_current else -1
     frame = w.rowsBetween(Window.unboundedPreceding, upto)
     out = d.unionByName(carry, allowMissingColumns=True).select(
         "*",

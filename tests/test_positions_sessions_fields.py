@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from streamfold.operators.prefix import with_busy_slices
 from streamfold.plans import currency, messages, site
 from streamfold.sources.topics import Position, after_position, last_position
 from tests.oracle import assert_same_rows, spark_rows
@@ -64,6 +65,30 @@ def test_visits_of_busy_users_in_small_slices(spark, tiny):
     assert sorted(got) == [("u", 0, 3_600_000, 3, 2, "a", None), ("u", 5_401_000, 5_401_000, 2, 2, "c", "d")]
 
 
+def test_visits_take_one_shuffle_of_the_views(spark, tiny):
+    visits = site.user_view_sessions(spark, tiny)
+    visits.collect()
+    plan = visits._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert "Window" in plan and plan.count("Exchange hashpartitioning(userid") == plan.count("Exchange") == 1
+
+
+def test_visits_with_nulls_and_copies_in_any_slices(spark):
+    """Made-up views: without a user, a time or a page, and sent again."""
+    rows = [(1, 5, None, "a"), (2, None, "u", "a"), (3, 5, "u", None), (4, 6, "u", None), (5, 9, "v", "b"), (6, 9, "v", "c"), (7, 8, "", "d")]
+    views = spark.createDataFrame(rows + rows, "msg_id long, viewtime long, userid string, pageid string").withColumn("ingest_time", F.timestamp_seconds("msg_id"))
+    want = [("", 8, 8, 1, 1, "d", "d"), ("u", 5, 6, 2, 0, None, None), ("v", 9, 9, 2, 2, "b", "c")]
+    for chunk in (None, 3, 1):
+        assert sorted(spark_rows(site.view_sessions(views, chunk_rows=chunk))) == want
+    assert spark_rows(site.view_sessions(views.where("false"))) == []
+
+
+def test_busy_keys_are_those_over_a_chunk(spark):
+    # Of key k there are k rows, and 9 have no key.
+    log = spark.sql("SELECT nullif(k, 9) AS k, n AS t FROM (SELECT id AS k, explode(sequence(1, id)) AS n FROM range(1, 13))")
+    cut = with_busy_slices(log, log, ["k"], "t", chunk_rows=5).groupBy("k").agg(F.count("_slice").alias("cut"), F.countDistinct("_slice").alias("slices"))
+    assert {r["k"]: (r["cut"], r["slices"]) for r in cut.collect()} == {k if k != 9 else None: (k, -(-k // 5)) if k > 5 else (0, 0) for k in range(1, 13)}
+
+
 def json_type(value) -> str:
     names = {str: "string", bool: "boolean", dict: "object", list: "array", type(None): "null"}
     return names.get(type(value), "number")
