Payload-time window join: copies leave with the watermark, narrower running totals

Symptom: payload_time_window_join wrote 126 MB of shuffle for 462 thousand messages (0.01 GB of Parquet).
Evidence: both topics were shuffled by message id only to remove copies, three times over (57 MB), and then again by arrival for the watermark, where each row carried its order and its values a second time.
Fix: copies arrive right after each other, so the pass in order of arrival removes them as well; messages without an event time stay out of it; running totals work out what a row adds after the shuffle instead of before it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 327 -> 239 s, shuffle 1.33 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 911 -> 613 s, shuffle 8.05 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 319 -> 250 s, shuffle 1.29 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -122,20 +122,13 @@ def running_totals(
             *[F.max(e).over(frame).alias(n) for n, e in maxes.items()],
             *[F.lag(e).over(w).alias(n) for n, e in previous.items()],
         )
-    d = df.select(
-        *[F.col(c) for c in cols],
-        bucket.alias("_bk"),
-        F.lit(0).alias("_carry"),
-        *[e.alias(f"_s_{n}") for n, e in sums.items()],
-        *[e.alias(f"_m_{n}") for n, e in maxes.items()],
-        *[e.alias(f"_p_{n}") for n, e in previous.items()],
-        F.struct(*order_cols).alias("_ord"),
-    )
+    d = df.select(*cols, bucket.alias("_bk"), F.lit(0).alias("_carry"))
+    latest = {n: F.max(F.struct(F.struct(*order_cols).alias("_ord"), e.alias("v"))) for n, e in previous.items()}
     per_bucket = d.where(F.col("_bk").isNotNull()).groupBy(*keys, "_bk").agg(
         F.lit(0).alias("_dummy"),
-        *[F.sum(f"_s_{n}").alias(f"_s_{n}") for n in sums],
-        *[F.max(f"_m_{n}").alias(f"_m_{n}") for n in maxes],
-        *[F.max(F.struct("_ord", F.col(f"_p_{n}").alias("v"))).alias(f"_p_{n}") for n in previous],
+        *[F.sum(e).alias(f"_s_{n}") for n, e in sums.items()],
+        *[F.max(e).alias(f"_m_{n}") for n, e in maxes.items()],
+        *[e.alias(f"_p_{n}") for n, e in latest.items()],
     )
     earlier = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(
@@ -147,12 +140,17 @@ def running_totals(
         *[F.last(f"_p_{n}").over(earlier)["v"].alias(f"_p_{n}") for n in previous],
     )
 
-    w = Window.partitionBy(*keys, "_bk").orderBy(F.col("_carry").desc(), "_ord")
+    # What each row adds is worked out after the shuffle, so that it does not travel
+    # beside the columns it is made of.
+    rows = d.unionByName(carry, allowMissingColumns=True).repartition(*keys, "_bk")
+    added = lambda e, carried: F.when(F.col("_carry") == 0, e).otherwise(F.col(carried))
+    w = Window.partitionBy(*keys, "_bk").orderBy(F.col("_carry").desc(), *order_cols)
     frame = w.rowsBetween(Window.unboundedPreceding, upto)
-    out = d.unionByName(carry, allowMissingColumns=True).select(
-        "*",
-        *[F.sum(f"_s_{n}").over(frame).alias(n) for n in sums],
-        *[F.max(f"_m_{n}").over(frame).alias(n) for n in maxes],
-        *[F.lag(f"_p_{n}").over(w).alias(n) for n in previous],
+    out = rows.select(
+        *cols,
+        "_carry",
+        *[F.sum(added(e, f"_s_{n}")).over(frame).alias(n) for n, e in sums.items()],
+        *[F.max(added(e, f"_m_{n}")).over(frame).alias(n) for n, e in maxes.items()],
+        *[F.lag(added(e, f"_p_{n}")).over(w).alias(n) for n, e in previous.items()],
     )
-    return out.where(F.col("_carry") == 0).select(*cols, *sums, *maxes, *previous)
+    return out.where(F.col("_carry") == 0).drop("_carry")

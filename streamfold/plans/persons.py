@@ -357,19 +357,21 @@ def payload_time_rows(
         "amount",
         "transactionType",
     )
-    both = p.unionByName(t).dropDuplicates(["topic", "msg_id"])
     is_p = F.col("topic") == PROFILES
     marked = running_totals(
-        both,
+        p.unionByName(t).where(F.col("event_time").isNotNull()),
         partition_by=[],
-        order_by=list(ARRIVAL),
+        order_by=[*ARRIVAL, "topic"],
         bucket=time_slice("ingest_time"),
         maxes={
             "_max_p": F.when(is_p, F.col("event_time")),
             "_max_t": F.when(~is_p, F.col("event_time")),
         },
+        previous={"_last_id": F.col("msg_id"), "_last_topic": F.col("topic")},
         include_current=False,
     )
+    # Copies of a message come right after it and change no maximum.
+    once = marked.where(~(F.col("_last_id").eqNullSafe(F.col("msg_id")) & F.col("_last_topic").eqNullSafe(F.col("topic"))))
     delay_us = int(delay_seconds * 1_000_000)
     size_us = int(size_seconds * 1_000_000)
     # There is no watermark until both topics have an earlier row with a time.
@@ -378,7 +380,7 @@ def payload_time_rows(
     window = window_number("event_time", size_seconds)
     window_end_us = (window + F.lit(1)) * F.lit(size_us)
     late = F.coalesce(window_end_us <= watermark_us, F.lit(False))
-    return marked.where(F.col("event_time").isNotNull()).select(
+    return once.select(
         "topic",
         "msg_id",
         "name",

@@ -102,3 +102,13 @@ def test_running_totals_match_brute_force(spark, rows, width):
         want[i] = (acc[k], best[k], prev.get(k))
         prev[k] = x
     assert {r["seq"]: (r["s"], r["m"], r["p"]) for r in got} == want
+
+
+def test_running_totals_shuffle_no_values_beside_their_columns(spark):
+    log = spark.sql("SELECT id AS t, id % 3 AS k, id AS x FROM range(30)")
+    run = running_totals(log, partition_by=["k"], order_by=["t"], bucket=F.floor(F.col("t") / 5), sums={"total": F.col("x") * 2}, previous={"last": F.col("x") + 1})
+    want = {t: (sum(2 * x for x in range(t % 3, t + 1, 3)), t - 2 if t > 2 else None) for t in range(30)}
+    assert {r["t"]: (r["total"], r["last"]) for r in run.collect()} == want
+    shuffled = run._jdf.queryExecution().optimizedPlan().toString().partition("RepartitionByExpression")[2]
+    assert "Union" in shuffled and "x#" in shuffled.partition("Aggregate")[0]
+    assert " * 2" not in shuffled.partition("Aggregate")[0]

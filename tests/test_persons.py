@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from streamfold.plans import persons as per
 from tests.oracle import assert_same_rows
@@ -46,3 +47,24 @@ def test_no_watermark_until_both_topics_have_a_row(spark):
     )
     late = {r["msg_id"]: r["late"] for r in per.payload_time_rows(profiles, transactions).collect()}
     assert late == {1: False, 2: False, 3: False, 4: True}
+
+
+def test_copies_of_equal_ids_in_both_topics(spark):
+    """Made-up rows: both topics number their messages alike and send each three times."""
+    at = lambda s: dt.datetime(2026, 3, 2, 10, 0, 0) + dt.timedelta(seconds=s)
+    profiles = [(1, at(0), "ada", "cook", at(90)), (2, at(1), None, "cook", at(90)), (3, at(2), "ada", "pilot", None), (4, at(3), "ada", "pilot", at(9))]
+    transactions = [(k, time, name, "daily", float(k), "debit", event) for k, time, name, _, event in profiles]
+    rows = per.payload_time_rows(
+        spark.createDataFrame(profiles * 3, "msg_id long, ingest_time timestamp, name string, jobTitle string, pProctime timestamp"),
+        spark.createDataFrame(
+            transactions * 3,
+            "msg_id long, ingest_time timestamp, name string, accountName string, amount double, transactionType string, piProctime timestamp",
+        ),
+    )
+    got = sorted((r["msg_id"], r["topic"], r["name"], r["late"]) for r in rows.select("msg_id", "topic", F.coalesce("name", F.lit("-")).alias("name"), "late").collect())
+    assert got == [(k, t, name, k == 4) for k, name in ((1, "ada"), (2, "-"), (4, "ada")) for t in (per.PROFILES, per.TRANSACTIONS)]
+
+
+def test_copies_of_messages_take_no_shuffle_of_their_own(spark, odd):
+    plan = per.payload_time_window_join(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_bk" in plan and "hashpartitioning(topic" not in plan
