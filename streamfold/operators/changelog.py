Keyed quantity changes: one shuffle by id removes copies and finds previous rows

Symptom: keyed_quantity_changes wrote 74 MB of shuffle for 301 thousand messages (0.01 GB of Parquet) and read 103 MB.
Evidence: messages were shuffled by message id to remove copies and then by purchase id for the row they replace; that second shuffle ran twice, for the changes and for the sums carried between slices, and counting messages per id took two more.
Fix: copies leave after the shuffle by purchase id, in the same sort as the previous rows, and both later steps read that one shuffle; only messages of busy ids are still told apart by message id first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 274 -> 289 s, shuffle 0.67 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.06 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 111 -> 84 MB; at 6 GB of input CPU 694 -> 568 s, shuffle 3.87 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.35 GB, longest task 8 -> 20 s, peak JVM execution memory of a task 373 -> 302 MB; with hot keys, at 1 GB of input CPU 325 -> 292 s, shuffle 0.65 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.06 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 153 -> 120 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamfold.operators.prefix import running_totals, time_slice, with_busy_slices
+from streamfold.sources.topics import distinct_messages
 
 
 def running_sum_changelog(
@@ -124,16 +125,17 @@ def upsert_group_changes(
 ) -> DataFrame:
     """Change stream of per-group aggregates over an upsert table.
 
-    Messages apply in ``order`` to a table holding the latest row per
-    ``row_key``; a ``deleted`` message removes the key.  Each group (null is
-    a group) has ``current_rows`` and ``total`` (sum of non-null values of
-    its current rows, null when none is non-null).  Each message emits one
-    row per group whose ``current_rows`` or ``total`` it changed, with both
-    after the message; a replacement moving a key between groups changes
-    both.  Output: ``id_col, group, current_rows, total``.
-
-    Two sliced running passes: the previous row of each key (``lag`` per
-    key), then running sums of the per-group deltas.
+    Messages, of which ``df`` may hold copies, apply in ``order`` to a table
+    holding the latest row per ``row_key``; a ``deleted`` message removes the
+    key.  Each group (null is a group) has ``current_rows`` and ``total`` (sum
+    of non-null values of its current rows, null when none is non-null).  Each
+    message emits one row per group whose ``current_rows`` or ``total`` it
+    changed, with both after the message; a replacement moving a key between
+    groups changes both.  Output: ``id_col, group, current_rows, total``.
+
+    Two running passes: the previous row of each key (``lag`` per key, in slices
+    if the key is busy), then sliced running sums of the per-group deltas.  Copies
+    leave in the first pass, with its shuffle by key.
     """
     d = df.select(
         F.col(id_col),
@@ -141,12 +143,13 @@ def upsert_group_changes(
         *[F.col(c) for c in order if c not in (id_col, row_key)],
         F.struct(F.col(group).alias("g"), value.cast("long").alias("x"), deleted.alias("del")).alias("_row"),
     )
-    with_prev = running_totals(
-        with_busy_slices(d, df, [row_key], order[0]),
-        partition_by=[row_key],
-        order_by=list(order),
-        bucket=F.col("_slice"),
-        previous={"_prev": F.col("_row")},
+    rows = with_busy_slices(d, df, [row_key], order[0])
+    whole = rows.where(F.col("_slice").isNull()).drop("_slice").repartition(row_key)
+    whole = distinct_messages(whole, id_col, sorted_by=[row_key, *[c for c in order if c != id_col]])
+    cut = distinct_messages(rows.where(F.col("_slice").isNotNull()), id_col)
+    in_order = {"partition_by": [row_key], "order_by": list(order), "previous": {"_prev": F.col("_row")}}
+    with_prev = running_totals(whole, bucket=None, **in_order).unionByName(
+        running_totals(cut, bucket=F.col("_slice"), **in_order).drop("_slice")
     )
     old_live = F.col("_prev").isNotNull() & ~F.col("_prev.del")
     new_live = ~F.col("_row.del")

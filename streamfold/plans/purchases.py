@@ -104,10 +104,8 @@ def running_sum_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_quantity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emitted changes of (current_rows, total) per item type over the upsert table."""
-    log = _purchases(spark, data_dir)
-    purchases = distinct_messages(log)
     return upsert_group_changes(
-        purchases,
+        _purchases(spark, data_dir),
         row_key="id",
         group="item_type",
         value=strict_int("quantity"),

@@ -56,14 +56,18 @@ def read_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def distinct_messages(df: DataFrame, id_col: str = "msg_id") -> DataFrame:
+def distinct_messages(df: DataFrame, id_col: str = "msg_id", sorted_by: Sequence[str] = ()) -> DataFrame:
     """One row per message: drop broker re-deliveries.
 
     Copies share ``id_col`` and all values, so any copy may stay.  The
     shuffle is on the record id, which is spread evenly whatever the skew
     of the payload keys.
+
+    ``sorted_by`` names columns, in which copies agree like in all others, that the
+    next step sorts the rows by, before their id.  Rows already shuffled by the first
+    of them stay where they are, and one sort serves both steps.
     """
-    return df.dropDuplicates([id_col])
+    return df.dropDuplicates([*sorted_by, id_col])
 
 
 def split_not_null(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from streamfold.functions.scalars import strict_int
+from streamfold.operators import prefix
 from streamfold.plans import purchases as pu
 from tests.oracle import assert_same_rows, duck_rows
 
@@ -76,6 +80,27 @@ def test_keyed_changes_match_replay(spark, request, which):
     assert got == want
 
 
+def test_copies_and_previous_rows_share_a_shuffle(spark, odd):
+    changes = pu.keyed_quantity_changes(spark, odd)
+    changes.collect()
+    plan = changes._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    # None by message id.
+    assert set(re.findall(r"hashpartitioning\((\w+)#", plan)) == {"id", "item_type"}
+
+
+@pytest.mark.parametrize("chunk", [None, 3, 1])
+def test_keyed_changes_of_messages_sent_again(spark, tmp_path, monkeypatch, chunk):
+    """Made-up messages: null item types and quantities, a delete, and each row three times."""
+    if chunk:
+        monkeypatch.setattr(prefix, "CHUNK_ROWS", chunk)
+    rows = [(1, "a", "pen", "2", False), (2, "a", None, "3", False), (3, "b", None, None, False), (4, "a", None, "x", False), (5, "a", None, None, True), (6, "b", "", " 7 ", False)]
+    log = spark.createDataFrame(rows * 3, "msg_id long, id string, item_type string, quantity string, tombstone boolean")
+    log.withColumn("ingest_time", F.timestamp_seconds("msg_id")).write.parquet(f"{tmp_path}/purchase_updates.parquet")
+    got = sorted((tuple(r) for r in pu.keyed_quantity_changes(spark, str(tmp_path)).collect()), key=repr)
+    assert got == sorted(_replay_keyed_changes([(k, i, g, {"2": 2, "3": 3, " 7 ": 7}.get(q), t) for k, i, g, q, t in rows]), key=repr)
+    assert len(got) == 8
+
+
 def test_time_from_text(spark):
     import datetime as dt
 
